@@ -29,8 +29,9 @@ SUB_BEFORE = "before coming on"
 SUB_AFTER = "after going off"
 
 
-def is_goal_event(ev_type: Column = F.col("type"), outcome: Column = F.col("shot_outcome")) -> Column:
+def is_goal_event() -> Column:
     """A goal for the acting team: a scored shot or an own goal credited to the benefiting team."""
+    ev_type, outcome = F.col("type"), F.col("shot_outcome")
     return ((ev_type == SHOT) & (outcome == GOAL)) | (ev_type == OWN_GOAL_FOR)
 
 
