@@ -18,6 +18,7 @@ adaptive planner broadcasts them when their measured size allows and shuffles ot
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,11 +72,11 @@ def latest_fetch(fetches: DataFrame) -> DataFrame:
 def current_event_rows(event_feed: DataFrame, latest_events: DataFrame) -> DataFrame:
     """Distinct event-feed rows of each match's latest events fetch.
 
-    Rows equal in (match_id, fetched_at, element) are copies of one element, so de-duplicating on
-    that key is exact and avoids hashing the bodies.
+    Rows equal in (match_id, fetched_at, element) are copies of one element, so a plain distinct
+    over those columns and the body is exact; it runs as a hash aggregate with no sort of the bodies.
     """
     return (event_feed.join(latest_events, ["match_id", "fetched_at"], "left_semi")
-            .dropDuplicates(["match_id", "fetched_at", "element"]))
+            .select("match_id", "fetched_at", "element", "body").distinct())
 
 
 def with_parsed_body(rows: DataFrame) -> DataFrame:
@@ -233,12 +234,18 @@ class Load:
                         F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
 
 
-def build_load(feeds: Feeds) -> Load:
-    """Plan a full load of the feeds (nothing runs until an output is used)."""
+def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None) -> Load:
+    """Plan a full load of the feeds (nothing runs until an output is used).
+
+    ``pin`` materializes the parsed current event rows (for example ``df.checkpoint()``), so a job
+    that writes several outputs parses every body once; without it the plan stays fully lazy.
+    """
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
     latest_events = latest_fetch(
         file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi"))
     current = with_parsed_body(current_event_rows(feeds.event_feed, latest_events))
+    if pin is not None:
+        current = pin(current)
     entries = current_lineup_entries(feeds.lineup_feed, loadable)
     players = lineup_players(entries)
     quarantine = quarantine_bad_events(current)

@@ -12,6 +12,7 @@ coefficients reach the driver; the rows stay distributed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -127,13 +128,24 @@ def out_of_fold_xg(features: DataFrame, folds: DataFrame, k: int = 5, cols: list
     """Score every row with a model fitted (scaler included) on the other folds: id, fold, our_xg."""
     data = features.select("id", "label", *cols).join(folds, "id")
     scalers = fold_scalers(features, folds, k, cols)
-    scored = None
-    for f in range(k):
+    sizes = {r["fold"]: r["n"] for r in folds.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sizes.values())
+
+    def fit(f: int):
+        n_train = total - sizes.get(f, 0)
+        if n_train == 0 or sizes.get(f, 0) == 0:
+            return None
         train = scalers[f].apply(data.where(F.col("fold") != f), cols)
-        n_train = train.count()
-        if n_train == 0:
+        return _logistic(n_train).fit(_assemble(train, cols))
+
+    # The k fits are independent Spark jobs; submitting them from threads lets the scheduler run
+    # them side by side, as MLlib's own cross-validation does with its parallelism setting.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        models = list(pool.map(fit, range(k)))
+    scored = None
+    for f, model in enumerate(models):
+        if model is None:
             continue
-        model = _logistic(n_train).fit(_assemble(train, cols))
         held = _assemble(scalers[f].apply(data.where(F.col("fold") == f), cols), cols)
         part = model.transform(held).select(
             "id", "fold", F.get(vector_to_array("probability"), 1).alias("our_xg"))

@@ -38,6 +38,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def pin_rows(spark: SparkSession):
+    """Materialize a DataFrame in the shared checkpoint folder, cutting its lineage."""
+    if spark.sparkContext.getCheckpointDir():
+        return lambda df: df.checkpoint(eager=True)
+    return lambda df: df.persist()
+
+
 def touched_matches(feeds: Feeds, since: dt.datetime) -> DataFrame:
     """Matches with an events, line-up or match-list fetch after ``since``."""
     after = F.col("fetched_at") > F.lit(since)
@@ -69,7 +76,7 @@ def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: d
     if prev is not None and prev_cut is not None and cutoff is not None and cutoff <= prev_cut:
         return prev["snapshot"]
     view = feeds.until(cutoff) if cutoff is not None else feeds
-    load = build_load(view)
+    load = build_load(view, pin=pin_rows(spark))
     tables = load_tables(load)
     if prev is not None and prev_cut is not None:
         old = {t: wh.read(t) for t in MATCH_TABLES}

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import constraints, ingest
-from touchline.plans.ingest_job import ingest_report, run_ingest, shared_dir
+from touchline.plans.ingest_job import ingest_report, pin_rows, run_ingest, shared_dir
 from touchline.plans.warehouse import Warehouse
 from touchline.sources import catalog as cat
 from touchline.sources.feeds import Feeds
 
 
 def feeds_and_load(spark: SparkSession, root: str) -> tuple[Feeds, ingest.Load]:
+    """The feeds and their load plan, with the parsed current event rows materialized once."""
     feeds = Feeds.read(spark, root)
-    return feeds, ingest.build_load(feeds)
+    return feeds, ingest.build_load(feeds, pin=pin_rows(spark))
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:

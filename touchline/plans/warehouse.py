@@ -61,7 +61,7 @@ class Warehouse:
         for name, df in tables.items():
             keys = sort_by.get(name, [])
             # Cluster rows of one match together so readers prune row groups by match_id.
-            out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+            out = df.repartition(keys[0]).sortWithinPartitions(*keys) if keys else df
             out.write.mode("overwrite").parquet(self.table_path(name, snap))
             versions[name] = snap
         record = {"snapshot": snap, "cutoff": cutoff.isoformat() if cutoff else None, "tables": versions}

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ingest import Load, build_load
+from touchline.plans.ingest_job import pin_rows
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
@@ -98,7 +99,7 @@ class StreamingLoader:
         feeds = Feeds(catalog=self.catalog, match_feed=self.landed("match_feed"),
                       lineup_feed=self.landed("lineup_feed"), event_feed=self.landed("event_feed"),
                       feed_files=self.landed("feed_files"))
-        load = build_load(feeds)
+        load = build_load(feeds, pin=pin_rows(spark))
         tables = {"matches": load.matches, "lineups": load.lineups, "match_events": load.match_events}
         for name, fn in self.derived.items():
             tables[name] = fn(load)
