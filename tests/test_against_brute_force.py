@@ -18,7 +18,7 @@ FOLDERS = ["sf0.01", "odd", "sf0.001"]
 @pytest.fixture(scope="module", params=FOLDERS)
 def both(request, spark):
     root = data_dir(request.param)
-    load = build_load(Feeds.read(spark, root))
+    load = build_load(Feeds.read(spark, root), pin=lambda df: df.checkpoint(eager=True))
     return load, bf.load(root)
 
 
