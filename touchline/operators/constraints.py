@@ -19,6 +19,19 @@ from touchline.sources.feeds import Feeds
 COORD_LIMIT = 1000
 XG_LIMIT = 10
 
+# Orphaned feed rows stated in SQL over the feed tables (DuckDB dialect), for testing.
+ORPHAN_ROWS_SQL = """
+SELECT 'events' AS table_name, match_id, count(*) AS rows
+FROM event_feed
+WHERE match_id NOT IN (SELECT match_id FROM match_feed WHERE match_id IS NOT NULL)
+GROUP BY match_id
+UNION ALL
+SELECT 'lineups' AS table_name, match_id, count(*) AS rows
+FROM lineup_feed
+WHERE match_id NOT IN (SELECT match_id FROM match_feed WHERE match_id IS NOT NULL)
+GROUP BY match_id
+"""
+
 
 def duplicate_keys(load: Load) -> DataFrame:
     """Key values that occur more than once among the rows a load would write, before rejection.

@@ -39,6 +39,14 @@ REJECT_NO_LINEUP = "no line-up"
 REJECT_BAD_EVENTS = "bad event rows"
 REJECT_REPEATED_PLAYER = "repeated player"
 
+# Loadable matches stated in SQL over the feed tables (DuckDB dialect), for testing.
+LOADABLE_MATCHES_SQL = """
+SELECT match_id, count(*) AS events_fetches
+FROM feed_files
+WHERE kind = 'events' AND match_id IN (SELECT match_id FROM match_feed)
+GROUP BY match_id
+"""
+
 
 # ---------------------------------------------------------------------------------------------
 # File listing

@@ -11,6 +11,33 @@ from touchline.operators.ingest import listed_match_ids
 DEFAULT_COMPETITION = "FIFA World Cup"
 DEFAULT_SEASON = "2022"
 
+# The same results stated in SQL over the feed tables (DuckDB dialect), for testing.
+LIST_COMPETITIONS_SQL = """
+SELECT DISTINCT competition_name || ' | ' || season_name AS label
+FROM competition_catalog
+WHERE competition_name IS NOT NULL AND season_name IS NOT NULL
+ORDER BY label
+"""
+
+RESOLVE_COMPETITION_SQL = """
+SELECT competition_id, season_id
+FROM competition_catalog
+WHERE competition_name = 'FIFA World Cup' AND season_name = '2022'
+ORDER BY competition_id, season_id
+LIMIT 1
+"""
+
+MISSING_FILES_SQL = """
+WITH ids AS (SELECT DISTINCT match_id FROM match_feed WHERE match_id IS NOT NULL),
+needed AS (
+    SELECT 'events/' || match_id || '.json' AS path, 'events' AS kind, match_id FROM ids
+    UNION ALL
+    SELECT 'lineups/' || match_id || '.json' AS path, 'lineups' AS kind, match_id FROM ids
+)
+SELECT path, kind, match_id FROM needed
+WHERE path NOT IN (SELECT path FROM feed_files WHERE path IS NOT NULL)
+"""
+
 
 def resolve_competition(catalog: DataFrame, competition_name: str, season_name: str) -> DataFrame:
     """Ids of the catalog row whose two names equal the parameters exactly (case and spaces matter).
