@@ -124,17 +124,22 @@ def _missing_required(e: Column) -> Column:
     return out
 
 
-def quarantine_bad_events(parsed: DataFrame) -> DataFrame:
+def quarantine_bad_events(parsed: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
     """Current event rows that cannot be loaded, one row per row and reason.
 
     ``parsed`` is the output of :func:`with_parsed_body` over the current rows of all loadable
     matches. Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
     duplicate id (lower-cased id on another current row of any match) and duplicate index (index on
     another current row of the same match). Every row of a repeated group is listed.
+
+    ``known_ids`` (match_id, lid) lists the lower-cased ids of current rows of matches outside
+    ``parsed`` (kept from an earlier run), so the duplicate-id test still spans every match.
     """
     good = parsed.where("ok")
-    dup_ids = (good.select(F.lower(F.col("e.id")).alias("lid")).where(F.col("lid").isNotNull())
-               .groupBy("lid").count().where("count > 1").select("lid", F.lit(True).alias("dup_id")))
+    ids = good.select(F.lower(F.col("e.id")).alias("lid")).where(F.col("lid").isNotNull())
+    if known_ids is not None:
+        ids = ids.unionByName(known_ids.select("lid"))
+    dup_ids = (ids.groupBy("lid").count().where("count > 1").select("lid", F.lit(True).alias("dup_id")))
     dup_idx = (good.select("match_id", F.col("e.index").alias("index")).where(F.col("index").isNotNull())
                .groupBy("match_id", "index").count().where("count > 1")
                .select("match_id", "index", F.lit(True).alias("dup_index")))
@@ -229,6 +234,7 @@ class Load:
     quarantine: DataFrame        # match_id, element, fetched_at, reason, body
     rejected: DataFrame          # match_id, reason, bad_rows
     loaded_ids: DataFrame        # match_id
+    current_ids: DataFrame       # match_id, lid: lower-cased ids of well-formed current rows
     matches: DataFrame
     lineups: DataFrame
     match_events: DataFrame
@@ -242,13 +248,18 @@ class Load:
                         F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
 
 
-def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None) -> Load:
-    """Plan a full load of the feeds (nothing runs until an output is used).
+def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None,
+               scope: DataFrame | None = None, known_ids: DataFrame | None = None) -> Load:
+    """Plan a load of the feeds (nothing runs until an output is used).
 
     ``pin`` materializes the parsed current event rows (for example ``df.checkpoint()``), so a job
     that writes several outputs parses every body once; without it the plan stays fully lazy.
+    ``scope`` (match_id) restricts the plan to those matches, so only their bodies are parsed;
+    ``known_ids`` then supplies the current ids of the other matches for the duplicate-id test.
     """
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
+    if scope is not None:
+        loadable = loadable.join(scope.select("match_id"), "match_id", "left_semi")
     latest_events = latest_fetch(
         file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi"))
     current = with_parsed_body(current_event_rows(feeds.event_feed, latest_events))
@@ -256,14 +267,16 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
         current = pin(current)
     entries = current_lineup_entries(feeds.lineup_feed, loadable)
     players = lineup_players(entries)
-    quarantine = quarantine_bad_events(current)
+    quarantine = quarantine_bad_events(current, known_ids)
+    current_ids = (current.where("ok").select("match_id", F.lower(F.col("e.id")).alias("lid"))
+                   .where(F.col("lid").isNotNull()))
     rejected = rejected_matches(loadable, feeds.lineup_feed, quarantine, players)
     loaded_ids = loadable.select("match_id").join(rejected.select("match_id"), "match_id", "left_anti")
     matches = upsert_matches(feeds.match_feed, loaded_ids)
     lineups = (players.join(loaded_ids, "match_id", "left_semi").select(*LINEUPS_COLUMNS))
     match_events = normalize_events(current.join(loaded_ids, "match_id", "left_semi"))
-    return Load(loadable, current, entries, players, quarantine, rejected, loaded_ids, matches, lineups,
-                match_events)
+    return Load(loadable, current, entries, players, quarantine, rejected, loaded_ids, current_ids, matches,
+                lineups, match_events)
 
 
 def load_report(feeds: Feeds, load: Load) -> DataFrame:

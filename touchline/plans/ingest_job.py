@@ -1,17 +1,18 @@
 """The load job: feeds in, typed tables out, replacing each (re)loaded match's rows.
 
-A run reads the feeds up to a cut-off time, plans the full load lazily (see
-:mod:`touchline.operators.ingest`) and writes the tables as a new committed snapshot. After the first
-run only *touched* matches are taken from the new load: matches with a fetch newer than the previous
-cut-off, plus any whose gate outcome changed (a duplicate id can tie two matches together). Every
-other match keeps its previous rows unchanged, so the result equals a full load over all rows while
-untouched matches are never re-parsed. A rerun with the same cut-off changes nothing.
+A run reads the feeds up to a cut-off time, plans the load (see :mod:`touchline.operators.ingest`)
+and writes the tables as a new committed snapshot. After the first run only *touched* matches are
+rebuilt: matches with a fetch newer than the previous cut-off, plus any tied to them by a shared
+event id (which can change their gate outcome). Every other match keeps its previous rows, so the
+result equals a full load over all rows while untouched matches are never re-parsed. A rerun with
+the same cut-off changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,17 @@ from touchline.operators.ingest import Load, build_load
 from touchline.plans.warehouse import Warehouse, cutoff_of, latest_fetch_time
 from touchline.sources.feeds import Feeds
 
+# A derived table kept per match: name -> function(load) giving rows keyed by match_id.
+Derived = Callable[[Load], DataFrame]
+
 TABLE_KEYS = {
+    "current_ids": ["match_id"],
     "matches": ["match_id"],
     "lineups": ["match_id", "player_id"],
     "match_events": ["match_id", "idx"],
     "quarantine": ["match_id", "element"],
     "rejected_matches": ["match_id"],
 }
-MATCH_TABLES = ["matches", "lineups", "match_events"]
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
@@ -57,14 +61,53 @@ def touched_matches(feeds: Feeds, since: dt.datetime) -> DataFrame:
     return ids[0].unionByName(ids[1]).unionByName(ids[2]).distinct()
 
 
-def load_tables(load: Load) -> dict[str, DataFrame]:
-    return {
+def load_tables(load: Load, derived: dict[str, Derived] | None = None) -> dict[str, DataFrame]:
+    """Every table the load keeps, each keyed by match_id."""
+    tables = {
         "matches": load.matches,
         "lineups": load.lineups,
         "match_events": load.match_events,
         "quarantine": load.quarantine,
         "rejected_matches": load.rejected,
+        "current_ids": load.current_ids,
     }
+    for name, fn in (derived or {}).items():
+        tables[name] = fn(load)
+    return tables
+
+
+def _pin_small(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
+
+
+def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame,
+                  derived: dict[str, Derived] | None = None) -> dict[str, DataFrame]:
+    """New versions of the committed tables after rebuilding only the ``touched`` matches.
+
+    Only the touched matches' event bodies are parsed. The duplicate-id test still spans all matches
+    through the committed ``current_ids`` table; an untouched match that shares an id with a
+    touched match (before or after its update) can change its gate outcome, so it joins the scope,
+    and this repeats until no further match is drawn in. Every other match keeps its rows.
+    """
+    old_ids = wh.read("current_ids")
+    if old_ids is None:
+        return load_tables(build_load(feeds, pin=pin_rows(spark)), derived)
+    scope = _pin_small(spark, touched.select("match_id").distinct())
+    while True:
+        known = old_ids.join(scope, "match_id", "left_anti")
+        load = build_load(feeds, pin=pin_rows(spark), scope=scope, known_ids=known)
+        scope_ids = load.current_ids.select("lid").unionByName(
+            old_ids.join(scope, "match_id", "left_semi").select("lid"))
+        extra = known.join(scope_ids, "lid", "left_semi").select("match_id").distinct()
+        if extra.isEmpty():
+            break
+        scope = _pin_small(spark, scope.unionByName(extra).distinct())
+    tables = load_tables(load, derived)
+    for name in list(tables):
+        old = wh.read(name)
+        if old is not None:
+            tables[name] = old.join(scope, "match_id", "left_anti").unionByName(tables[name])
+    return tables
 
 
 def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: dt.datetime | None = None) -> int:
@@ -76,20 +119,10 @@ def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: d
     if prev is not None and prev_cut is not None and cutoff is not None and cutoff <= prev_cut:
         return prev["snapshot"]
     view = feeds.until(cutoff) if cutoff is not None else feeds
-    load = build_load(view, pin=pin_rows(spark))
-    tables = load_tables(load)
-    if prev is not None and prev_cut is not None:
-        old = {t: wh.read(t) for t in MATCH_TABLES}
-        old_ids = old["matches"].select("match_id")
-        changed = (load.loaded_ids.join(old_ids, "match_id", "left_anti")
-                   .unionByName(old_ids.join(load.loaded_ids, "match_id", "left_anti")))
-        touched = touched_matches(view, prev_cut).unionByName(changed).distinct()
-        # Pin the touched set so both sides of each replacement see the same ids.
-        touched = touched.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else touched.cache()
-        for t in MATCH_TABLES:
-            keep = old[t].join(touched, "match_id", "left_anti")
-            fresh = tables[t].join(touched, "match_id", "left_semi")
-            tables[t] = keep.unionByName(fresh)
+    if prev is None or prev_cut is None:
+        tables = load_tables(build_load(view, pin=pin_rows(spark)))
+    else:
+        tables = scoped_update(spark, wh, view, touched_matches(view, prev_cut))
     return wh.commit(tables, cutoff, TABLE_KEYS)
 
 

@@ -6,8 +6,8 @@ declared schemas and unioned into one stream whose ``src`` column names the feed
 1. lands the batch's rows in a per-source landing folder, under a directory named by the batch id,
    so a batch replayed after a restart overwrites its own landing and nothing is counted twice;
 2. marks the matches named by the batch as touched;
-3. re-plans the load over everything landed so far and replaces, for the touched matches (plus any
-   whose gate outcome changed), the rows of every maintained table, committing a new snapshot.
+3. rebuilds only the touched matches (plus any tied to them by a shared event id) from everything
+   landed so far, replacing their rows in every maintained table, and commits a new snapshot.
 
 Because each match is rebuilt from its latest fetches, fetches may arrive in any order: a late older
 fetch touches the match but rebuilds the same rows, a repeated delivery is de-duplicated, and an
@@ -17,13 +17,11 @@ query resumes at the first uncommitted batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import Load, build_load
-from touchline.plans.ingest_job import pin_rows
+from touchline.operators.ingest import build_load
+from touchline.plans.ingest_job import Derived, load_tables, pin_rows, scoped_update
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
@@ -31,9 +29,6 @@ from touchline.sources.feeds import Feeds
 STREAMED = ["match_feed", "lineup_feed", "event_feed", "feed_files"]
 LANDING = "_landing"
 
-# A derived table maintained per match: name -> function(load) giving rows keyed by match_id.
-Derived = Callable[[Load], DataFrame]
-
 
 def envelope_stream(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
                     files_per_trigger: int | None = None) -> DataFrame:
@@ -95,28 +90,14 @@ class StreamingLoader:
                 continue
             (batch.where(F.col("src") == name).select(*FEED_SCHEMAS[name].fieldNames())
              .write.mode("overwrite").parquet(f"{self.wh.root}/{LANDING}/{name}/batch={batch_id:010d}"))
-        touched_now = batch.where(F.col("match_id").isNotNull()).select("match_id").distinct()
+        touched = batch.where(F.col("match_id").isNotNull()).select("match_id").distinct()
         feeds = Feeds(catalog=self.catalog, match_feed=self.landed("match_feed"),
                       lineup_feed=self.landed("lineup_feed"), event_feed=self.landed("event_feed"),
                       feed_files=self.landed("feed_files"))
-        load = build_load(feeds, pin=pin_rows(spark))
-        tables = {"matches": load.matches, "lineups": load.lineups, "match_events": load.match_events}
-        for name, fn in self.derived.items():
-            tables[name] = fn(load)
-        prev = self.wh.last_commit()
-        if prev is not None:
-            old_ids = self.wh.read("matches").select("match_id")
-            changed = (load.loaded_ids.join(old_ids, "match_id", "left_anti")
-                       .unionByName(old_ids.join(load.loaded_ids, "match_id", "left_anti")))
-            touched = touched_now.unionByName(changed).distinct()
-            touched = (touched.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir()
-                       else touched.cache())
-            for name in list(tables):
-                old = self.wh.read(name)
-                if old is None:
-                    continue
-                tables[name] = (old.join(touched, "match_id", "left_anti")
-                                .unionByName(tables[name].join(touched, "match_id", "left_semi")))
+        if self.wh.last_commit() is None:
+            tables = load_tables(build_load(feeds, pin=pin_rows(spark)), self.derived)
+        else:
+            tables = scoped_update(spark, self.wh, feeds, touched, self.derived)
         self.wh.commit(tables, None, {t: ["match_id"] for t in tables})
         batch.unpersist()
 
