@@ -131,3 +131,19 @@ def test_load_report_of_empty_feeds(spark):
     rep = load_report(feeds, build_load(feeds)).collect()
     assert [r.asDict() for r in rep] == [{"matches": 0, "events": 0, "lineup_rows": 0, "rejected_matches": 0,
                                           "unloadable_matches": 0}]
+
+
+def test_audit_against_raw_finds_exactly_the_edited_values(spark):
+    from pyspark.sql import functions as F
+
+    from touchline.operators.constraints import audit_against_raw
+
+    evs = [event(1, 1, "Pass", player=101, location=[10, 20]), event(2, 2, "Shot", player=101, location=[100, 40],
+                                                                   shot={"provider_xg": 0.25})]
+    ev = build_load(one_match(spark, 1, evs)).match_events
+    assert audit_against_raw(ev).count() == 0
+    # Hand-edit two stored values of one row; the audit must report exactly those two.
+    edited = ev.withColumn("x", F.when(F.col("idx") == 2, F.lit(99).cast("decimal(5,2)")).otherwise(F.col("x"))) \
+               .withColumn("type", F.when(F.col("idx") == 2, F.lit("Pass")).otherwise(F.col("type")))
+    got = sorted((r["id"], r["column_name"], r["stored_value"], r["raw_value"]) for r in audit_against_raw(edited).collect())
+    assert got == [(uid(2), "type", "Pass", "Shot"), (uid(2), "x", "99.00", "100.00")]

@@ -272,6 +272,9 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
                    .where(F.col("lid").isNotNull()))
     rejected = rejected_matches(loadable, feeds.lineup_feed, quarantine, players)
     loaded_ids = loadable.select("match_id").join(rejected.select("match_id"), "match_id", "left_anti")
+    if pin is not None:
+        # One row per match: small, and every table below depends on it.
+        loaded_ids = pin(loaded_ids)
     matches = upsert_matches(feeds.match_feed, loaded_ids)
     lineups = (players.join(loaded_ids, "match_id", "left_semi").select(*LINEUPS_COLUMNS))
     match_events = normalize_events(current.join(loaded_ids, "match_id", "left_semi"))

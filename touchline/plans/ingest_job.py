@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,12 @@ from touchline.sources.feeds import Feeds
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
 Derived = Callable[[Load], DataFrame]
 
+# Large tables are clustered by match when written, so readers prune row groups by match_id;
+# the per-match reports are small and written as they come.
 TABLE_KEYS = {
     "current_ids": ["match_id"],
-    "matches": ["match_id"],
     "lineups": ["match_id", "player_id"],
     "match_events": ["match_id", "idx"],
-    "quarantine": ["match_id", "element"],
-    "rejected_matches": ["match_id"],
 }
 
 
@@ -61,8 +61,16 @@ def touched_matches(feeds: Feeds, since: dt.datetime) -> DataFrame:
     return ids[0].unionByName(ids[1]).unionByName(ids[2]).distinct()
 
 
-def load_tables(load: Load, derived: dict[str, Derived] | None = None) -> dict[str, DataFrame]:
-    """Every table the load keeps, each keyed by match_id."""
+def load_tables(load: Load, derived: dict[str, Derived] | None = None,
+                pin: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Every table the load keeps, each keyed by match_id.
+
+    With derived tables, the typed tables are pinned first (``pin``) so each derived table reads
+    them instead of deriving them again from the event bodies.
+    """
+    if derived and pin is not None:
+        load = replace(load, matches=pin(load.matches), lineups=pin(load.lineups),
+                       match_events=pin(load.match_events))
     tables = {
         "matches": load.matches,
         "lineups": load.lineups,
@@ -91,7 +99,7 @@ def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: Dat
     """
     old_ids = wh.read("current_ids")
     if old_ids is None:
-        return load_tables(build_load(feeds, pin=pin_rows(spark)), derived)
+        return load_tables(build_load(feeds, pin=pin_rows(spark)), derived, pin_rows(spark))
     scope = _pin_small(spark, touched.select("match_id").distinct())
     while True:
         known = old_ids.join(scope, "match_id", "left_anti")
@@ -102,7 +110,7 @@ def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: Dat
         if extra.isEmpty():
             break
         scope = _pin_small(spark, scope.unionByName(extra).distinct())
-    tables = load_tables(load, derived)
+    tables = load_tables(load, derived, pin_rows(spark))
     for name in list(tables):
         old = wh.read(name)
         if old is not None:

@@ -15,7 +15,7 @@ from touchline.operators import checks as ck
 from touchline.operators import pressing as pr
 from touchline.operators.ingest import Load
 from touchline.plans.ingest_job import shared_dir
-from touchline.schemas import GOAL, SHOOTOUT_PERIOD, SHOT
+from touchline.schemas import CHECK_NAMES, GOAL, SHOOTOUT_PERIOD, SHOT
 from touchline.sources.feeds import read_feed
 from touchline.streaming.loader import StreamingLoader, envelope_stream, feed_folders
 
@@ -76,9 +76,22 @@ def stream_team_ppda(spark: SparkSession, root: str) -> DataFrame:
             .orderBy("ppda", "team"))
 
 
+def _check_rows(name: str):
+    def rows(load: Load) -> DataFrame:
+        return ck.run_checks(load.matches, load.lineups, load.match_events)[name]
+
+    return rows
+
+
 def stream_batch_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Per loaded match: the eight checks re-run whenever a newer fetch of the match arrives."""
-    return run_stream(spark, root, "stream-checks", {"scorecard": scorecard_table}).wh.read("scorecard")
+    """Per loaded match: the eight checks re-run whenever a newer fetch of the match arrives.
+
+    Each check's failing rows are kept as their own table (``failing_<check>``), replaced for the
+    matches each batch touches, next to the per-match scorecard that is returned.
+    """
+    derived = {"scorecard": scorecard_table}
+    derived.update({f"failing_{name}": _check_rows(name) for name in CHECK_NAMES})
+    return run_stream(spark, root, "stream-checks", derived).wh.read("scorecard")
 
 
 def live_goal_tally(spark: SparkSession, root: str) -> DataFrame:
