@@ -221,3 +221,109 @@ def team_ppda(L: dict) -> dict[str, tuple]:
         if p > 0 and d > 0:
             out[name] = (n, p, d, (Decimal(p) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     return out
+
+
+def duplicate_keys(root: str) -> dict[tuple, int]:
+    """Repeated keys among current rows of loadable matches, before rejection."""
+    L = _current(root)
+    keys = Counter()
+    for m, _, _, o in L["rows"]:
+        if o is None:
+            continue
+        if o.get("id") is not None:
+            keys[("event id", str(o["id"]).lower())] += 1
+        if o.get("index") is not None:
+            keys[("match idx", f"{m}:{o['index']}")] += 1
+    for m, _, p in L["players"]:
+        if p["player_id"] is not None:
+            keys[("match player", f"{m}:{p['player_id']}")] += 1
+    return {k: c for k, c in keys.items() if c > 1}
+
+
+def _current(root: str) -> dict:
+    mf, lf, ef, ff = (read(root, n) for n in ["match_feed", "lineup_feed", "event_feed", "feed_files"])
+    listed = set(mf["match_id"].dropna().astype(int))
+    evf = ff[(ff["kind"] == "events") & ff["match_id"].notna()]
+    loadable = {int(m) for m in evf["match_id"] if int(m) in listed}
+    latest_ev = {int(m): t for m, t in evf.groupby("match_id")["fetched_at"].max().items() if int(m) in loadable}
+    cur = {}
+    for r in ef.itertuples(index=False):
+        m = int(r.match_id)
+        if m in latest_ev and r.fetched_at == latest_ev[m]:
+            cur[(m, r.fetched_at, int(r.element))] = r.body
+    rows = [(k[0], k[2], body, _parse(body)) for k, body in cur.items()]
+    latest_lu = {int(m): t for m, t in lf.groupby("match_id")["fetched_at"].max().items()}
+    entries = {}
+    for r in lf.itertuples(index=False):
+        m = int(r.match_id)
+        if m in loadable and r.fetched_at == latest_lu[m]:
+            entries[(m, int(r.team_id) if r.team_id is not None else None)] = list(r.lineup)
+    players = [(m, t, p) for (m, t), lu in entries.items() for p in lu]
+    latest_mf = {}
+    for r in mf.itertuples(index=False):
+        m = int(r.match_id)
+        if m in loadable and (m not in latest_mf or r.fetched_at > latest_mf[m].fetched_at):
+            latest_mf[m] = r
+    return dict(rows=rows, players=players, latest_mf=latest_mf)
+
+
+def _too_large(v, places, limit):
+    if v is None:
+        return False
+    q = Decimal(repr(float(v))).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+    return abs(q) >= limit
+
+
+def invalid_values(root: str) -> Counter:
+    L = _current(root)
+    out = Counter()
+    for m, r in L["latest_mf"].items():
+        date_ok = r.match_date is not None and re.match(r"^\d{4}-\d{2}-\d{2}$", r.match_date)
+        if date_ok:
+            try:
+                import datetime
+                datetime.date.fromisoformat(r.match_date)
+            except ValueError:
+                date_ok = False
+        checks = [("match_date", not date_ok), ("home_score", r.home_score is None or pd.isna(r.home_score)),
+                  ("away_score", r.away_score is None or pd.isna(r.away_score)),
+                  ("competition_id", _get(r.competition, "competition_id") is None),
+                  ("season_id", _get(r.season, "season_id") is None),
+                  ("home_team_id", _get(r.home_team, "home_team_id") is None),
+                  ("home_team", _get(r.home_team, "home_team_name") is None),
+                  ("away_team_id", _get(r.away_team, "away_team_id") is None),
+                  ("away_team", _get(r.away_team, "away_team_name") is None)]
+        for name, bad in checks:
+            if bad:
+                out[("matches", m, None, name)] += 1
+    for m, t, p in L["players"]:
+        for name, bad in [("team_id", t is None), ("player_id", p["player_id"] is None),
+                          ("player_name", p["player_name"] is None)]:
+            if bad:
+                out[("lineups", m, None, name)] += 1
+    for m, el, _, o in L["rows"]:
+        if o is None:
+            continue
+        names = []
+        for k, col in [("id", "id"), ("index", "idx"), ("period", "period"), ("timestamp", "ts"),
+                       ("minute", "minute"), ("second", "second")]:
+            if o.get(k) is None:
+                names.append(col)
+        if _get(o, "type", "name") is None:
+            names.append("type")
+        loc = o.get("location") if isinstance(o.get("location"), list) else []
+        if len(loc) > 0 and _too_large(loc[0], 2, 1000):
+            names.append("x")
+        if len(loc) > 1 and _too_large(loc[1], 2, 1000):
+            names.append("y")
+        ends = [_get(o, k, "end_location") for k in ("pass", "carry", "shot")]
+        ends = [e for e in ends if isinstance(e, list)]
+        if any(len(e) > 0 and _too_large(e[0], 2, 1000) for e in ends):
+            names.append("end_x")
+        if any(len(e) > 1 and _too_large(e[1], 2, 1000) for e in ends):
+            names.append("end_y")
+        if _too_large(_get(o, "shot", "provider_xg"), 5, 10):
+            names.append("shot_xg")
+        for name in names:
+            out[("match_events", m, el, name)] += 1
+    return out

@@ -9,21 +9,22 @@ from tests import brute_force as bf
 from tests.conftest import data_dir
 from touchline.operators import checks as ck
 from touchline.operators import pressing as pr
+from touchline.operators.constraints import duplicate_keys, invalid_values
 from touchline.operators.ingest import build_load
 from touchline.sources.feeds import Feeds
 
-FOLDERS = ["sf0.01", "odd", "sf0.001"]
+FOLDERS = ["odd", "sf0.1"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
 def both(request, spark):
     root = data_dir(request.param)
     load = build_load(Feeds.read(spark, root), pin=lambda df: df.checkpoint(eager=True))
-    return load, bf.load(root)
+    return load, bf.load(root), root
 
 
 def test_loaded_matches_and_event_counts(both):
-    load, ref = both
+    load, ref, _ = both
     got = {r["match_id"]: r["events"] for r in load.report().collect()}
     want = Counter(e["match_id"] for e in ref["events"])
     assert set(got) == ref["loaded"]
@@ -31,7 +32,7 @@ def test_loaded_matches_and_event_counts(both):
 
 
 def test_quarantine_and_rejections(both):
-    load, ref = both
+    load, ref, _ = both
     got = sorted((r["match_id"], r["element"], r["reason"]) for r in load.quarantine.collect())
     assert got == sorted(ref["quarantine"])
     got_rej = sorted((r["match_id"], r["reason"], r["bad_rows"]) for r in load.rejected.collect())
@@ -39,7 +40,7 @@ def test_quarantine_and_rejections(both):
 
 
 def test_matches_table(both):
-    load, ref = both
+    load, ref, _ = both
     got = {r["match_id"]: r.asDict() for r in load.matches.collect()}
     assert set(got) == set(ref["matches"])
     for m, want in ref["matches"].items():
@@ -48,7 +49,7 @@ def test_matches_table(both):
 
 
 def test_lineups_table(both):
-    load, ref = both
+    load, ref, _ = both
     got = sorted((r["match_id"], r["team_id"], r["player_id"], r["player_name"], r["jersey"])
                  for r in load.lineups.collect())
     want = sorted((r["match_id"], r["team_id"], r["player_id"], r["player_name"], r["jersey"])
@@ -57,7 +58,7 @@ def test_lineups_table(both):
 
 
 def test_match_events_columns(both):
-    load, ref = both
+    load, ref, _ = both
     cols = ["id", "match_id", "idx", "period", "minute", "type", "team_id", "player_id", "x", "y", "end_x", "end_y",
             "under_pressure", "pass_recipient_id", "pass_type", "shot_outcome", "shot_type", "shot_xg", "first_time",
             "card", "duel_type", "replacement_id"]
@@ -72,7 +73,7 @@ def test_match_events_columns(both):
 
 
 def test_checks(both, spark):
-    load, ref = both
+    load, ref, _ = both
     want = bf.checks(ref)
     got = ck.run_checks(load.matches, load.lineups, load.match_events)
     assert sorted(r["match_id"] for r in got["goal_mismatch"].collect()) == sorted(want["goal_mismatch"])
@@ -89,8 +90,22 @@ def test_checks(both, spark):
 
 
 def test_team_ppda(both):
-    load, ref = both
+    load, ref, _ = both
     got = {r["team"]: (r["matches"], r["opp_passes"], r["def_actions"], r["ppda"])
            for r in pr.team_ppda(load.matches, load.match_events).collect()}
     assert got == bf.team_ppda(ref)
     assert all(isinstance(v[3], Decimal) for v in got.values())
+
+
+def test_duplicate_keys(both, spark):
+    load, _, root = both
+    got = {(r["key_name"], r["key_value"]): r["occurrences"] for r in duplicate_keys(load).collect()}
+    assert got == bf.duplicate_keys(root)
+
+
+def test_invalid_values(both, spark):
+    load, _, root = both
+    feeds = Feeds.read(spark, root)
+    got = Counter((r["table_name"], r["match_id"], r["element"], r["column_name"])
+                  for r in invalid_values(feeds, load).collect())
+    assert got == bf.invalid_values(root)
