@@ -147,3 +147,20 @@ def test_audit_against_raw_finds_exactly_the_edited_values(spark):
                .withColumn("type", F.when(F.col("idx") == 2, F.lit("Pass")).otherwise(F.col("type")))
     got = sorted((r["id"], r["column_name"], r["stored_value"], r["raw_value"]) for r in audit_against_raw(edited).collect())
     assert got == [(uid(2), "type", "Pass", "Shot"), (uid(2), "x", "99.00", "100.00")]
+
+
+def test_raw_field_and_sql_views(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from touchline.functions.events import raw_field
+    from touchline.plans.validation import register_views
+
+    ev = build_load(one_match(spark, 1, [event(1, 1, "Pass", **{"pass": {"type": {"name": "Corner"}}})])).match_events
+    row = ev.select(raw_field(F.col("raw"), "$.pass.type.name").alias("t"),
+                    raw_field(F.col("raw"), "$.index", "int").alias("i")).collect()[0]
+    assert (row["t"], row["i"]) == ("Corner", 1)
+    names = register_views(spark, data_dir("sf0.001"))
+    assert "qa_summary" in names
+    assert spark.sql("SELECT count(*) FROM qa_summary").collect()[0][0] == 8
+    assert spark.sql("SELECT count(*) FROM match_events").collect()[0][0] > 0

@@ -87,3 +87,11 @@ def typed_event_columns(e: Column) -> dict[str, Column]:
         "duel_type": e["duel"]["type"]["name"],
         "replacement_id": e["substitution"]["replacement"]["id"],
     }
+
+
+def raw_field(raw: Column, path: str, type_: str = "string") -> Column:
+    """A typed value read from the stored source event by JSON path, e.g. ``raw_field(c, "$.pass.type.name")``.
+
+    For fields the load does not promote to columns; NULL when absent or not convertible.
+    """
+    return F.get_json_object(raw, path).try_cast(type_)

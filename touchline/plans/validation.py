@@ -97,3 +97,18 @@ def clock_resets_by_competition(spark: SparkSession, root: str) -> DataFrame:
     """Per competition-season: backward jumps and whistle-time clock resets."""
     matches, _, events = loaded_tables(spark, root)
     return ck.clock_resets_by_competition(matches, ck.time_goes_backwards(events))
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the loaded tables, the eight checks, their summary and team PPDA to SQL by name."""
+    from touchline.operators.pressing import team_ppda
+
+    matches, lineups, events = loaded_tables(spark, root)
+    views = {"matches": matches, "lineups": lineups, "match_events": events}
+    checks = ck.run_checks(matches, lineups, events)
+    views.update(checks)
+    views["qa_summary"] = ck.qa_summary(checks)
+    views["team_ppda"] = team_ppda(matches, events)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)
