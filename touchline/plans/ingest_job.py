@@ -4,8 +4,8 @@ A run reads the feeds up to a cut-off time, plans the load (see :mod:`touchline.
 and writes the tables as a new committed snapshot. After the first run only *touched* matches are
 rebuilt: matches with a fetch newer than the previous cut-off, plus any tied to them by a shared
 event id (which can change their gate outcome). Every other match keeps its previous rows, so the
-result equals a full load over all rows while untouched matches are never re-parsed. A rerun with
-the same cut-off changes nothing.
+result equals a full load over all rows while untouched matches are never re-parsed, and only the
+season partitions holding rebuilt matches are rewritten. A rerun with the same cut-off changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ingest import Load, build_load
-from touchline.plans.warehouse import Warehouse, cutoff_of, latest_fetch_time
+from touchline.plans.warehouse import Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.sources.feeds import Feeds
 
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
@@ -89,8 +89,8 @@ def _pin_small(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame,
-                  derived: dict[str, Derived] | None = None) -> dict[str, DataFrame]:
-    """New versions of the committed tables after rebuilding only the ``touched`` matches.
+                  derived: dict[str, Derived] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The matches to rebuild and their new rows in every kept table.
 
     Only the touched matches' event bodies are parsed. The duplicate-id test still spans all matches
     through the committed ``current_ids`` table; an untouched match that shares an id with a
@@ -98,8 +98,6 @@ def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: Dat
     and this repeats until no further match is drawn in. Every other match keeps its rows.
     """
     old_ids = wh.read("current_ids")
-    if old_ids is None:
-        return load_tables(build_load(feeds, pin=pin_rows(spark)), derived, pin_rows(spark))
     scope = _pin_small(spark, touched.select("match_id").distinct())
     while True:
         known = old_ids.join(scope, "match_id", "left_anti")
@@ -110,12 +108,18 @@ def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: Dat
         if extra.isEmpty():
             break
         scope = _pin_small(spark, scope.unionByName(extra).distinct())
-    tables = load_tables(load, derived, pin_rows(spark))
-    for name in list(tables):
-        old = wh.read(name)
-        if old is not None:
-            tables[name] = old.join(scope, "match_id", "left_anti").unionByName(tables[name])
-    return tables
+    return scope, load_tables(load, derived, pin_rows(spark))
+
+
+def apply_feeds(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame | None,
+                cutoff: dt.datetime | None = None, derived: dict[str, Derived] | None = None) -> int:
+    """Commit the load of ``feeds``: complete on the first run, else rebuilding only ``touched`` matches."""
+    keys = season_key(feeds.match_feed)
+    if wh.last_commit() is None or touched is None or wh.read("current_ids") is None:
+        tables = load_tables(build_load(feeds, pin=pin_rows(spark)), derived, pin_rows(spark))
+        return wh.commit(tables, keys, cutoff, TABLE_KEYS)
+    scope, tables = scoped_update(spark, wh, feeds, touched, derived)
+    return wh.commit(tables, keys, cutoff, TABLE_KEYS, scope=scope)
 
 
 def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: dt.datetime | None = None) -> int:
@@ -127,11 +131,8 @@ def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: d
     if prev is not None and prev_cut is not None and cutoff is not None and cutoff <= prev_cut:
         return prev["snapshot"]
     view = feeds.until(cutoff) if cutoff is not None else feeds
-    if prev is None or prev_cut is None:
-        tables = load_tables(build_load(view, pin=pin_rows(spark)))
-    else:
-        tables = scoped_update(spark, wh, view, touched_matches(view, prev_cut))
-    return wh.commit(tables, cutoff, TABLE_KEYS)
+    touched = touched_matches(view, prev_cut) if prev_cut is not None else None
+    return apply_feeds(spark, wh, view, touched, cutoff)
 
 
 def ingest_report(wh: Warehouse) -> DataFrame:

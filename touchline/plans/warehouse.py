@@ -1,10 +1,15 @@
-"""Where the load job keeps its tables: Parquet snapshots committed by a marker.
+"""Where the load job keeps its tables: Parquet partitions per season, committed by a record.
 
 Parquet files cannot be updated in place, and replacing one match's rows means rewriting the files
-that hold them. Each run therefore writes every table it changes as a new numbered snapshot
-directory and then writes a small commit record naming the snapshot and the feed cut-off it covers.
-Readers only ever see committed snapshots, so a run that stops half-way leaves the previous state
-readable; rerunning it overwrites the same uncommitted snapshot number and commits it. All paths are
+that hold them. Every table row belongs to a match, and every match to the competition-season of its
+first listing, so each table is stored partitioned by that season. A run writes only the season
+partitions that hold a touched match into a new numbered snapshot directory, then writes a small
+commit record naming, for every table, the snapshot that holds each live partition. Untouched
+seasons are carried forward by reference, so a daily run over new fetches (which cluster in current
+seasons) rewrites a few partitions rather than the whole history.
+
+Readers only see committed snapshots: a run that stops half-way leaves the previous state readable,
+and rerunning it overwrites the same uncommitted snapshot number before committing it. All paths are
 under one root that should live on shared storage (the cluster's checkpoint or warehouse folder).
 """
 
@@ -15,8 +20,20 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
+PART = "season"
+# The per-match partition map is itself a table (one row per match), rewritten whole each run.
+PARTITIONS = "match_partitions"
+
+
+def season_key(match_feed: DataFrame) -> DataFrame:
+    """match_id -> partition value: the competition-season of the match's earliest listing."""
+    first = (match_feed.where(F.col("match_id").isNotNull()).groupBy("match_id")
+             .agg(F.min_by(F.struct(F.col("competition.competition_id").alias("c"),
+                                    F.col("season.season_id").alias("s")), "fetched_at").alias("k")))
+    return first.select("match_id", F.format_string("c%s_s%s", F.col("k.c"), F.col("k.s")).alias(PART))
 
 
 class Warehouse:
@@ -26,45 +43,88 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commit_rows(self) -> list:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{COMMITS}")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _subdirs(self, path: str) -> list[str]:
+        p, fs = self._fs(path)
+        if not fs.exists(p):
             return []
-        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     def last_commit(self) -> dict | None:
         """The latest commit record (snapshot number, cut-off, tables), or None before the first run."""
-        names = sorted(n for n in self._commit_rows() if n.isdigit())
+        names = sorted(n for n in self._subdirs(f"{self.root}/{COMMITS}") if n.isdigit())
         if not names:
             return None
         rec = self.spark.read.text(f"{self.root}/{COMMITS}/{names[-1]}").first()
         return json.loads(rec["value"])
 
-    def table_path(self, table: str, snapshot: int) -> str:
+    def snapshot_path(self, table: str, snapshot: int) -> str:
         return f"{self.root}/{table}/snapshot={snapshot:08d}"
 
-    def read(self, table: str) -> DataFrame | None:
-        """The committed version of ``table``, or None when it was never written."""
+    def read(self, table: str, partitions: list[str] | None = None) -> DataFrame | None:
+        """The committed version of ``table`` (optionally only some season partitions); None if never written."""
         commit = self.last_commit()
         if commit is None or table not in commit["tables"]:
             return None
-        return self.spark.read.parquet(self.table_path(table, commit["tables"][table]))
-
-    def commit(self, tables: dict[str, DataFrame], cutoff: dt.datetime | None, sort_by: dict[str, list[str]]) -> int:
-        """Write ``tables`` as the next snapshot, then record the commit. Returns the snapshot number."""
+        entry = commit["tables"][table]
+        schema = T.StructType.fromJson(json.loads(entry["schema"]))
+        parts = entry["parts"] if partitions is None else {p: v for p, v in entry["parts"].items() if p in partitions}
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.snapshot_path(table, v)}/{PART}={p}" for p, v in sorted(parts.items())]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, name: str, df: DataFrame, snap: int, keys: list[str]) -> dict:
+        # Cluster each match's rows together inside its season so readers prune row groups by match_id.
+        out = df.repartition(PART, *keys[:1]).sortWithinPartitions(*keys) if keys else df.repartition(PART)
+        out.write.mode("overwrite").partitionBy(PART).parquet(self.snapshot_path(name, snap))
+        written = [d.split("=", 1)[1] for d in self._subdirs(self.snapshot_path(name, snap)) if d.startswith(f"{PART}=")]
+        return {p: snap for p in written}
+
+    def commit(self, tables: dict[str, DataFrame], keys: DataFrame, cutoff: dt.datetime | None,
+               sort_by: dict[str, list[str]], scope: DataFrame | None = None) -> int:
+        """Write the next snapshot and record it. Returns the snapshot number.
+
+        ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its season partition. With
+        ``scope`` (match_id), ``tables`` hold only the scope's new rows: the seasons that held or now
+        hold a scope match are rewritten (their other matches' rows copied over), and every other
+        season partition is kept by reference. Without it, ``tables`` are complete.
+        """
         prev = self.last_commit()
         snap = (prev["snapshot"] + 1) if prev else 1
-        versions = dict(prev["tables"]) if prev else {}
+        record_tables = {}
+        if scope is None or prev is None:
+            part_map = keys.select("match_id", PART)
+            touched = None
+        else:
+            old_map = self.read(PARTITIONS).withColumnRenamed("match_season", PART)
+            new_rows = keys.join(scope, "match_id", "left_semi").select("match_id", PART)
+            part_map = old_map.join(scope, "match_id", "left_anti").unionByName(new_rows)
+            touched = sorted({r[0] for r in old_map.join(scope, "match_id", "left_semi").select(PART)
+                              .unionByName(new_rows.select(PART)).distinct().collect()})
+        part_map = part_map.checkpoint(eager=True) if self.spark.sparkContext.getCheckpointDir() else part_map.cache()
         for name, df in tables.items():
-            keys = sort_by.get(name, [])
-            # Cluster rows of one match together so readers prune row groups by match_id.
-            out = df.repartition(keys[0]).sortWithinPartitions(*keys) if keys else df
-            out.write.mode("overwrite").parquet(self.table_path(name, snap))
-            versions[name] = snap
-        record = {"snapshot": snap, "cutoff": cutoff.isoformat() if cutoff else None, "tables": versions}
+            rows = df
+            carried = {}
+            if touched is not None and name in prev["tables"]:
+                old = self.read(name, touched)
+                rows = old.join(scope, "match_id", "left_anti").unionByName(df)
+                carried = {p: v for p, v in prev["tables"][name]["parts"].items() if p not in touched}
+            placed = rows.join(part_map, "match_id")
+            parts = self._write(name, placed, snap, sort_by.get(name, []))
+            record_tables[name] = {"schema": df.schema.json(), "parts": {**carried, **parts}}
+        # The map keeps its season inside the files too (partitionBy moves the column to the path).
+        stored = part_map.select("match_id", F.col(PART).alias("match_season"), PART)
+        record_tables[PARTITIONS] = {"schema": stored.drop(PART).schema.json(),
+                                     "parts": self._write(PARTITIONS, stored, snap, ["match_id"])}
+        if prev is not None:
+            for name, entry in prev["tables"].items():
+                record_tables.setdefault(name, entry)
+        record = {"snapshot": snap, "cutoff": cutoff.isoformat() if cutoff else None, "tables": record_tables}
         self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
             "overwrite").text(f"{self.root}/{COMMITS}/{snap:08d}")
         return snap
@@ -77,8 +137,11 @@ def cutoff_of(commit: dict | None) -> dt.datetime | None:
 
 
 def latest_fetch_time(feeds) -> dt.datetime | None:
-    """The newest fetch time across the feeds (the natural cut-off of a run)."""
-    parts = [feeds.match_feed, feeds.lineup_feed, feeds.event_feed, feeds.feed_files]
+    """The newest fetch time of the feeds (the natural cut-off of a run).
+
+    Every event-file fetch is listed in the file listing, so the large event feed is not scanned.
+    """
+    parts = [feeds.match_feed, feeds.lineup_feed, feeds.feed_files]
     u = None
     for p in parts:
         t = p.select(F.max("fetched_at").alias("t"))

@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import build_load
-from touchline.plans.ingest_job import TABLE_KEYS, Derived, load_tables, pin_rows, scoped_update
+from touchline.plans.ingest_job import Derived, apply_feeds
 from touchline.plans.warehouse import Warehouse
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
@@ -94,11 +93,7 @@ class StreamingLoader:
         feeds = Feeds(catalog=self.catalog, match_feed=self.landed("match_feed"),
                       lineup_feed=self.landed("lineup_feed"), event_feed=self.landed("event_feed"),
                       feed_files=self.landed("feed_files"))
-        if self.wh.last_commit() is None:
-            tables = load_tables(build_load(feeds, pin=pin_rows(spark)), self.derived, pin_rows(spark))
-        else:
-            tables = scoped_update(spark, self.wh, feeds, touched, self.derived)
-        self.wh.commit(tables, None, TABLE_KEYS)
+        apply_feeds(spark, self.wh, feeds, touched, None, self.derived)
         batch.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
