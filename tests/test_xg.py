@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from touchline.operators import evaluation as ev
@@ -125,3 +126,13 @@ def test_out_of_fold_scores_every_shot_once(spark):
     for i, r in enumerate(rows):
         if fmap[r[0]] == 0:
             assert got[r[0]] == pytest.approx(p[i], abs=1e-6)
+
+
+def test_exact_quantiles_equal_spark_percentile(spark):
+    rnd = random.Random(11)
+    rows = [(round(rnd.random(), 3),) for _ in range(2000)] + [(0.5,)] * 700 + [(None,)] * 5
+    df = spark.createDataFrame(rows, "p double").repartition(6)
+    probs = [i / 10 for i in range(11)]
+    want = df.agg(F.percentile("p", probs)).first()[0]
+    got = ev.exact_quantiles(df, "p", probs, buckets=16)
+    assert got == pytest.approx(want, abs=1e-12)

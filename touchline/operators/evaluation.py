@@ -95,16 +95,57 @@ def _calibrate(df: DataFrame, label: str, score: str, edges: list[float]) -> Dat
             .agg(F.count(F.lit(1)).alias("shots"), F.avg(score).alias("pred"), F.avg(label).alias("actual")))
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = AUC_BUCKETS) -> list[float]:
+    """Exact quantiles of ``col`` with linear interpolation between order statistics (as ``percentile``).
+
+    Spark's exact ``percentile`` holds every value in one aggregation buffer. Here values are first
+    reduced to distinct values with counts (map-side combined, so a hot value is one row), cut into
+    value-range buckets at approximate quantiles, and counted per bucket; the driver receives only the
+    bucket counts (bounded by ``buckets``) to find the bucket of each wanted rank, and a running count
+    inside those buckets alone finds the order statistics.
+    """
+    per_value = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(
+        F.count(F.lit(1)).alias("c"))
+    edges_row = per_value.agg(F.percentile_approx("v", [i / buckets for i in range(1, buckets)],
+                                                  10 * buckets).alias("e")).first()
+    edges = sorted(set(edges_row["e"] or []))
+    b = per_value.withColumn("b", _edges_bucket(F.col("v"), edges))
+    sizes = {r["b"]: r["n"] for r in b.groupBy("b").agg(F.sum("c").alias("n")).collect()}
+    n = sum(sizes.values())
+    if n == 0:
+        return []
+    offsets, acc = {}, 0
+    for k in sorted(sizes):
+        offsets[k] = acc
+        acc += sizes[k]
+    wanted = {}
+    for p in probs:
+        pos = p * (n - 1)
+        for r in {int(pos // 1), int(-(-pos // 1))}:
+            k = max(k for k in offsets if offsets[k] <= r)
+            wanted[r] = (k, r - offsets[k])
+    spark = df.sparkSession
+    targets = spark.createDataFrame([(r, k, loc) for r, (k, loc) in wanted.items()], "r long, b int, loc long")
+    running = b.join(targets.select("b").distinct(), "b", "left_semi").withColumn(
+        "upto", F.sum("c").over(Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
+    hits = (running.join(targets, "b")
+            .where((F.col("loc") >= F.col("upto") - F.col("c")) & (F.col("loc") < F.col("upto")))
+            .select("r", "v").collect())
+    value = {h["r"]: h["v"] for h in hits}
+    out = []
+    for p in probs:
+        pos = p * (n - 1)
+        lo, hi = int(pos // 1), int(-(-pos // 1))
+        out.append(value[lo] + (value[hi] - value[lo]) * (pos - lo))
+    return out
+
+
 def calibration_table(df: DataFrame, label: str, score: str, bins: int = 10) -> DataFrame:
     """Decile calibration with exact, linearly interpolated quantile edges; right-closed bins.
 
     bin = number of distinct edges strictly below the score, at least 1; empty bins are dropped.
-    The exact quantile keeps every distinct score of the column in one aggregation buffer, so it
-    suits score columns with bounded distinct values; use :func:`calibration_table_approx` otherwise.
     """
-    probs = [i / bins for i in range(bins + 1)]
-    row = df.agg(F.percentile(score, probs).alias("e")).first()
-    edges = [float(e) for e in (row["e"] or [])]
+    edges = exact_quantiles(df, score, [i / bins for i in range(bins + 1)])
     return _calibrate(df, label, score, edges).orderBy("bin")
 
 
