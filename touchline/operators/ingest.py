@@ -38,6 +38,8 @@ QUARANTINE_REASONS = ["malformed", "missing field", "bad id", "bad timestamp", "
 REJECT_NO_LINEUP = "no line-up"
 REJECT_BAD_EVENTS = "bad event rows"
 REJECT_REPEATED_PLAYER = "repeated player"
+# Largest set of rebuilt matches whose ids are pushed into the event-feed scan as a literal filter.
+SCAN_PRUNE_LIMIT = 10000
 
 # Loadable matches stated in SQL over the feed tables (DuckDB dialect), for testing.
 LOADABLE_MATCHES_SQL = """
@@ -258,11 +260,17 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
     ``known_ids`` then supplies the current ids of the other matches for the duplicate-id test.
     """
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
+    event_feed = feeds.event_feed
     if scope is not None:
         loadable = loadable.join(scope.select("match_id"), "match_id", "left_semi")
+        # A small scope is also pushed into the event-feed scan as a literal IN filter, so Parquet
+        # row-group statistics can skip other matches; the count bounds what reaches the driver.
+        if scope.count() <= SCAN_PRUNE_LIMIT:
+            ids = [r[0] for r in scope.select("match_id").collect()]
+            event_feed = event_feed.where(F.col("match_id").isin(ids))
     latest_events = latest_fetch(
         file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi"))
-    current = with_parsed_body(current_event_rows(feeds.event_feed, latest_events))
+    current = with_parsed_body(current_event_rows(event_feed, latest_events))
     if pin is not None:
         current = pin(current)
     entries = current_lineup_entries(feeds.lineup_feed, loadable)
