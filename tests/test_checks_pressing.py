@@ -123,3 +123,27 @@ def test_ranking_ties_share_rank(spark):
     df = spark.createDataFrame(rows, "team string, ppda decimal(12,2)")
     got = {r["team"]: (r["rank"], r["most_intense"], r["least_intense"]) for r in pr.ppda_ranking(df, n=2).collect()}
     assert got == {"A": (1, True, True), "B": (1, True, False), "C": (3, False, True)}
+
+
+def test_added_reports_are_consistent(spark):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from touchline.operators import shots as sh
+    from touchline.sources.feeds import Feeds
+
+    feeds = Feeds.read(spark, data_dir("sf0.01"))
+    L = build_load(feeds)
+    modelled = sh.modelled_shots(L.match_events, L.lineups)
+    fa = sh.xg_for_against(L.matches, modelled).agg(
+        F.sum("shots_for"), F.sum("shots_against"), F.sum("goals_for"), F.sum("goals_against")).first()
+    assert fa[0] == fa[1] == modelled.count() and fa[2] == fa[3]
+    weeks = feeds.match_feed.groupBy("match_id").agg(F.max_by("match_week", "fetched_at").alias("match_week"))
+    by_week = pr.ppda_by_matchweek(L.matches, L.match_events, weeks)
+    totals = {r["team"]: (r["opp_passes"], r["def_actions"]) for r in pr.team_ppda(L.matches, L.match_events).collect()}
+    summed = {}
+    for r in by_week.collect():
+        p, d = summed.get(r["team"], (0, 0))
+        summed[r["team"]] = (p + r["opp_passes"], d + r["def_actions"])
+    for team, (p, d) in summed.items():
+        assert p <= totals[team][0] and d <= totals[team][1]

@@ -194,3 +194,19 @@ def opponent_adjusted_ppda(matches: DataFrame, events: DataFrame) -> DataFrame:
                     F.round(F.col("adjusted_opp_passes"), 2).alias("adjusted_opp_passes"),
                     F.round(F.col("adjusted_opp_passes") / F.col("def_actions"), 2).alias("adjusted_ppda"))
             .orderBy("adjusted_ppda", "team"))
+
+
+def ppda_by_matchweek(matches: DataFrame, events: DataFrame, match_weeks: DataFrame) -> DataFrame:
+    """PPDA per team name and match week, to follow a team's pressing through a season.
+
+    ``match_weeks`` (match_id, match_week) comes from each match's latest listing. Rows with both
+    counts at least one; ppda exact and rounded half up to 2 decimals.
+    """
+    per = side_counts(matches, events).join(match_weeks, "match_id")
+    agg = per.groupBy("team", "match_week").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("opp_passes").cast("bigint").alias("opp_passes"),
+        F.sum("def_actions").cast("bigint").alias("def_actions"))
+    return (agg.where((F.col("opp_passes") > 0) & (F.col("def_actions") > 0))
+            .withColumn("ppda", ppda_ratio(F.col("opp_passes"), F.col("def_actions")))
+            .orderBy("team", "match_week"))

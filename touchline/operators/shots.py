@@ -145,3 +145,24 @@ def team_xg_by_match(matches: DataFrame, modelled: DataFrame) -> DataFrame:
             .select("match_id", "team_id", F.coalesce("shots", F.lit(0).cast("bigint")).alias("shots"),
                     F.coalesce("goals", F.lit(0).cast("bigint")).alias("goals"),
                     F.coalesce("provider_xg", F.lit(0.0)).alias("provider_xg")))
+
+
+def xg_for_against(matches: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Per competition-season and team id: modelled shots, goals and vendor xG for and against.
+
+    Built from the per-match sides (each side's own shots are "for", the opponent's "against"), so
+    each match contributes to both teams; teams of one season are kept apart from other seasons.
+    """
+    per_side = team_xg_by_match(matches, modelled)
+    sides = team_matches(matches).select("match_id", "team_id", "opp_id")
+    against = per_side.select("match_id", F.col("team_id").alias("opp_id"), F.col("shots").alias("shots_against"),
+                              F.col("goals").alias("goals_against"), F.col("provider_xg").alias("xg_against"))
+    joined = (sides.join(per_side, ["match_id", "team_id"]).join(against, ["match_id", "opp_id"])
+              .join(matches.select("match_id", "competition_id", "season_id"), "match_id"))
+    return joined.groupBy("competition_id", "season_id", "team_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("shots").cast("bigint").alias("shots_for"), F.sum("goals").cast("bigint").alias("goals_for"),
+        F.sum("provider_xg").alias("xg_for"),
+        F.sum("shots_against").cast("bigint").alias("shots_against"),
+        F.sum("goals_against").cast("bigint").alias("goals_against"),
+        F.sum("xg_against").alias("xg_against"))

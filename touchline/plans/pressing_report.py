@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import pressing as pr
 from touchline.plans.loading import loaded_tables
+from touchline.sources.feeds import read_feed
 
 
 def _me(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -63,3 +65,11 @@ def ppda_by_team_season(spark: SparkSession, root: str) -> DataFrame:
 def opponent_adjusted_ppda(spark: SparkSession, root: str) -> DataFrame:
     """PPDA with passes scaled by each opponent's usual passing volume."""
     return pr.opponent_adjusted_ppda(*_me(spark, root))
+
+
+def ppda_by_matchweek(spark: SparkSession, root: str) -> DataFrame:
+    """PPDA per team name and match week (the week of each match's latest listing)."""
+    matches, events = _me(spark, root)
+    weeks = (read_feed(spark, root, "match_feed").groupBy("match_id")
+             .agg(F.max_by("match_week", "fetched_at").alias("match_week")))
+    return pr.ppda_by_matchweek(matches, events, weeks)

@@ -138,3 +138,9 @@ def xg_model_report(spark: SparkSession, root: str, out_dir: str | None = None,
     own = ev.probability_metrics(scored, "label", "our_xg").select(F.lit("own").alias("model"), "*")
     vendor = ev.probability_metrics(feats, "label", "provider_xg").select(F.lit("provider").alias("model"), "*")
     return own.unionByName(vendor)
+
+
+def xg_for_against(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled shots, goals and vendor xG for and against per team id and season."""
+    matches, lineups, events = loaded_tables(spark, root)
+    return sh.xg_for_against(matches, sh.modelled_shots(events, lineups))
