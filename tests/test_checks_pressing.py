@@ -147,3 +147,20 @@ def test_added_reports_are_consistent(spark):
         summed[r["team"]] = (p + r["opp_passes"], d + r["def_actions"])
     for team, (p, d) in summed.items():
         assert p <= totals[team][0] and d <= totals[team][1]
+
+
+def test_chunked_ordering_matches_whole_period_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from touchline.sources.feeds import Feeds
+
+    ev = build_load(Feeds.read(spark, data_dir("sf0.01"))).match_events.cache()
+    # Tiny chunks put many chunk edges inside every period.
+    got = {(r["match_id"], r["idx"]): r["prev_ts"] for r in ck.with_prev_ts(ev, chunk=7).collect()}
+    whole = ev.withColumn("p", F.lag("ts").over(Window.partitionBy("match_id", "period").orderBy("idx")))
+    assert got == {(r["match_id"], r["idx"]): r["p"] for r in whole.collect()}
+    assert sorted(tuple(r) for r in ck.repair_timestamps(ev, chunk=3).collect()) == \
+        sorted(tuple(r) for r in ck.repair_timestamps(ev, chunk=100000).collect())
+    assert ck.time_goes_backwards(ev, chunk=5).count() == ck.time_goes_backwards(ev, chunk=100000).count()
