@@ -81,7 +81,10 @@ class Warehouse:
     def _write(self, name: str, df: DataFrame, snap: int, keys: list[str]) -> dict:
         # Cluster each match's rows together inside its season so readers prune row groups by match_id.
         out = df.repartition(PART, *keys[:1]).sortWithinPartitions(*keys) if keys else df.repartition(PART)
-        out.write.mode("overwrite").partitionBy(PART).parquet(self.snapshot_path(name, snap))
+        # Static overwrite clears the whole snapshot directory, including partitions a stopped
+        # earlier attempt at this snapshot may have left behind.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART)
+         .parquet(self.snapshot_path(name, snap)))
         written = [d.split("=", 1)[1] for d in self._subdirs(self.snapshot_path(name, snap)) if d.startswith(f"{PART}=")]
         return {p: snap for p in written}
 
