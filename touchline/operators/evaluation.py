@@ -100,7 +100,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int =
 
     Spark's exact ``percentile`` holds every value in one aggregation buffer. Here values are first
     reduced to distinct values with counts (map-side combined, so a hot value is one row), cut into
-    value-range buckets at approximate quantiles, and counted per bucket; the driver receives only the
+    value-range buckets at approximate quantiles, and counted per bucket; the Spark driver receives only the
     bucket counts (bounded by ``buckets``) to find the bucket of each wanted rank, and a running count
     inside those buckets alone finds the order statistics.
     """

@@ -264,7 +264,7 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
     if scope is not None:
         loadable = loadable.join(scope.select("match_id"), "match_id", "left_semi")
         # A small scope is also pushed into the event-feed scan as a literal IN filter, so Parquet
-        # row-group statistics can skip other matches; the count bounds what reaches the driver.
+        # row-group statistics can skip other matches; the count bounds what reaches the Spark driver.
         if scope.count() <= SCAN_PRUNE_LIMIT:
             ids = [r[0] for r in scope.select("match_id").collect()]
             event_feed = event_feed.where(F.col("match_id").isin(ids))

@@ -7,7 +7,7 @@ the same optimum; MLlib's own standardization is off because the features are al
 the population deviation of the fitting rows.
 
 Only fold statistics (a count, mean and squared-deviation sum per feature) and the fitted
-coefficients reach the driver; the rows stay distributed.
+coefficients reach the Spark driver; the rows stay distributed.
 """
 
 from __future__ import annotations

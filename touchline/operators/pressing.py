@@ -177,7 +177,7 @@ def opponent_adjusted_ppda(matches: DataFrame, events: DataFrame) -> DataFrame:
     """
     per = side_counts(matches, events)
     made = per.groupBy(F.col("opp_id").alias("team_id")).agg(F.avg("opp_passes").alias("usual_passes"))
-    # One scalar reaches the driver: the average over all team-matches.
+    # One scalar reaches the Spark driver: the average over all team-matches.
     overall = per.agg(F.avg("opp_passes")).first()[0] or 0.0
     scaled = (per.join(made.withColumnRenamed("team_id", "opp_id"), "opp_id", "left")
               .withColumn("adj", F.when(F.col("usual_passes") > 0,

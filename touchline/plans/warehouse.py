@@ -5,7 +5,7 @@ that hold them. Every table row belongs to a match, and every match to the compe
 first listing, so each table is stored partitioned by that season. A run writes only the season
 partitions that hold a touched match into a new numbered snapshot directory, then writes a small
 commit record naming, for every table, the snapshot that holds each live partition. Untouched
-seasons are carried forward by reference, so a daily run over new fetches (which cluster in current
+seasons are carried forward unchanged (the record points at their earlier snapshot), so a daily run over new fetches (which cluster in current
 seasons) rewrites a few partitions rather than the whole history.
 
 Readers only see committed snapshots: a run that stops half-way leaves the previous state readable,
@@ -95,7 +95,7 @@ class Warehouse:
         ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its season partition. With
         ``scope`` (match_id), ``tables`` hold only the scope's new rows: the seasons that held or now
         hold a scope match are rewritten (their other matches' rows copied over), and every other
-        season partition is kept by reference. Without it, ``tables`` are complete.
+        season partition is kept where it is, named again by the new record. Without it, ``tables`` are complete.
         """
         prev = self.last_commit()
         snap = (prev["snapshot"] + 1) if prev else 1

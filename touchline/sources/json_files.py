@@ -4,7 +4,7 @@ The provider publishes one JSON array per file: ``competitions.json``, ``matches
 {season_id}.json``, ``events/{match_id}.json`` and ``lineups/{match_id}.json``. These readers turn a
 folder holding that layout into the same feed DataFrames the loader consumes, tagging each row with
 its path (relative to the folder) and the file's modification time as the fetch time. Files are read
-in parallel tasks by Spark's JSON and text sources; nothing passes through the driver.
+in parallel tasks by Spark's JSON and text sources; nothing passes through the Spark driver.
 """
 
 from __future__ import annotations
