@@ -74,7 +74,8 @@ class StreamingLoader:
         schema = FEED_SCHEMAS[name]
         if not self._exists(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        # The batch folders would add a partition column; keep exactly the feed's declared columns.
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
