@@ -32,12 +32,30 @@ def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on loaded tables")
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    key = hashlib.sha1(_fingerprint(spark, root).encode()).hexdigest()[:16]
     wh_root = f"{base.rstrip('/')}/touchline-warehouse-{key}"
     run_ingest(spark, Feeds.read(spark, root), wh_root)
     return Warehouse(spark, wh_root)
 
 
+# Bumped whenever the stored table layout changes, so an older warehouse is never read back.
+WAREHOUSE_FORMAT = 2
+
+
+def _fingerprint(spark: SparkSession, root: str) -> str:
+    """The feeds folder, the table layout version and each feed file's size and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [os.path.abspath(root) if "://" not in root else root, f"format={WAREHOUSE_FORMAT}"]
+    for name in ["competition_catalog", "match_feed", "lineup_feed", "event_feed", "feed_files"]:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            for st in fs.listStatus(path):
+                parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(parts)
+
+
 def loaded_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """matches, lineups and match_events as written by the load job."""
     wh = warehouse_for(spark, root)
