@@ -1 +1 @@
-"""Column expressions: event parsing and normalization, exact ratios, shot geometry."""
+"""Column expressions: parsing a stored event body and deriving the typed event columns from it."""
