@@ -14,9 +14,9 @@ from touchline.llm.tables import SPACE, pinned, read
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Scores by which a document can be an outlier, with the least distance that counts: a share of 0.1 of the
-#: words or lines, or two characters in the average word.
-SCORES = {"symbols_per_word": 0.1, "dup_line_share": 0.2, "repeated_share": 0.2, "word_length": 2.0}
+#: Scores by which a document can be an outlier, with the least distance that counts: a symbol in ten words,
+#: four lines or three words in ten repeated, or two characters in the average word.
+SCORES = {"symbols_per_word": 0.1, "dup_line_share": 0.4, "repeated_share": 0.3, "word_length": 2.0}
 #: Groups with fewer documents use the sketches of their language, merged over its sources.
 MIN_GROUP = 200
 
