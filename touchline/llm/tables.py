@@ -34,3 +34,9 @@ def word_count(text: Column) -> Column:
 def fold_of(key: Column, folds: int) -> Column:
     """Fold 0 to ``folds`` - 1 of a row, from the CRC-32 of its key as text; null keys count as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` rows at most, picked by a hash of ``key`` so that reruns pick the same ones."""
+    share = min(1.0, limit / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) <= int(share * (1 << 32)))
