@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from touchline.llm.ngrams import ngram_buckets
 from touchline.llm.tables import bounded_sample, fold_of, read
 
-SIZES, BITS = (4, 5, 6), 20
+SIZES, BITS = (5, 6), 20
 #: Labelled texts the classifier is fitted on, at most (about), and n-grams it keeps: those with the clearest ratios.
-TRAINING_TEXTS, FEATURES = 6000, 2000
+TRAINING_TEXTS, FEATURES = 6000, 500
 #: From this score on a text counts as toxic.
 TOXIC_FROM = 0.3
 
