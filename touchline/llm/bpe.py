@@ -8,8 +8,10 @@ walk hands it down, so a prefix shared by many words is encoded once. Words alre
 
 from __future__ import annotations
 
+import gc
 import json
 import os
+import re
 from collections import defaultdict
 from functools import lru_cache
 from struct import pack
@@ -22,10 +24,18 @@ from pyspark.sql import functions as F
 
 from touchline.llm.tables import read
 
+
+def word_pattern(letters: str, digits: str, white: str) -> str:
+    """What BPE treats as a word: English contractions, and letters, digits or signs with a space before them."""
+    return (rf" ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{digits}]+| ?[^{white}{letters}{digits}]+"
+            rf"|[{white}]+(?![^{white}])|[{white}]+")
+
+
 #: White space by the Unicode property; the regex module's \s has four control characters more.
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+WORD = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+#: The same for texts of ASCII and Latin letters only, which the standard library splits faster.
+LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN_WORD, NOT_LATIN = re.compile(word_pattern(LATIN, "0-9", r"\t-\r ")), re.compile(rf"[^\x00-\x7f{LATIN}]")
 #: Entries of the word cache, and words put in one trie; they bound memory, not the result.
 CACHED_WORDS, TRIE_WORDS = 400_000, 50_000
 WORD_ENDS = -1
@@ -134,12 +144,17 @@ class Vocabulary:
         split = []
         for text in texts:
             parts = self.special_split.split(text or "") if self.special_split else [text or ""]
-            split.append([WORD.findall(part) if i % 2 == 0 else part for i, part in enumerate(parts)])
+            pattern = WORD if NOT_LATIN.search(text or "") else LATIN_WORD
+            split.append([pattern.findall(part) if i % 2 == 0 else part for i, part in enumerate(parts)])
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        new = sorted({w for parts in split for words in parts[::2] for w in words}.difference(self.words))
-        for start in range(0, len(new), TRIE_WORDS):
-            self.encode_trie(new[start:start + TRIE_WORDS])
+        new = sorted(set().union(*(words for parts in split for words in parts[::2])).difference(self.words))
+        gc.disable()  # a trie is many small dictionaries without cycles, which collections would only go over
+        try:
+            for start in range(0, len(new), TRIE_WORDS):
+                self.encode_trie(new[start:start + TRIE_WORDS])
+        finally:
+            gc.enable()
         known = self.words.__getitem__
         return [b"".join(b"".join(map(known, part)) if i % 2 == 0 else np.array([self.special[part]], "<u4").tobytes()
                          for i, part in enumerate(parts)) for parts in split]
