@@ -199,19 +199,31 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint``, ``root`` and ``component_id`` for each row of ``docs`` (doc_id, text).
+    """``doc_id``, ``text_hash``, ``fingerprint``, ``root`` and ``component_id`` for each row of ``docs`` (doc_id, text).
 
     Documents are linked when their fingerprints differ in ``distance`` bits or fewer. ``component_id`` is the
     smallest doc_id that links lead to; ``root`` names the component also where ids are null. Copies meet as one
     fingerprint, and only links between different fingerprints are stored. Null and empty texts share fingerprint
     0; repeated rows stay; an empty table gives an empty result.
     """
-    marked = pinned(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "fingerprint"))
+    marked = pinned(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
     prints = pinned(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(near_links(prints.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
     rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.select("fingerprint", "root").join(smallest, "root"), "fingerprint").select("doc_id", "fingerprint", "root", "component_id")
+    return marked.join(rooted.select("fingerprint", "root").join(smallest, "root"), "fingerprint").select(*marked.columns, "root", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of each group of near copies, with the columns of ``docs``: that with the smallest doc_id.
+
+    Null ids come last; of several texts with the smallest id, one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = near_duplicates(docs, shingle, distance).groupBy("root").agg(F.min(order).alias("first"))
+    first = first.select(F.col("root").alias("_root"), F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(first, same).dropDuplicates(["_root"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,15 +14,18 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def pinned(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so lost executors repeat nothing.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that all executors reach: ``spark.checkpoint.dir``, or one in the SQL
+    warehouse where that is unset."""
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return found or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+
 
-    The folder is ``spark.checkpoint.dir``; where that is unset, a folder in the SQL warehouse.
-    """
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so lost executors repeat nothing."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
-        conf = df.sparkSession.conf
-        context.setCheckpointDir(conf.get("spark.checkpoint.dir", None) or f"{conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
