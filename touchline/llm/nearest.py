@@ -48,7 +48,7 @@ class Pivots:
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of doubles."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -140,8 +140,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     sizes = {r["ring"]: r["count"] for r in index.groupBy("ring").count().collect()}
     blocks = {ring: -(-n // BLOCK) for ring, n in sizes.items()}
     most = max(blocks.values(), default=1)
-    split = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]) if blocks else F.lit(None)
-    entries = index.withColumn("entry", F.col("ring") * most + F.pmod(F.xxhash64("vec_id"), split[F.col("ring")]))
+    split = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("ring")] if blocks else F.lit(1)
+    entries = index.withColumn("entry", F.col("ring") * most + F.pmod(F.xxhash64("vec_id"), split))
     used = np.array(sorted(sizes), np.int64)
     held = np.array([sizes[r] for r in used.tolist()], np.int64)
 
