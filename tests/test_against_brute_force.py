@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from touchline.operators import checks as ck
 from touchline.operators import pressing as pr
 from touchline.operators.constraints import duplicate_keys, invalid_values
-from touchline.operators.ingest import build_load
+from touchline.operators.ingest import build_load, loaded_report
 from touchline.sources.feeds import Feeds
 
 FOLDERS = ["odd", "sf0.1"]
@@ -25,7 +25,7 @@ def both(request, spark):
 
 def test_loaded_matches_and_event_counts(both):
     load, ref, _ = both
-    got = {r["match_id"]: r["events"] for r in load.report().collect()}
+    got = {r["match_id"]: r["events"] for r in loaded_report(load.matches, load.match_events).collect()}
     want = Counter(e["match_id"] for e in ref["events"])
     assert set(got) == ref["loaded"]
     assert got == {m: want.get(m, 0) for m in ref["loaded"]}

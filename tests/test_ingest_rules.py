@@ -6,7 +6,7 @@ from decimal import Decimal
 from tests.feeds_builder import (
     at, event, event_rows, file_row, make_feeds, match_row, one_match, standard_lineups, uid,
 )
-from touchline.operators.ingest import build_load, load_report
+from touchline.operators.ingest import build_load, load_report, loaded_report
 
 
 def _events(load):
@@ -93,7 +93,7 @@ def test_latest_fetch_wins_and_empty_file_clears(spark):
                file_row("events", 2, at(10)), file_row("events", 2, at(30), size=2),
                file_row("lineups", 1, at(5)), file_row("lineups", 2, at(5))])
     L = build_load(feeds)
-    assert {r["match_id"]: r["events"] for r in L.report().collect()} == {1: 1, 2: 0}
+    assert {r["match_id"]: r["events"] for r in loaded_report(L.matches, L.match_events).collect()} == {1: 1, 2: 0}
 
 
 def test_gate_line_up_rules_and_unloadable(spark):

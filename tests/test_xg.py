@@ -132,7 +132,12 @@ def test_exact_quantiles_equal_spark_percentile(spark):
     rnd = random.Random(11)
     rows = [(round(rnd.random(), 3),) for _ in range(2000)] + [(0.5,)] * 700 + [(None,)] * 5
     df = spark.createDataFrame(rows, "p double").repartition(6)
-    probs = [i / 10 for i in range(11)]
-    want = df.agg(F.percentile("p", probs)).first()[0]
-    got = ev.exact_quantiles(df, "p", probs, buckets=16)
+    want = df.agg(F.percentile("p", [i / 10 for i in range(11)])).first()[0]
+    got = ev.exact_quantiles(df, "p", 10, buckets=16)
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_a_score_on_a_decile_edge_falls_in_the_lower_bin(spark):
+    df = spark.createDataFrame([(i / 1000, float(i % 2)) for i in range(91)], "p double, label double")
+    shots = {r["bin"]: r["shots"] for r in ev.calibration_table(df, "label", "p").collect()}
+    assert shots == {1: 10, **{b: 9 for b in range(2, 11)}}

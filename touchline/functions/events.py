@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from touchline.schemas import COORD_TYPE, EVENT_BODY, TS_TYPE, XG_TYPE
 
 # A canonical event id: 8-4-4-4-12 hexadecimal digits, either case.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # The period clock as the provider writes it: HH:MM:SS.fff.
-CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+CLOCK_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one well-formed JSON object; false for truncated text, arrays or scalars."""
-    return F.json_object_keys(body).isNotNull()
+    """True when ``body`` is one well-formed JSON object; false for truncated text, arrays or scalars.
+
+    The parser stops after the first complete value, so text after it is found by reading the body as
+    the only element of an array.
+    """
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def parse_body(body: Column) -> Column:

@@ -95,14 +95,15 @@ def _calibrate(df: DataFrame, label: str, score: str, edges: list[float]) -> Dat
             .agg(F.count(F.lit(1)).alias("shots"), F.avg(score).alias("pred"), F.avg(label).alias("actual")))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = AUC_BUCKETS) -> list[float]:
-    """Exact quantiles of ``col`` with linear interpolation between order statistics (as ``percentile``).
+def exact_quantiles(df: DataFrame, col: str, parts: int, buckets: int = AUC_BUCKETS) -> list[float]:
+    """The exact quantiles 0, 1/parts, ..., 1 of ``col`` with linear interpolation between order statistics (as ``percentile``).
 
     Spark's exact ``percentile`` holds every value in one aggregation buffer. Here values are first
     reduced to distinct values with counts (map-side combined, so a hot value is one row), cut into
     value-range buckets at approximate quantiles, and counted per bucket; the Spark driver receives only the
     bucket counts (bounded by ``buckets``) to find the bucket of each wanted rank, and a running count
-    inside those buckets alone finds the order statistics.
+    inside those buckets alone finds the order statistics. Ranks are whole-number fractions, so a
+    quantile that falls on a value is that value.
     """
     per_value = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("c"))
@@ -119,9 +120,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int =
         offsets[k] = acc
         acc += sizes[k]
     wanted = {}
-    for p in probs:
-        pos = p * (n - 1)
-        for r in {int(pos // 1), int(-(-pos // 1))}:
+    for i in range(parts + 1):
+        rank, rest = divmod(i * (n - 1), parts)
+        for r in {rank, rank + (rest > 0)}:
             k = max(k for k in offsets if offsets[k] <= r)
             wanted[r] = (k, r - offsets[k])
     spark = df.sparkSession
@@ -133,10 +134,10 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int =
             .select("r", "v").collect())
     value = {h["r"]: h["v"] for h in hits}
     out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = int(pos // 1), int(-(-pos // 1))
-        out.append(value[lo] + (value[hi] - value[lo]) * (pos - lo))
+    for i in range(parts + 1):
+        rank, rest = divmod(i * (n - 1), parts)
+        low = value[rank]
+        out.append(low + (value[rank + 1] - low) * rest / parts if rest else low)
     return out
 
 
@@ -145,7 +146,7 @@ def calibration_table(df: DataFrame, label: str, score: str, bins: int = 10) ->
 
     bin = number of distinct edges strictly below the score, at least 1; empty bins are dropped.
     """
-    edges = exact_quantiles(df, score, [i / bins for i in range(bins + 1)])
+    edges = exact_quantiles(df, score, bins)
     return _calibrate(df, label, score, edges).orderBy("bin")
 
 

@@ -38,8 +38,6 @@ QUARANTINE_REASONS = ["malformed", "missing field", "bad id", "bad timestamp", "
 REJECT_NO_LINEUP = "no line-up"
 REJECT_BAD_EVENTS = "bad event rows"
 REJECT_REPEATED_PLAYER = "repeated player"
-# Largest set of rebuilt matches whose ids are pushed into the event-feed scan as a literal filter.
-SCAN_PRUNE_LIMIT = 10000
 
 # Loadable matches stated in SQL over the feed tables (DuckDB dialect), for testing.
 LOADABLE_MATCHES_SQL = """
@@ -214,7 +212,7 @@ def upsert_matches(match_feed: DataFrame, match_ids: DataFrame) -> DataFrame:
 
 def to_match_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date; NULL when it is not a valid date in that form."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def normalize_events(parsed: DataFrame) -> DataFrame:
@@ -241,14 +239,6 @@ class Load:
     lineups: DataFrame
     match_events: DataFrame
 
-    def report(self) -> DataFrame:
-        """One row per loaded match: match_id, home_team, away_team and its number of current events."""
-        counts = self.match_events.groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
-        return (self.matches.select("match_id", "home_team", "away_team")
-                .join(counts, "match_id", "left")
-                .select("match_id", "home_team", "away_team",
-                        F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
-
 
 def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None,
                scope: DataFrame | None = None, known_ids: DataFrame | None = None) -> Load:
@@ -260,17 +250,11 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
     ``known_ids`` then supplies the current ids of the other matches for the duplicate-id test.
     """
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
-    event_feed = feeds.event_feed
     if scope is not None:
         loadable = loadable.join(scope.select("match_id"), "match_id", "left_semi")
-        # A small scope is also pushed into the event-feed scan as a literal IN filter, so Parquet
-        # row-group statistics can skip other matches; the count bounds what reaches the Spark driver.
-        if scope.count() <= SCAN_PRUNE_LIMIT:
-            ids = [r[0] for r in scope.select("match_id").collect()]
-            event_feed = event_feed.where(F.col("match_id").isin(ids))
     latest_events = latest_fetch(
         file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi"))
-    current = with_parsed_body(current_event_rows(event_feed, latest_events))
+    current = with_parsed_body(current_event_rows(feeds.event_feed, latest_events))
     if pin is not None:
         current = pin(current)
     entries = current_lineup_entries(feeds.lineup_feed, loadable)
@@ -290,6 +274,14 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
                 lineups, match_events)
 
 
+def loaded_report(matches: DataFrame, match_events: DataFrame) -> DataFrame:
+    """One row per loaded match: match_id, home_team, away_team and its number of events."""
+    counts = match_events.groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
+    return (matches.select("match_id", "home_team", "away_team").join(counts, "match_id", "left")
+            .select("match_id", "home_team", "away_team",
+                    F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
+
+
 def load_report(feeds: Feeds, load: Load) -> DataFrame:
     """Totals of one load, always one row: matches, events, lineup_rows, rejected and unloadable matches."""
     unloadable = listed_match_ids(feeds.match_feed).join(load.loadable, "match_id", "left_anti")

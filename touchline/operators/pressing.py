@@ -170,19 +170,21 @@ def opponent_adjusted_ppda(matches: DataFrame, events: DataFrame) -> DataFrame:
     """PPDA with each match's passes scaled by how much that opponent usually passes.
 
     An opponent that builds up a lot inflates the passes a team allows. For every match, the
-    opponent's qualifying passes are divided by that opponent's own average per match (its "usual
-    allowance") and multiplied by the average over all team-matches, then summed per team name:
-    adjusted_ppda = adjusted_opp_passes / def_actions. Teams are identified by id for the opponent
+    opponent's qualifying passes are divided by that opponent's average over its other matches and
+    multiplied by the average over all team-matches, then summed per team name: adjusted_ppda =
+    adjusted_opp_passes / def_actions. A match is left out of its own baseline, else a team would be
+    measured against itself; where the opponent has no other match, or made no such pass in them, its
+    passes count as they are. Teams are identified by id for the opponent
     averages, so namesakes do not share a baseline.
     """
     per = side_counts(matches, events)
-    made = per.groupBy(F.col("opp_id").alias("team_id")).agg(F.avg("opp_passes").alias("usual_passes"))
+    made = per.groupBy(F.col("opp_id").alias("team_id")).agg(F.sum("opp_passes").alias("all_passes"), F.count("*").alias("all_matches"))
     # One scalar reaches the Spark driver: the average over all team-matches.
     overall = per.agg(F.avg("opp_passes")).first()[0] or 0.0
+    usual = F.try_divide(F.col("all_passes") - F.col("opp_passes"), F.col("all_matches") - 1)
     scaled = (per.join(made.withColumnRenamed("team_id", "opp_id"), "opp_id", "left")
-              .withColumn("adj", F.when(F.col("usual_passes") > 0,
-                                        F.col("opp_passes") * F.lit(float(overall)) / F.col("usual_passes"))
-                          .otherwise(F.lit(0.0))))
+              .withColumn("adj", F.when(usual > 0, F.col("opp_passes") * F.lit(float(overall)) / usual)
+                          .otherwise(F.col("opp_passes").cast("double"))))
     agg = scaled.groupBy("team").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("opp_passes").cast("bigint").alias("opp_passes"),

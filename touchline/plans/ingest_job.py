@@ -6,22 +6,32 @@ rebuilt: matches with a fetch newer than the previous cut-off, plus any tied to
 event id (which can change their gate outcome). Every other match keeps its previous rows, so the
 result equals a full load over all rows while untouched matches are never re-parsed, and only the
 season partitions holding rebuilt matches are rewritten. A rerun with the same cut-off changes nothing.
+
+Feeds stored as folders are followed by file instead: each commit records the files it has taken in, and
+the next run rebuilds the matches named in files that are new, whatever their fetch times.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import Load, build_load
+from touchline.operators.ingest import Load, build_load, loaded_report
 from touchline.plans.warehouse import Warehouse, cutoff_of, latest_fetch_time, season_key
+from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
 
+GROWING_FEEDS = ["match_feed", "lineup_feed", "event_feed", "feed_files"]
+# Bumped whenever the stored table layout changes, so an older warehouse is never read back.
+WAREHOUSE_FORMAT = 3
+
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
 Derived = Callable[[Load], DataFrame]
 
@@ -34,19 +44,55 @@ TABLE_KEYS = {
 }
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def shared_base(spark: SparkSession) -> str:
+    """The shared folder that jobs write under: ``spark.checkpoint.dir``, else the session's checkpoint
+    folder, else one in the SQL warehouse, which then also becomes the checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running a job that writes tables")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run under the shared folder."""
+    return f"{shared_base(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, name: str, feeds_root: str) -> str:
+    """The folder under the shared folder that every run of one job over one feeds folder uses.
+
+    A feed that is a single file can only be replaced, not added to, so its size and time count as well.
+    """
+    single = [f"{path}:{stamp}" for path, stamp in feed_listing(spark, feeds_root).items() if path.count("/") == 0]
+    root = feeds_root if "://" in feeds_root else os.path.abspath(feeds_root)
+    key = hashlib.sha1("|".join([root.rstrip("/"), f"format={WAREHOUSE_FORMAT}", *single]).encode()).hexdigest()[:16]
+    return f"{shared_base(spark)}/{name}-{key}"
+
+
+def feed_listing(spark: SparkSession, feeds_root: str) -> dict[str, str]:
+    """Size and modification time of every file of the four growing feeds, by its path below the feeds folder."""
+    found = {}
+    for name in GROWING_FEEDS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{feeds_root}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            continue
+        top = fs.getFileStatus(path).getPath().toString()
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            below = status.getPath().toString()[len(top):]
+            if not any(part.startswith(("_", ".")) for part in below.split("/")):
+                found[f"{name}.parquet{below}"] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
 
 
 def pin_rows(spark: SparkSession):
     """Materialize a DataFrame in the shared checkpoint folder, cutting its lineage."""
-    if spark.sparkContext.getCheckpointDir():
-        return lambda df: df.checkpoint(eager=True)
-    return lambda df: df.persist()
+    shared_base(spark)
+    return lambda df: df.checkpoint(eager=True)
 
 
 def touched_matches(feeds: Feeds, since: dt.datetime) -> DataFrame:
@@ -84,10 +130,6 @@ def load_tables(load: Load, derived: dict[str, Derived] | None = None,
     return tables
 
 
-def _pin_small(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else df.cache()
-
-
 def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame,
                   derived: dict[str, Derived] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The matches to rebuild and their new rows in every kept table.
@@ -98,28 +140,30 @@ def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: Dat
     and this repeats until no further match is drawn in. Every other match keeps its rows.
     """
     old_ids = wh.read("current_ids")
-    scope = _pin_small(spark, touched.select("match_id").distinct())
+    pin = pin_rows(spark)
+    scope = pin(touched.select("match_id").distinct())
     while True:
         known = old_ids.join(scope, "match_id", "left_anti")
-        load = build_load(feeds, pin=pin_rows(spark), scope=scope, known_ids=known)
+        load = build_load(feeds.narrowed(scope), pin=pin_rows(spark), scope=scope, known_ids=known)
         scope_ids = load.current_ids.select("lid").unionByName(
             old_ids.join(scope, "match_id", "left_semi").select("lid"))
         extra = known.join(scope_ids, "lid", "left_semi").select("match_id").distinct()
         if extra.isEmpty():
             break
-        scope = _pin_small(spark, scope.unionByName(extra).distinct())
+        scope = pin(scope.unionByName(extra).distinct())
     return scope, load_tables(load, derived, pin_rows(spark))
 
 
 def apply_feeds(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame | None,
-                cutoff: dt.datetime | None = None, derived: dict[str, Derived] | None = None) -> int:
+                cutoff: dt.datetime | None = None, derived: dict[str, Derived] | None = None,
+                files: dict[str, str] | None = None) -> int:
     """Commit the load of ``feeds``: complete on the first run, else rebuilding only ``touched`` matches."""
     keys = season_key(feeds.match_feed)
     if wh.last_commit() is None or touched is None or wh.read("current_ids") is None:
         tables = load_tables(build_load(feeds, pin=pin_rows(spark)), derived, pin_rows(spark))
-        return wh.commit(tables, keys, cutoff, TABLE_KEYS)
+        return wh.commit(tables, keys, cutoff, TABLE_KEYS, files=files)
     scope, tables = scoped_update(spark, wh, feeds, touched, derived)
-    return wh.commit(tables, keys, cutoff, TABLE_KEYS, scope=scope)
+    return wh.commit(tables, keys, cutoff, TABLE_KEYS, scope=scope, files=files)
 
 
 def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: dt.datetime | None = None) -> int:
@@ -135,10 +179,36 @@ def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: d
     return apply_feeds(spark, wh, view, touched, cutoff)
 
 
+def matches_in(spark: SparkSession, feeds_root: str, files: Iterable[str]) -> DataFrame:
+    """Matches named in the given files of a feeds folder (paths as in :func:`feed_listing`)."""
+    found = spark.createDataFrame([], "match_id long")
+    for name in GROWING_FEEDS:
+        own = [f"{feeds_root}/{file}" for file in files if file.split("/")[0] == f"{name}.parquet"]
+        if own:
+            found = found.unionByName(spark.read.schema(FEED_SCHEMAS[name]).parquet(*own).select("match_id"))
+    return found.where("match_id is not null").distinct()
+
+
+def follow_folder(spark: SparkSession, feeds_root: str, warehouse_root: str) -> Warehouse:
+    """Bring a warehouse up to date with the files of a feeds folder.
+
+    Files that are new since the last commit make their matches be rebuilt; if a file that was taken in has
+    changed or gone, everything is loaded anew; with neither, nothing is done.
+    """
+    wh, files = Warehouse(spark, warehouse_root), feed_listing(spark, feeds_root)
+    prev, feeds = wh.last_commit(), Feeds.read(spark, feeds_root)
+    taken = (prev or {}).get("files")
+    if taken == files:
+        return wh
+    touched = None
+    if taken is not None and all(files.get(file) == stamp for file, stamp in taken.items()):
+        touched = matches_in(spark, feeds_root, files.keys() - taken.keys())
+    elif taken is None and cutoff_of(prev) is not None:
+        touched = touched_matches(feeds, cutoff_of(prev))
+    apply_feeds(spark, wh, feeds, touched, latest_fetch_time(feeds), files=files)
+    return wh
+
+
 def ingest_report(wh: Warehouse) -> DataFrame:
     """One row per loaded match of the committed tables: match_id, home_team, away_team, events."""
-    matches, events = wh.read("matches"), wh.read("match_events")
-    counts = events.groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
-    return (matches.select("match_id", "home_team", "away_team").join(counts, "match_id", "left")
-            .select("match_id", "home_team", "away_team",
-                    F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
+    return loaded_report(wh.read("matches"), wh.read("match_events"))

@@ -1,21 +1,18 @@
 """Load-side jobs, each a function of (spark, feeds_root) returning a DataFrame.
 
 Jobs that read loaded tables get them from the load job's warehouse for that feeds folder (under
-the cluster's shared checkpoint folder). Running the load there is incremental: if the committed
-snapshot already covers the newest fetch, nothing is recomputed, so a sequence of jobs over the same
-feeds parses every event body once.
+the cluster's shared checkpoint folder). Running the load there is incremental: only matches in feed
+files that are new since the last run are rebuilt, so a sequence of jobs over the same feeds parses
+every event body once.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import constraints, ingest
-from touchline.plans.ingest_job import ingest_report, pin_rows, run_ingest, shared_dir
+from touchline.plans.ingest_job import follow_folder, ingest_report, lasting_dir, pin_rows, run_ingest
 from touchline.plans.warehouse import Warehouse
 from touchline.sources import catalog as cat
 from touchline.sources.feeds import Feeds
@@ -28,32 +25,8 @@ def feeds_and_load(spark: SparkSession, root: str) -> tuple[Feeds, ingest.Load]:
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
-    """The load job's warehouse for ``root``, brought up to date with the feeds' newest fetch."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on loaded tables")
-    key = hashlib.sha1(_fingerprint(spark, root).encode()).hexdigest()[:16]
-    wh_root = f"{base.rstrip('/')}/touchline-warehouse-{key}"
-    run_ingest(spark, Feeds.read(spark, root), wh_root)
-    return Warehouse(spark, wh_root)
-
-
-# Bumped whenever the stored table layout changes, so an older warehouse is never read back.
-WAREHOUSE_FORMAT = 2
-
-
-def _fingerprint(spark: SparkSession, root: str) -> str:
-    """The feeds folder, the table layout version and each feed file's size and modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [os.path.abspath(root) if "://" not in root else root, f"format={WAREHOUSE_FORMAT}"]
-    for name in ["competition_catalog", "match_feed", "lineup_feed", "event_feed", "feed_files"]:
-        path = jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            for st in fs.listStatus(path):
-                parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(parts)
+    """The load job's warehouse for ``root``, brought up to date with the feeds' files."""
+    return follow_folder(spark, root, lasting_dir(spark, "touchline-warehouse", root))
 
 
 def loaded_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -166,14 +139,15 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load up to a mid-crawl cut-off, then load the rest incrementally; report the final tables.
 
     The cut-off is the median fetch time of the events files, so about half of the matches are
-    touched by the second run. The report equals that of a single full load.
+    touched by the second run. Later calls take in only files that are new since the last one. The
+    report equals that of a single full load.
     """
-    feeds = Feeds.read(spark, root)
-    events_fetches = feeds.feed_files.where(F.col("kind") == "events")
-    mid = events_fetches.agg(F.percentile_approx(F.col("fetched_at").cast("double"), 0.5)).first()[0]
-    wh_root = shared_dir(spark, "touchline-incremental")
-    if mid is not None:
-        cut = spark.range(1).select(F.lit(mid).cast("timestamp").alias("t")).first()["t"]
-        run_ingest(spark, feeds, wh_root, cutoff=cut)
-    run_ingest(spark, feeds, wh_root)
-    return ingest_report(Warehouse(spark, wh_root))
+    wh_root = lasting_dir(spark, "touchline-incremental", root)
+    if Warehouse(spark, wh_root).last_commit() is None:
+        feeds = Feeds.read(spark, root)
+        events_fetches = feeds.feed_files.where(F.col("kind") == "events")
+        mid = events_fetches.agg(F.percentile_approx(F.col("fetched_at").cast("double"), 0.5)).first()[0]
+        if mid is not None:
+            cut = spark.range(1).select(F.lit(mid).cast("timestamp").alias("t")).first()["t"]
+            run_ingest(spark, feeds, wh_root, cutoff=cut)
+    return ingest_report(follow_folder(spark, root, wh_root))

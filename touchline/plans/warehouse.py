@@ -8,8 +8,9 @@ commit record naming, for every table, the snapshot that holds each live partiti
 seasons are carried forward unchanged (the record points at their earlier snapshot), so a daily run over new fetches (which cluster in current
 seasons) rewrites a few partitions rather than the whole history.
 
-Readers only see committed snapshots: a run that stops half-way leaves the previous state readable,
-and rerunning it overwrites the same uncommitted snapshot number before committing it. All paths are
+Readers only see committed snapshots: a run that stops half-way, in the tables or in the record, leaves the
+previous state readable. Every attempt writes under a name of its own, which its record gives, so attempts
+never mix, stopped or running at once. All paths are
 under one root that should live on shared storage (the cluster's checkpoint or warehouse folder).
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,15 +57,15 @@ class Warehouse:
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     def last_commit(self) -> dict | None:
-        """The latest commit record (snapshot number, cut-off, tables), or None before the first run."""
-        names = sorted(n for n in self._subdirs(f"{self.root}/{COMMITS}") if n.isdigit())
-        if not names:
-            return None
-        rec = self.spark.read.text(f"{self.root}/{COMMITS}/{names[-1]}").first()
-        return json.loads(rec["value"])
+        """The latest complete commit record (snapshot number, cut-off, tables), or None before the first run."""
+        for name in sorted(self._subdirs(f"{self.root}/{COMMITS}"), reverse=True):
+            row = self.spark.read.schema("value string").text(f"{self.root}/{COMMITS}/{name}").first()
+            if row is not None:  # else the run stopped while writing it
+                return json.loads(row["value"])
+        return None
 
-    def snapshot_path(self, table: str, snapshot: int) -> str:
-        return f"{self.root}/{table}/snapshot={snapshot:08d}"
+    def snapshot_path(self, table: str, snapshot: str) -> str:
+        return f"{self.root}/{table}/snapshot={snapshot}"
 
     def read(self, table: str, partitions: list[str] | None = None) -> DataFrame | None:
         """The committed version of ``table`` (optionally only some season partitions); None if never written."""
@@ -78,27 +80,27 @@ class Warehouse:
         paths = [f"{self.snapshot_path(table, v)}/{PART}={p}" for p, v in sorted(parts.items())]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, df: DataFrame, snap: int, keys: list[str]) -> dict:
+    def _write(self, name: str, df: DataFrame, snap: str, keys: list[str]) -> dict:
         # Cluster each match's rows together inside its season so readers prune row groups by match_id.
         out = df.repartition(PART, *keys[:1]).sortWithinPartitions(*keys) if keys else df.repartition(PART)
-        # Static overwrite clears the whole snapshot directory, including partitions a stopped
-        # earlier attempt at this snapshot may have left behind.
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART)
-         .parquet(self.snapshot_path(name, snap)))
+        out.write.partitionBy(PART).parquet(self.snapshot_path(name, snap))
         written = [d.split("=", 1)[1] for d in self._subdirs(self.snapshot_path(name, snap)) if d.startswith(f"{PART}=")]
         return {p: snap for p in written}
 
     def commit(self, tables: dict[str, DataFrame], keys: DataFrame, cutoff: dt.datetime | None,
-               sort_by: dict[str, list[str]], scope: DataFrame | None = None) -> int:
+               sort_by: dict[str, list[str]], scope: DataFrame | None = None,
+               files: dict[str, str] | None = None) -> int:
         """Write the next snapshot and record it. Returns the snapshot number.
 
         ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its season partition. With
         ``scope`` (match_id), ``tables`` hold only the scope's new rows: the seasons that held or now
         hold a scope match are rewritten (their other matches' rows copied over), and every other
         season partition is kept where it is, named again by the new record. Without it, ``tables`` are complete.
+        ``files`` are the feed files that the snapshot covers.
         """
         prev = self.last_commit()
-        snap = (prev["snapshot"] + 1) if prev else 1
+        number = (prev["snapshot"] + 1) if prev else 1
+        snap = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         record_tables = {}
         if scope is None or prev is None:
             part_map = keys.select("match_id", PART)
@@ -109,7 +111,7 @@ class Warehouse:
             part_map = old_map.join(scope, "match_id", "left_anti").unionByName(new_rows)
             touched = sorted({r[0] for r in old_map.join(scope, "match_id", "left_semi").select(PART)
                               .unionByName(new_rows.select(PART)).distinct().collect()})
-        part_map = part_map.checkpoint(eager=True) if self.spark.sparkContext.getCheckpointDir() else part_map.cache()
+        part_map = part_map.checkpoint(eager=True)
         for name, df in tables.items():
             rows = df
             carried = {}
@@ -127,10 +129,11 @@ class Warehouse:
         if prev is not None:
             for name, entry in prev["tables"].items():
                 record_tables.setdefault(name, entry)
-        record = {"snapshot": snap, "cutoff": cutoff.isoformat() if cutoff else None, "tables": record_tables}
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(f"{self.root}/{COMMITS}/{snap:08d}")
-        return snap
+        record = {"snapshot": number, "cutoff": cutoff.isoformat() if cutoff else None, "tables": record_tables,
+                  "files": files}
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(
+            f"{self.root}/{COMMITS}/{snap}")
+        return number
 
 
 def cutoff_of(commit: dict | None) -> dt.datetime | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ class Feeds:
     lineup_feed: DataFrame
     event_feed: DataFrame
     feed_files: DataFrame
+    #: Reads only the parts of the feeds that can hold the given matches, where the storage allows it.
+    narrow: Callable[[DataFrame], "Feeds"] | None = None
+
+    def narrowed(self, match_ids: DataFrame) -> "Feeds":
+        """Feeds with all rows of the given matches, and perhaps of others."""
+        return self.narrow(match_ids) if self.narrow else self
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Feeds":

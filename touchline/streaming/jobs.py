@@ -3,7 +3,8 @@ available and returns the maintained table.
 
 The feeds are streamed from their Parquet files with ``availableNow``, so one call processes
 everything that has arrived and stops; scheduling the same call again (or running the loader with a
-continuous trigger) keeps the tables current, resuming from the stream checkpoint.
+continuous trigger) keeps the tables current: each job keeps its tables and its stream checkpoint in one
+lasting folder per feeds folder, so the next call takes in only the files that arrived since.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from touchline.operators import checks as ck
 from touchline.operators import pressing as pr
 from touchline.operators.ingest import Load
-from touchline.plans.ingest_job import shared_dir
+from touchline.plans.ingest_job import lasting_dir
 from touchline.schemas import CHECK_NAMES, GOAL, SHOOTOUT_PERIOD, SHOT
 from touchline.sources.feeds import read_feed
 from touchline.streaming.loader import StreamingLoader, envelope_stream, feed_folders
@@ -45,10 +46,10 @@ def goal_tally_table(load: Load) -> DataFrame:
 
 def run_stream(spark: SparkSession, root: str, name: str, derived: dict | None = None,
                files_per_trigger: int | None = None) -> StreamingLoader:
-    """Stream the feeds under ``root`` into a fresh warehouse in the shared folder and wait for it."""
-    wh_root = shared_dir(spark, f"touchline-{name}")
+    """Stream the feeds under ``root`` into the job's lasting warehouse and wait for it."""
+    wh_root = lasting_dir(spark, f"touchline-{name}", root)
     loader = StreamingLoader(spark, wh_root, read_feed(spark, root, "competition_catalog"), derived)
-    loader.run(envelope_stream(spark, feed_folders(root), files_per_trigger), f"{wh_root}/_checkpoint")
+    loader.run(envelope_stream(spark, feed_folders(spark, root), files_per_trigger), f"{wh_root}/_checkpoint")
     return loader
 
 
