@@ -8,7 +8,11 @@ from collections import defaultdict
 import pytest
 
 from tests.conftest import data_dir
+from tests.feeds_builder import event, one_match
 from touchline.operators.ingest import build_load
+from touchline.plans import loading
+from touchline.plans.ingest_job import lasting_dir
+from touchline.plans.warehouse import Warehouse
 from touchline.sources import json_files
 from touchline.sources.feeds import Feeds
 
@@ -110,3 +114,12 @@ def test_load_from_mirror(spark, mirror):
     cols = ["id", "match_id", "idx", "type", "x", "y", "shot_xg", "related_events"]
     assert sorted(tuple(r) for r in from_files.match_events.select(*cols).collect()) == \
         sorted(tuple(r) for r in from_tables.match_events.select(*cols).collect())
+
+
+def test_a_folder_with_its_own_xg_name_is_loaded(spark, tmp_path):
+    body = event(1, 1, "Shot", location=[110.0, 40.0], shot={"vendor_xg": 0.125, "outcome": {"name": "Saved"}})
+    write_mirror(one_match(spark, 1, [body]), str(tmp_path))
+    report = loading.ingest_json_files(spark, str(tmp_path), xg_key="vendor_xg")
+    assert [(r["match_id"], r["events"]) for r in report.collect()] == [(1, 1)]
+    warehouse = Warehouse(spark, lasting_dir(spark, "touchline-json", str(tmp_path)))
+    assert [float(r["shot_xg"]) for r in warehouse.read("match_events").collect()] == [0.125]

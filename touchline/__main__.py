@@ -1,7 +1,7 @@
 """Run one job from the command line: ``python -m touchline JOB FEEDS_FOLDER [--out PATH]``.
 
 Under spark-submit the session comes from the submit configuration; ``--checkpoint-dir`` sets the
-shared folder for written tables when the session has none. Without ``--out`` the result is shown.
+shared folder in which tables are kept from one run to the next. Without ``--out`` the result is shown.
 """
 
 from __future__ import annotations
@@ -29,14 +29,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, e.g. ingest_feeds, qa_summary, team_ppda, xg_model_report")
     parser.add_argument("feeds", help="folder holding the five feed tables")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
-    parser.add_argument("--checkpoint-dir", help="shared folder for tables and checkpoints, if the session has none")
+    parser.add_argument("--checkpoint-dir", help="shared folder for tables and checkpoints")
+    parser.add_argument("--xg-key", help="the JSON files' name for a shot's xG (for ingest_json_files)")
     parser.add_argument("--rows", type=int, default=50, help="rows to show when not writing")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"touchline {args.job}").getOrCreate()
-    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = find_job(args.job)(spark, args.feeds)
+    builder = SparkSession.builder.appName(f"touchline {args.job}")
+    if args.checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
+    spark = builder.getOrCreate()
+    options = {"xg_key": args.xg_key} if args.xg_key else {}
+    result = find_job(args.job)(spark, args.feeds, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -21,10 +21,11 @@ def is_json_object(body: Column) -> Column:
     """True when ``body`` is one well-formed JSON object; false for truncated text, arrays or scalars.
 
     The parser stops after the first complete value, so text after it is found by reading the body as
-    the only element of an array.
+    the first of an array's two elements.
     """
-    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>")) == 2
+    ends = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone & ends, F.lit(False))
 
 
 def parse_body(body: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.pressing import team_matches
-from touchline.schemas import GOAL, GOAL_X, GOAL_Y, HALF_GOAL_WIDTH, SHOOTOUT_PERIOD, SHOT, XG_FEATURES
+from touchline.schemas import GOAL, GOAL_X, GOAL_Y, HALF_GOAL_WIDTH, SHOOTOUT_PERIOD, SHOT, XG_FEATURES, XG_TYPE
 
 PENALTY = "Penalty"
 SELECT_SHOTS_COLUMNS = ["id", "match_id", "player_id", "player_name", "x", "y", "provider_xg", "goal", "header",
@@ -109,14 +109,24 @@ def shot_exclusions(events: DataFrame, lineups: DataFrame) -> DataFrame:
     return counts.select(F.expr(f"stack({len(EXCLUSION_REASONS)}, {stack}) as (reason, shots)"))
 
 
+def exact_sum(xg: str) -> F.Column:
+    """Sum of vendor xG values as decimals."""
+    return F.sum(F.col(xg).cast(XG_TYPE))
+
+
 def finishing_by_player(scored: DataFrame, our: bool = False) -> DataFrame:
-    """Per player name: shots, goals, provider_xg (and our_xg) sums, goals minus provider xG."""
+    """Per player name: shots, goals, provider_xg (and our_xg) sums, goals minus provider xG.
+
+    The vendor's values have five decimals and are summed as such, so that neither sums nor ties depend on
+    the order of rows.
+    """
     aggs = [F.count(F.lit(1)).alias("shots"), F.count_if(F.col("label") == 1.0).alias("goals")]
     if our:
         aggs.append(F.sum("our_xg").alias("our_xg"))
-    aggs.append(F.sum("provider_xg").alias("provider_xg"))
+    aggs.append(exact_sum("provider_xg").alias("_exact"))
     return (scored.groupBy("player_name").agg(*aggs)
-            .withColumn("goals_minus_provider_xg", F.col("goals") - F.col("provider_xg")))
+            .withColumn("provider_xg", F.col("_exact").cast("double"))
+            .withColumn("goals_minus_provider_xg", (F.col("goals") - F.col("_exact")).cast("double")).drop("_exact"))
 
 
 def player_finishing(features: DataFrame) -> DataFrame:
@@ -140,7 +150,7 @@ def team_xg_by_match(matches: DataFrame, modelled: DataFrame) -> DataFrame:
     """Per loaded match and side: modelled shots, their goals and provider xG (zeros when none)."""
     per = modelled.groupBy("match_id", "team_id").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if(F.col("label") == 1.0).alias("goals"),
-        F.sum("provider_xg").alias("provider_xg"))
+        exact_sum("provider_xg").cast("double").alias("provider_xg"))
     return (team_matches(matches).select("match_id", "team_id").join(per, ["match_id", "team_id"], "left")
             .select("match_id", "team_id", F.coalesce("shots", F.lit(0).cast("bigint")).alias("shots"),
                     F.coalesce("goals", F.lit(0).cast("bigint")).alias("goals"),

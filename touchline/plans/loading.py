@@ -16,6 +16,7 @@ from touchline.plans.ingest_job import follow_folder, ingest_report, lasting_dir
 from touchline.plans.warehouse import Warehouse
 from touchline.sources import catalog as cat
 from touchline.sources.feeds import Feeds
+from touchline.sources.json_files import XG_KEY, read_mirror
 
 
 def feeds_and_load(spark: SparkSession, root: str) -> tuple[Feeds, ingest.Load]:
@@ -103,6 +104,16 @@ def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     return ingest_report(warehouse_for(spark, root))
 
 
+def ingest_json_files(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> DataFrame:
+    """Load a folder of the provider's JSON files and report every loaded match with its event count.
+
+    Later calls rebuild the matches whose files have changed since. ``xg_key`` is the files' name for a shot's xG.
+    """
+    wh_root = lasting_dir(spark, "touchline-json", root)
+    run_ingest(spark, read_mirror(spark, root, xg_key), wh_root)
+    return ingest_report(Warehouse(spark, wh_root))
+
+
 def load_matches(spark: SparkSession, root: str) -> DataFrame:
     """The matches table written by the load job."""
     return warehouse_for(spark, root).read("matches")

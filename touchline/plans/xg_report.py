@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import evaluation as ev
 from touchline.operators import model as md
 from touchline.operators import shots as sh
-from touchline.plans.ingest_job import shared_dir
+from touchline.plans.ingest_job import pin_rows, shared_dir
 from touchline.plans.loading import loaded_tables
 
 K_FOLDS = 5
@@ -35,6 +35,11 @@ def _materialized_features(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _cross_validated(spark: SparkSession, feats: DataFrame, k: int) -> DataFrame:
+    """Out-of-fold scores; the folds are assigned once and kept, as every fit reads them."""
+    return md.out_of_fold_xg(feats, pin_rows(spark)(md.stratified_folds(feats, k)), k)
+
+
 def select_shots(spark: SparkSession, root: str) -> DataFrame:
     """Non-penalty shots of periods 1-4 with a listed shooter and their raw model inputs."""
     _, lineups, events = loaded_tables(spark, root)
@@ -106,7 +111,7 @@ def auc_approx(spark: SparkSession, root: str) -> DataFrame:
 def out_of_fold_xg(spark: SparkSession, root: str, k: int = K_FOLDS) -> DataFrame:
     """Every modelled shot scored by a model fitted on the other folds."""
     feats = _materialized_features(spark, root)
-    return md.out_of_fold_xg(feats, md.stratified_folds(feats, k), k)
+    return _cross_validated(spark, feats, k)
 
 
 def xg_coefficients(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +122,7 @@ def xg_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def top_finishers(spark: SparkSession, root: str, k: int = K_FOLDS) -> DataFrame:
     """The eight names with five or more shots that beat the vendor's xG by the most."""
     feats = _materialized_features(spark, root)
-    oof = md.out_of_fold_xg(feats, md.stratified_folds(feats, k), k)
+    oof = _cross_validated(spark, feats, k)
     return sh.top_finishers(feats.join(oof.select("id", "our_xg"), "id"))
 
 
@@ -127,7 +132,7 @@ def xg_model_report(spark: SparkSession, root: str, out_dir: str | None = None,
     metrics row per model ('own', 'provider')."""
     out_dir = out_dir or shared_dir(spark, "touchline-xg")
     feats = _materialized_features(spark, root)
-    oof = md.out_of_fold_xg(feats, md.stratified_folds(feats, k), k)
+    oof = _cross_validated(spark, feats, k)
     oof.write.mode("overwrite").parquet(f"{out_dir}/out_of_fold_xg")
     scored = feats.join(spark.read.parquet(f"{out_dir}/out_of_fold_xg").select("id", "our_xg"), "id")
     md.xg_coefficients(spark, feats).write.mode("overwrite").parquet(f"{out_dir}/xg_coefficients")

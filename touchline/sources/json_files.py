@@ -9,6 +9,8 @@ in parallel tasks by Spark's JSON and text sources; nothing passes through the S
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,8 @@ from pyspark.sql import types as T
 from touchline.schemas import COMPETITION_CATALOG, LINEUP_FEED, MATCH_FEED
 from touchline.sources.feeds import Feeds
 
+XG_KEY = "provider_xg"
+
 
 def _meta_path() -> F.Column:
     return F.col("_metadata.file_path")
@@ -63,18 +67,22 @@ def read_lineups(spark: SparkSession, root: str) -> DataFrame:
         "team_id", "team_name", "lineup")
 
 
-def read_events(spark: SparkSession, root: str) -> DataFrame:
+def read_events(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> DataFrame:
     """Every element of every ``events/*.json`` file, kept whole as JSON text, as event_feed rows.
 
     A file that is not a JSON array (for example a truncated download) yields one row holding the
     whole text, so the load gate quarantines it and rejects the match instead of losing it silently.
-    An empty array yields no rows.
+    An empty array yields no rows. ``xg_key`` is the name that the files give a shot's xG; in the rows
+    it is ``provider_xg``.
     """
     files = spark.read.text(f"{root}/events/*.json", wholetext=True).select(
         F.regexp_extract(_meta_path(), r"/([0-9]+)\.json$", 1).cast("bigint").alias("match_id"),
         _relative(root).alias("source_file"), _meta_time().alias("fetched_at"),
         "value", F.from_json("value", "array<string>").alias("elements"))
     elements = F.coalesce(F.col("elements"), F.array(F.col("value")))
+    if xg_key != XG_KEY:
+        key = rf'"{re.escape(xg_key)}"(\s*:)'
+        elements = F.transform(elements, lambda body: F.regexp_replace(body, key, f'"{XG_KEY}"$1'))
     return files.select("match_id", "source_file", "fetched_at", F.posexplode(elements).alias("element", "body"))
 
 
@@ -96,8 +104,8 @@ def read_file_listing(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("fetched_at"), F.col("length").alias("size_bytes"))
 
 
-def read_mirror(spark: SparkSession, root: str) -> Feeds:
+def read_mirror(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> Feeds:
     """All five feeds of a folder of provider JSON files."""
     return Feeds(catalog=read_competitions(spark, root), match_feed=read_matches(spark, root),
-                 lineup_feed=read_lineups(spark, root), event_feed=read_events(spark, root),
+                 lineup_feed=read_lineups(spark, root), event_feed=read_events(spark, root, xg_key),
                  feed_files=read_file_listing(spark, root))
