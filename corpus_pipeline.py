@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens``, ``token_ids``, and whether the tokens decode to the text again."""
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text")))
+    encoded = bpe.encode(docs.select("doc_id", "source", "text"), and_decode=True)
     return encoded.select(
         "doc_id", "source", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))

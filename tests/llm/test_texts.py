@@ -17,7 +17,8 @@ from touchline.llm.tables import fold_of
 def test_tokens_equal_the_tokenizer_library_and_decode_to_the_text(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = odd_rows() + [(20, "a<|endoftext|> b <|endoftext|><|endoftext|>", "en", "a", 1), (21, "don't  stop\n\n x  ", "en", "a", 1)]
-    found = bpe.decode(bpe.encode(table(spark, rows))).select("text", "token_ids", "decoded").collect()
+    encoded = bpe.encode(table(spark, rows), and_decode=True)
+    found = bpe.decode(encoded.withColumnRenamed("decoded", "at_once")).where("decoded = at_once").select("text", "token_ids", "decoded").collect()
     assert len(found) == len(rows)
     for text, ids, decoded in found:
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids

@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from touchline.llm.tables import read
 
@@ -36,8 +38,8 @@ WORD = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\t-\r \x85\xa0\u1680\u20
 #: The same for texts of ASCII and Latin letters only, which the standard library splits faster.
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_WORD, NOT_LATIN = re.compile(word_pattern(LATIN, "0-9", r"\t-\r ")), re.compile(rf"[^\x00-\x7f{LATIN}]")
-#: Entries of the word cache, and words put in one trie; they bound memory, not the result.
-CACHED_WORDS, TRIE_WORDS = 400_000, 50_000
+#: Entries of the word cache, words put in one trie and texts split at a time; they bound memory, not the result.
+CACHED_WORDS, TRIE_WORDS, TEXTS = 250_000, 25_000, 500
 WORD_ENDS = -1
 
 
@@ -176,25 +178,28 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return file.read()
 
 
-def slices(values: pa.Array, rows: int = 1500):
-    """The values in short lists, so that few texts are held as Python objects at a time."""
-    for start in range(0, len(values), rows):
-        yield values.slice(start, rows).to_pylist()
-
-
-def encode(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, vocabulary_file: str | None = None, and_decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``: the tokens of ``text`` as little-endian unsigned 32-bit integers (binary).
 
-    The vocabulary has a fixed size and is sent to the executors once. Null and empty texts have no tokens.
-    Texts are encoded whole, whatever their length. Repeated rows stay; an existing ``token_ids`` is replaced.
+    With ``and_decode`` the tokens' text follows as ``decoded``, made in the same pass. The vocabulary has a fixed
+    size and is sent to the executors once. Null and empty texts have no tokens. Texts are encoded whole, whatever
+    their length, a few hundred at a time. Repeated rows stay; existing columns of these names are replaced.
     """
+    added = ["token_ids", *["decoded"] * and_decode]
+    docs = docs.drop(*added)
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
+    schema = StructType([*docs.schema.fields, StructField("token_ids", BinaryType()), *[StructField("decoded", StringType())] * and_decode])
 
-    @F.arrow_udf("binary")
-    def token_ids(text: pa.Array) -> pa.Array:
-        return pa.array((ids for part in slices(text) for ids in vocabulary(spec.value).encode(part)), pa.binary())
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = vocabulary(spec.value)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids = own.encode(part["text"].to_pylist())
+                found = [pa.array(ids, pa.binary()), *[pa.array(map(own.decode, ids), pa.string())] * and_decode]
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, *added])
 
-    return docs.withColumn("token_ids", token_ids(F.col("text")))
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -203,13 +208,13 @@ def decode(encoded: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        return pa.array((vocabulary(spec.value).decode(ids or b"") for part in slices(token_ids) for ids in part), pa.string())
+        return pa.array((vocabulary(spec.value).decode(ids.as_py() or b"") for ids in token_ids), pa.string())
 
     return encoded.withColumn("decoded", decoded(F.col("token_ids")))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text of ``documents`` and decode it again: token count and SHA-256 of ids and decoded text."""
-    docs = decode(encode(read(spark, folder, "documents").select("doc_id", "text"))).drop("text")
+    docs = encode(read(spark, folder, "documents").select("doc_id", "text"), and_decode=True)
     return docs.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
