@@ -108,7 +108,7 @@ def test_gate_line_up_rules_and_unloadable(spark):
     L = build_load(feeds)
     assert sorted((r["match_id"], r["reason"], r["bad_rows"]) for r in L.rejected.collect()) == [
         (1, "no line-up", 0), (2, "repeated player", 1)]
-    rep = load_report(feeds, L).collect()[0].asDict()
+    rep = load_report(feeds, L.matches, L.lineups, L.match_events, L.rejected).collect()[0].asDict()
     assert rep == {"matches": 0, "events": 0, "lineup_rows": 0, "rejected_matches": 2, "unloadable_matches": 1}
 
 
@@ -128,7 +128,8 @@ def test_upsert_keeps_first_names_and_takes_last_scores(spark):
 
 def test_load_report_of_empty_feeds(spark):
     feeds = make_feeds(spark)
-    rep = load_report(feeds, build_load(feeds)).collect()
+    L = build_load(feeds)
+    rep = load_report(feeds, L.matches, L.lineups, L.match_events, L.rejected).collect()
     assert [r.asDict() for r in rep] == [{"matches": 0, "events": 0, "lineup_rows": 0, "rejected_matches": 0,
                                           "unloadable_matches": 0}]
 

@@ -81,7 +81,8 @@ def test_season_report_counts_each_listed_match_once(spark):
     feeds = make_feeds(
         spark, matches=[match_row(m, at(0)) for m in (1, 2, 3)] + [match_row(1, at(3))], lineups=standard_lineups(1, at(5)),
         events=event_rows(1, at(10), passes(1, 3, 1)), files=[file_row("events", 1, at(10)), file_row("events", 2, at(10))])
-    found = season_load_report(feeds, build_load(feeds)).collect()
+    load = build_load(feeds)
+    found = season_load_report(feeds, load.matches, load.match_events).collect()
     assert [r.asDict() for r in found] == [{"competition_id": 10, "season_id": 100, "listed": 3, "loaded": 1, "rejected": 1, "unloadable": 1, "events": 3}]
 
 

@@ -282,14 +282,16 @@ def loaded_report(matches: DataFrame, match_events: DataFrame) -> DataFrame:
                     F.coalesce("events", F.lit(0).cast("bigint")).alias("events")))
 
 
-def load_report(feeds: Feeds, load: Load) -> DataFrame:
-    """Totals of one load, always one row: matches, events, lineup_rows, rejected and unloadable matches."""
-    unloadable = listed_match_ids(feeds.match_feed).join(load.loadable, "match_id", "left_anti")
+def load_report(feeds: Feeds, matches: DataFrame, lineups: DataFrame, match_events: DataFrame,
+                rejected: DataFrame) -> DataFrame:
+    """Totals of the written tables, always one row: matches, events, lineup_rows, rejected and unloadable matches."""
+    loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
+    unloadable = listed_match_ids(feeds.match_feed).join(loadable, "match_id", "left_anti")
     parts = {
-        "matches": load.loaded_ids.agg(F.count(F.lit(1)).alias("n")),
-        "events": load.match_events.agg(F.count(F.lit(1)).alias("n")),
-        "lineup_rows": load.lineups.agg(F.count(F.lit(1)).alias("n")),
-        "rejected_matches": load.rejected.agg(F.count_distinct("match_id").alias("n")),
+        "matches": matches.agg(F.count(F.lit(1)).alias("n")),
+        "events": match_events.agg(F.count(F.lit(1)).alias("n")),
+        "lineup_rows": lineups.agg(F.count(F.lit(1)).alias("n")),
+        "rejected_matches": rejected.agg(F.count_distinct("match_id").alias("n")),
         "unloadable_matches": unloadable.agg(F.count(F.lit(1)).alias("n")),
     }
     return one_row_of_counts(parts)
@@ -307,16 +309,16 @@ def one_row_of_counts(parts: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def season_load_report(feeds: Feeds, load: Load) -> DataFrame:
-    """Per competition-season of each match's earliest listing: listed, loaded, rejected, unloadable, events."""
+def season_load_report(feeds: Feeds, matches: DataFrame, match_events: DataFrame) -> DataFrame:
+    """From the written tables, per competition-season of each match's earliest listing: listed, loaded, rejected, unloadable, events."""
     first = (feeds.match_feed.where(F.col("match_id").isNotNull())
              .groupBy("match_id")
              .agg(F.min_by(F.struct(F.col("competition.competition_id").alias("competition_id"),
                                     F.col("season.season_id").alias("season_id")), "fetched_at").alias("s"))
              .select("match_id", "s.competition_id", "s.season_id"))
-    loaded = load.loaded_ids.withColumn("is_loaded", F.lit(True))
-    loadable = load.loadable.select("match_id").withColumn("is_loadable", F.lit(True))
-    events = load.match_events.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_events"))
+    loaded = matches.select("match_id").withColumn("is_loaded", F.lit(True))
+    loadable = loadable_matches(feeds.match_feed, feeds.feed_files).select("match_id").withColumn("is_loadable", F.lit(True))
+    events = match_events.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_events"))
     per_match = (first.join(loaded, "match_id", "left").join(loadable, "match_id", "left")
                  .join(events, "match_id", "left"))
     return per_match.groupBy("competition_id", "season_id").agg(

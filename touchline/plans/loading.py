@@ -136,14 +136,15 @@ def audit_against_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def load_report(spark: SparkSession, root: str) -> DataFrame:
     """Totals of the load: loaded, rejected and unloadable matches, event and line-up rows."""
-    feeds, load = feeds_and_load(spark, root)
-    return ingest.load_report(feeds, load)
+    tables = warehouse_for(spark, root)
+    return ingest.load_report(Feeds.read(spark, root), tables.read("matches"), tables.read("lineups"),
+                              tables.read("match_events"), tables.read("rejected_matches"))
 
 
 def season_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Per competition-season: listed, loaded, rejected, unloadable matches and loaded events."""
-    feeds, load = feeds_and_load(spark, root)
-    return ingest.season_load_report(feeds, load)
+    matches, _, events = loaded_tables(spark, root)
+    return ingest.season_load_report(Feeds.read(spark, root), matches, events)
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
