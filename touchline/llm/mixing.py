@@ -47,14 +47,15 @@ def mix(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS) -> DataF
     Null or empty texts have size 0; a null source is a source of its own. Repeated rows are drawn alike. An
     empty table gives an empty result; further columns of ``docs`` pass through.
     """
-    sized = docs.withColumn("_size", word_count(F.col("text")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
+    # Drawn before the join, so that texts need not be moved for it where only counts are asked for.
+    sized = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_draw", draw)
     totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
     targets = source_targets(totals, max_repeats=max_repeats).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     return (sized.join(targets, sized["source"].eqNullSafe(targets["_source"]), "left").drop("_source")
-            .withColumn("_copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")))
+            .withColumn("_copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("long")).cast("long")).drop("_draw"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
