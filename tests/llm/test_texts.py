@@ -86,6 +86,23 @@ def test_quality_counts_and_outliers(spark):
     assert quality.judge_quality(table(spark, [])).count() == 0
 
 
+def test_a_third_of_junk_does_not_widen_the_usual_range(spark):
+    # The texts full of symbols are made up for the test.
+    rows = [(i, " ".join(w + " #|" * (i % 3 == 0) for w in sentence(i, 80).split()), "en", "a", 1) for i in range(600)]
+    found = quality.judge_quality(table(spark, rows)).select("doc_id", "base_failed", "kept").collect()
+    assert not any(r["base_failed"] for r in found)
+    assert all(r["kept"] == (r["doc_id"] % 3 > 0) for r in found)
+
+
+def test_outliers_on_both_sides_and_wide_shares_leave_a_range(spark):
+    lengths = {0: 1.0, 1: 1.0, 2: 40.0, 3: 40.0}
+    rows = [("en", "a", 0.0, i / 1200, 0.0, lengths.get(i % 12, 5 + i % 5 / 100)) for i in range(600)]
+    scored = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, dup_line_share double, repeated_share double, word_length double")
+    fence = quality.adaptive_fences(scored).first()
+    assert 1 < fence["word_length_low"] < 5 and 5.04 < fence["word_length_high"] < 40
+    assert 0.5 < fence["dup_line_share_high"] < 0.95
+
+
 def shared_out(sizes):
     """Targets by resharing the excess until no source is above three times its size."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))

@@ -62,23 +62,34 @@ def with_scores(counts: DataFrame) -> DataFrame:
         "repeated_share": per("n_repeat_words", "n_words"), "word_length": per("word_chars", "n_words")})
 
 
-def adaptive_fences(scored: DataFrame, width: float = 6.0, min_group: int = MIN_GROUP) -> DataFrame:
+def adaptive_fences(scored: DataFrame, width: float = 23.0, min_group: int = MIN_GROUP) -> DataFrame:
     """``lang``, ``source`` and, for each score, the range ``<score>_low`` to ``<score>_high`` of usual texts.
 
-    The range reaches ``width`` times the distance between the 10th and 90th percentile, or the score's least
-    distance, beyond them. A group under ``min_group`` documents uses its language's merged sketches.
+    The reach is ``width`` times the distance from the median to the nearer quartile, or the score's least distance.
+    Outliers widen it only if they are half of a group on one side, or a quarter on each. The range goes that far
+    beyond the 10th and 90th percentile; one that lies out of the median's own reach is among outliers, and the
+    median takes its place. Shares are measured as odds, which have no upper end, so that widely varying shares
+    leave a range too. A group under ``min_group`` documents uses its language's merged sketches.
     """
     sketches = scored.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in SCORES)).alias("own")
     languages = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SCORES)).withColumnRenamed("lang", "_lang")
     joined = sketches.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     quantile = lambda c, q: F.kll_sketch_get_quantile_double(F.when(F.col("n") >= min_group, F.col(c)).otherwise(F.col(f"all_{c}")), F.lit(q))
+    quantiles = joined.select("lang", "source", *(quantile(c, q / 100).alias(f"{c}_{q}") for c in SCORES for q in (10, 25, 50, 75, 90)))
     fences = []
     for c, least in SCORES.items():
-        low, high = quantile(c, 0.1), quantile(c, 0.9)
-        reach = F.greatest((high - low) * width, F.lit(least))
-        fences += [(low - reach).alias(f"{c}_low"), (high + reach).alias(f"{c}_high")]
-    return joined.select("lang", "source", *fences)
+        share = c.endswith("_share")
+        scaled = lambda x: F.try_divide(x, 1 - x) if share else x
+        unscaled = lambda x: x / (1 + x) if share else x
+        p10, p25, median, p75, p90 = (F.col(f"{c}_{q}") for q in (10, 25, 50, 75, 90))
+        reach = F.least(scaled(median) - scaled(p25), scaled(p75) - scaled(median)) * width
+        # No score is below 0.
+        below = lambda x: F.least(x - least, unscaled(F.greatest(scaled(x) - reach, F.lit(0.0))))
+        above = lambda x: F.greatest(x + least, unscaled(scaled(x) + reach))
+        fences += [below(F.when(p10 >= below(median), p10).otherwise(median)).alias(f"{c}_low"),
+                   above(F.when(p90 <= above(median), p90).otherwise(median)).alias(f"{c}_high")]
+    return quantiles.select("lang", "source", *fences)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
