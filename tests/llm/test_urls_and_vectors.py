@@ -54,6 +54,13 @@ def test_search_is_exact(spark, monkeypatch):
     assert sorted(map(tuple, found), key=key) == sorted(want)
 
 
+def test_an_id_stored_many_times_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.0])] * 25 + [(2, [1.0 - i / 64, 0.0]) for i in range(25)] + [(i, [0.5, i / 64]) for i in range(3, 33)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.top_k(table, F.col("vec_id") == 0).orderBy("rank").select("vec_id", "score").collect()
+    assert list(map(tuple, found)) == [(1, 4096), (2, 4096)] + [(i, 2048) for i in range(3, 21)]
+
+
 def test_few_or_no_vectors(spark):
     rows = [(0, [1.0, 0.0]), (20, [0.5, 0.5]), (3, [0.0, 1.0])]
     for n, expected in ((3, 4), (1, 0), (0, 0)):

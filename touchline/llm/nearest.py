@@ -84,18 +84,23 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def search(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``found`` (score, vec_id): the k best of each index entry for each query sent to it.
+    """``query_id``, ``scores``, ``ids``: the k best ids of each index entry for each query sent to it.
 
     ``queries`` has an ``entry`` for each visit; both sides meet by it. Distances are compared for a whole entry at once.
+    An id with several vectors takes one place, with its best score.
     """
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         names, scores, found = [], [], []
         if len(asked) and len(held):
-            ids, vectors = held["vec_id"].to_numpy(), matrix(held["vector"])
+            held = held.sort_by("vec_id")
+            vectors = matrix(held["vector"])
+            ids, starts = np.unique(held["vec_id"].to_numpy(), return_index=True)
             for start in range(0, len(asked), 256):
                 part = asked.slice(start, 256)
                 products = matrix(part["vector"]) @ vectors.T
+                if len(ids) < len(vectors):
+                    products = np.maximum.reduceat(products, starts, axis=1)
                 for query, row in zip(part["query_id"].to_pylist(), products):
                     others = row if query not in ids else np.where(ids == query, -np.inf, row)
                     top = best(others, ids, k)
@@ -109,21 +114,22 @@ def search(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
 
 
 def best_of_all(found: DataFrame, k: int) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id``, ``score`` from the entries' results."""
+    """``query_id``, ``rank``, ``vec_id``, ``score`` from the entries' results; each id once, with its best score."""
     pairs = found.select("query_id", F.explode(F.arrays_zip("scores", "ids")).alias("pair"))
-    order = Window.partitionBy("query_id").orderBy(F.col("pair.scores").desc(), "pair.ids")
-    return (pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("pair.ids").alias("vec_id"), F.col("pair.scores").alias("score")))
+    scores = pairs.groupBy("query_id", F.col("pair.ids").alias("vec_id")).agg(F.max("pair.scores").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return (scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     """The k other vectors with the highest integer inner product for every vector with ``is_query``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; see ``integer_vectors`` for those left out. Ties go to the
-    smaller vec_id; a query has fewer rows if there are fewer vectors. Rows with one id count as one vector of
-    that id for exclusion, and null ids take no part. All vectors need the same length.
+    smaller vec_id; a query has fewer rows if there are fewer vectors. An id with several vectors is one neighbour and
+    one query, with the best score of any of them, and null ids take no part. All vectors need the same length.
     """
-    rows = pinned(integer_vectors(vectors.where("vec_id is not null")))
+    rows = pinned(integer_vectors(vectors.where("vec_id is not null")).distinct())
     pivots = choose_pivots(rows)
     count = len(pivots.points)
 
@@ -141,7 +147,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     blocks = {ring: -(-n // BLOCK) for ring, n in sizes.items()}
     most = max(blocks.values(), default=1)
     split = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])[F.col("ring")] if blocks else F.lit(1)
-    entries = index.withColumn("entry", F.col("ring") * most + F.pmod(F.xxhash64("vec_id"), split))
+    entries = index.withColumn("entry", F.col("ring") * most + F.pmod(F.xxhash64("vec_id", "vector"), split))
     used = np.array(sorted(sizes), np.int64)
     held = np.array([sizes[r] for r in used.tolist()], np.int64)
 
