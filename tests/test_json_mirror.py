@@ -123,3 +123,20 @@ def test_a_folder_with_its_own_xg_name_is_loaded(spark, tmp_path):
     assert [(r["match_id"], r["events"]) for r in report.collect()] == [(1, 1)]
     warehouse = Warehouse(spark, lasting_dir(spark, "touchline-json", str(tmp_path)))
     assert [float(r["shot_xg"]) for r in warehouse.read("match_events").collect()] == [0.125]
+
+
+def test_files_with_old_times_are_taken_in_later(spark, tmp_path):
+    write_mirror(one_match(spark, 1, [event(1, 1, "Pass")]), str(tmp_path))
+    events = tmp_path / "events" / "1.json"
+    whole, first = events.read_text(), os.stat(events).st_mtime
+    report = lambda: [(r["match_id"], r["events"]) for r in loading.ingest_json_files(spark, str(tmp_path)).collect()]
+    assert report() == [(1, 1)]
+    second = json.loads(whole) + [event(2, 2, "Pass")]
+    events.write_text(json.dumps(second))
+    os.utime(events, (first - 1000, first - 1000))
+    assert report() == [(1, 2)]
+    (listing,) = tmp_path.glob("matches/*/*.json")
+    stamp = os.stat(listing).st_mtime
+    listing.write_text("[]")
+    os.utime(listing, (stamp - 1000, stamp - 1000))
+    assert report() == []

@@ -19,12 +19,13 @@ import os
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ingest import Load, build_load, loaded_report
-from touchline.plans.warehouse import Warehouse, cutoff_of, latest_fetch_time, season_key
+from touchline.plans.warehouse import PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
 
@@ -209,6 +210,33 @@ def follow_folder(spark: SparkSession, feeds_root: str, warehouse_root: str) ->
     return wh
 
 
+def follow_single_files(spark: SparkSession, feeds: Feeds, warehouse_root: str) -> Warehouse:
+    """Bring a warehouse up to date with feeds whose files each hold one match or one season's match list.
+
+    The matches of every file that is new, changed or gone since the last commit are rebuilt, whatever its time.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    listing = feeds.feed_files.where("kind in ('matches', 'events', 'lineups')").selectExpr(
+        "path", "concat(size_bytes, ':', unix_micros(fetched_at)) as stamp")
+    files = {r["path"]: r["stamp"] for r in listing.collect()}
+    taken = (wh.last_commit() or {}).get("files")
+    if taken == files:
+        return wh
+    touched = None
+    if taken is not None:
+        changed = spark.createDataFrame([(path,) for path, _ in files.items() ^ taken.items()], "source_file string").distinct()
+        own = changed.select(F.regexp_extract("source_file", r"^(?:events|lineups)/([0-9]+)\.json$", 1).alias("id")).where("id <> ''")
+        season = F.regexp_replace("source_file", r"^matches/([0-9]+)/([0-9]+)\.json$", "c$1_s$2").alias("match_season")
+        listed, known = feeds.match_feed.select("match_id", "source_file"), wh.read(PARTITIONS)
+        # Matches that a changed list no longer names are found by their season, or as listed nowhere.
+        parts = [own.select(F.col("id").cast("long").alias("match_id")), listed.join(changed, "source_file").select("match_id"),
+                 known.join(changed.select(season), "match_season").select("match_id"),
+                 known.join(listed, "match_id", "left_anti").select("match_id")]
+        touched = reduce(DataFrame.unionByName, parts).where("match_id is not null").distinct()
+    apply_feeds(spark, wh, feeds, touched, latest_fetch_time(feeds), files=files)
+    return wh
+
+
 def ingest_report(wh: Warehouse) -> DataFrame:
     """One row per loaded match of the committed tables: match_id, home_team, away_team, events."""
     return loaded_report(wh.read("matches"), wh.read("match_events"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import constraints, ingest
-from touchline.plans.ingest_job import follow_folder, ingest_report, lasting_dir, pin_rows, run_ingest
+from touchline.plans.ingest_job import follow_folder, follow_single_files, ingest_report, lasting_dir, pin_rows, run_ingest
 from touchline.plans.warehouse import Warehouse
 from touchline.sources import catalog as cat
 from touchline.sources.feeds import Feeds
@@ -107,11 +107,10 @@ def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
 def ingest_json_files(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> DataFrame:
     """Load a folder of the provider's JSON files and report every loaded match with its event count.
 
-    Later calls rebuild the matches whose files have changed since. ``xg_key`` is the files' name for a shot's xG.
+    Later calls rebuild the matches whose files are new, changed or gone since, whatever the files' times. ``xg_key`` is the files' name for a shot's xG.
     """
     wh_root = lasting_dir(spark, "touchline-json", root)
-    run_ingest(spark, read_mirror(spark, root, xg_key), wh_root)
-    return ingest_report(Warehouse(spark, wh_root))
+    return ingest_report(follow_single_files(spark, read_mirror(spark, root, xg_key), wh_root))
 
 
 def load_matches(spark: SparkSession, root: str) -> DataFrame:
