@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import SCHEMA, WORDS, key, odd_rows, sentence, table
 from touchline.llm import bpe, language, mixing, quality, toxicity
-from touchline.llm.tables import fold_of
+from touchline.llm.tables import bounded_sample, fold_of
 
 
 def test_tokens_equal_the_tokenizer_library_and_decode_to_the_text(spark):
@@ -53,6 +53,11 @@ def test_folds_follow_the_checksum_of_the_id(spark):
     assert [tuple(r) for r in found] == [(i, zlib.crc32(str(i).encode()) % 4) for i in ids]
 
 
+def test_a_sample_stays_bounded_without_ids(spark):
+    rows = spark.range(4000).selectExpr("cast(null as long) as doc_id", "cast(id as string) as text")
+    assert 100 < bounded_sample(rows, "doc_id", 200).count() < 300
+
+
 def test_toxic_texts_are_told_from_others(spark):
     # Made up for the test: "grumph" and "snarl" stand for abuse.
     rows = [(i, sentence(i, 80) + (" you grumph " if i % 6 == 0 else " snarling " if i % 6 == 1 else " ") + sentence(9000 + i, 40), "en", "a", 1) for i in range(600)]

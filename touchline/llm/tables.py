@@ -40,6 +40,10 @@ def fold_of(key: Column, folds: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` rows at most, picked by a hash of ``key`` so that reruns pick the same ones."""
+    """About ``limit`` rows at most, picked by a hash of ``key`` so that reruns pick the same ones.
+
+    Rows without a key are picked by a hash of all their columns, as nulls would share one hash.
+    """
     share = min(1.0, limit / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) <= int(share * (1 << 32)))
+    hashed = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(key))
+    return rows.where(F.pmod(hashed, F.lit(1 << 32)) <= int(share * (1 << 32)))
