@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple]:
 def table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """The rows with further columns whose names operators use themselves."""
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    for name in ("score", "size", "rule", "fingerprint", "token_ids", "toxic", "kept", "n_removed", "n_words"):
+    for name in ("score", "size", "rule", "fingerprint", "token_ids", "toxic", "kept", "n_removed", "n_words", "_id", "_root", "_size", "_copy", "root", "copies"):
         docs = docs.selectExpr("*", f"'own' as {name}")
     return docs
 

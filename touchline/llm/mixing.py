@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read, word_count
+from touchline.llm.tables import packed, pinned, read, unpacked, word_count
 
 #: No source is repeated more often than this.
 MAX_REPEATS = 3
+#: The targets of so many sources are sent to all tasks; with more, documents are moved to them.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weight: Column | None = None, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -53,6 +55,9 @@ def mix(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS) -> DataF
     totals = sized.groupBy("source").agg(F.sum("_size").alias("source_size"))
     targets = source_targets(totals, max_repeats=max_repeats).select(
         F.col("source").alias("_source"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"))
+    targets = pinned(targets)
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
     rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
     return (sized.join(targets, sized["source"].eqNullSafe(targets["_source"]), "left").drop("_source")
             .withColumn("_copies", (F.floor(rate) + (F.col("_draw") < rate - F.floor(rate)).cast("long")).cast("long")).drop("_draw"))
@@ -61,7 +66,8 @@ def mix(docs: DataFrame, seed: int = 7, max_repeats: int = MAX_REPEATS) -> DataF
 def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, with the columns of ``docs``."""
     copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return mix(docs, seed).where("_copies > 0").select(*docs.columns, copies.alias("_copy")).drop("_copy")
+    mixed = mix(packed(docs, "doc_id", "text", "source"), seed).where("_copies > 0")
+    return unpacked(mixed.select("text", "_row", copies), docs)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

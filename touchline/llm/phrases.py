@@ -31,7 +31,7 @@ BITMAP_BITS = 24
 #: How many times the wanted number of phrases each round of the search makes room for; the last one takes all.
 ROOM = (1.5, 24)
 #: Text that is split into words at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 #: What each byte is: 0 part of a word, 1 between words, 2 between pieces that no phrase spans.
 KIND = np.zeros(256, np.uint8)

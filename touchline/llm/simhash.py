@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
-from touchline.llm.tables import bounded_sample, pinned, read
+from touchline.llm.tables import bounded_sample, looked_up, packed, pinned, read, unpacked
 
 SHINGLE_WORDS, MAX_DISTANCE, SEED = 4, 4, 42
 #: Fingerprints from which costs are estimated; the search itself covers all.
@@ -184,8 +184,10 @@ def linked(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
 def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct fingerprints of ``prints`` within ``distance`` bits."""
     total = prints.count()
+    if total < 2:
+        return prints.sparkSession.createDataFrame([], "a long, b long")
     sample = bounded_sample(prints, "fingerprint", SAMPLE).toArrow()["fingerprint"].to_numpy().view(np.uint64)
-    if total < 2 or not len(sample):
+    if not len(sample):
         sample = np.zeros(2, np.uint64)
     entries = index_entries(prints, plan_search(sample, total, distance))
     large = entries.groupBy("part", "value").count().where(F.col("count") > BLOCK).select(
@@ -207,11 +209,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int
     0; repeated rows stay; an empty table gives an empty result.
     """
     marked = pinned(with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
-    prints = pinned(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    prints = pinned(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     roots = connected_components(near_links(prints.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(rooted.select("fingerprint", "root").join(smallest, "root"), "fingerprint").select(*marked.columns, "root", "component_id")
+    rooted = pinned(prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = pinned(rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")))
+    # Many prints can share a root, and many documents a print.
+    named = pinned(looked_up(rooted.select("fingerprint", "copies", "root"), smallest, ["root"], "members"))
+    return looked_up(marked, named, ["fingerprint"], "copies").select(*marked.columns, "root", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -223,7 +227,7 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = M
     first = near_duplicates(docs, shingle, distance).groupBy("root").agg(F.min(order).alias("first"))
     first = first.select(F.col("root").alias("_root"), F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(first, same).dropDuplicates(["_root"]).select(*docs.columns)
+    return unpacked(packed(docs, "doc_id", "text").join(first, same).dropDuplicates(["_root"]), docs)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

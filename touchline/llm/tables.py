@@ -29,6 +29,16 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all but the text in ``_row``, where no name clashes with what an operator adds."""
+    return docs.select(*used, F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
+
+
+def unpacked(docs: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` again."""
+    return docs.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in like.columns])
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE}]+")), F.lit(0)).cast("long")
