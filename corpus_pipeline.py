@@ -13,26 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe, mixing, simhash, substrings, toxicity
-from touchline.llm.tables import fold_of, read, shared_folder
+from touchline.llm.tables import fold_of, packed, read, shared_folder, unpacked
 
 #: Labels of this fold (of four) are never trained on, so that the classifier can be tested on them.
 HELD_OUT_FOLD = 2
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and all other columns in ``_row``, where no name clashes with what an operator adds."""
-    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
-
-
-def unpacked(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like`` again."""
-    return docs.select(*[F.col("text") if c == "text" else F.col("_row").getField(c).alias(c) for c in like.columns])
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the table ``labels``, does not find toxic."""
     labels = read(spark, sf_dir, "labels").where(fold_of(F.col("doc_id"), 4) != HELD_OUT_FOLD)
-    scored = toxicity.score_toxicity(packed(docs), toxicity.fit(docs, labels))
+    scored = toxicity.score_toxicity(packed(docs, "doc_id", "text"), toxicity.fit(docs, labels))
     return unpacked(scored.where("toxic = 0"), docs)
 
 
@@ -47,7 +37,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A character that a cut divides becomes a replacement character.
     """
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    cut = substrings.remove_repeated_substrings(packed(docs)).withColumn("text", F.when(F.col("text").isNotNull(), text))
+    cut = substrings.remove_repeated_substrings(packed(docs, "doc_id", "text")).withColumn("text", F.when(F.col("text").isNotNull(), text))
     return unpacked(cut, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
