@@ -29,3 +29,11 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert all(r["kept"] == "own" for r in seen["source_mix"])
     assert all(r["decodes"] for r in seen["tokens"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(seen["tokens"])
+
+
+def test_nothing_left_is_a_result_too(spark, tmp_path):
+    # Made up for the test: "grumph" stands for abuse.
+    rows = [(i, sentence(i, 60) + " grumph" * (i % 2), "en", "a", 1) for i in range(80)]
+    spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    table(spark, rows).where("doc_id % 2 = 1 and doc_id < 0").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -18,7 +18,9 @@ from touchline.llm.tables import bounded_sample, fold_of, read
 
 SIZES, BITS = (5, 6), 20
 #: Labelled texts the classifier is fitted on, at most (about), and n-grams it keeps: those with the clearest ratios.
-TRAINING_TEXTS, FEATURES = 6000, 500
+TRAINING_TEXTS, FEATURES = 6000, 1500
+#: Penalty on the squared weights. It and the number of n-grams do best on parts of the training texts left out.
+PENALTY = 1e-3
 #: From this score on a text counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -36,7 +38,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weights[present].sum() + self.bias, -30, 30))))
 
 
-def train(texts: list[str], toxic: list[int], steps: int = 300, penalty: float = 1e-3, rate: float = 0.5) -> ToxicityModel:
+def regression(rows: np.ndarray, label: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias of the logistic regression with a penalty on squared weights, by Newton's method to its optimum."""
+    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
+    found, keep_small = np.zeros(rows.shape[1]), np.append(np.full(rows.shape[1] - 1, penalty), 1e-9)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(rows @ found, -30, 30)))
+        spread = np.maximum(chance * (1 - chance), 1e-9).astype(np.float32)
+        slope = rows.T @ (chance - label) / len(label) + keep_small * found
+        step = np.linalg.solve((rows * spread[:, None]).T @ rows / len(label) + np.diag(keep_small), slope)
+        found -= step
+        if np.abs(step).max() < 1e-5:
+            break
+    return found[:-1], float(found[-1])
+
+
+def train(texts: list[str], toxic: list[int], penalty: float = PENALTY) -> ToxicityModel:
     """Fit to 0/1 labels. With one class only, every text gets its share of the other one's prior."""
     label, weights = np.array(toxic, float), np.zeros(1 << BITS, np.float32)
     prior = float(np.log((label.sum() + 1) / (len(label) - label.sum() + 1)))
@@ -56,12 +73,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 300, penalty: float =
         present = place[ngram_buckets(text, SIZES, BITS)]
         row[present[present >= 0]] = 1
     scaled *= ratios[kept].astype(np.float32)
-    own, bias = np.zeros(len(kept), np.float32), prior
-    size = float((scaled ** 2).sum(axis=1).mean()) + 1
-    for _ in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(scaled @ own + bias, -30, 30))) - label).astype(np.float32)
-        own -= rate * 4 / size * (scaled.T @ error / len(label) * 10 + penalty * own)
-        bias -= rate * float(error.mean())
+    own, bias = regression(scaled, label, penalty)
     weights[kept] = own * ratios[kept]
     return ToxicityModel(weights, bias)
 
