@@ -30,8 +30,8 @@ SCALE = 1_000_000
 BITMAP_BITS = 24
 #: How many times the wanted number of phrases each round of the search makes room for; the last one takes all.
 ROOM = (1.5, 24)
-#: Text that is split into words at once.
-SLICE_BYTES = 2 << 20
+#: Rows and bytes of text that are split into words at once.
+SLICE_ROWS, SLICE_BYTES = 1000, 1 << 20
 
 #: What each byte is: 0 part of a word, 1 between words, 2 between pieces that no phrase spans.
 KIND = np.zeros(256, np.uint8)
@@ -111,7 +111,7 @@ def counted(docs: DataFrame, count) -> DataFrame:
     """
 
     def partly(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, SLICE_ROWS) for b in batches for start in range(0, b.num_rows, SLICE_ROWS)):
             for lang in batch["lang"].unique():
                 seed = xxhash.xxh64_intdigest(lang.as_py(), 42)
                 for data in slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
