@@ -73,10 +73,10 @@ def _complete() -> F.Column:
 
 
 def modelled_shots(events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """The model matrix plus match_id and team_id: label, the seven features as doubles, provider_xg."""
+    """The model matrix plus match_id, team_id and player_id: label, the seven features as doubles, provider_xg."""
     shots = with_geometry(selected_shots_with_team(events, lineups)).where(_complete())
     return shots.select(
-        "id", "match_id", "team_id", "player_name",
+        "id", "match_id", "team_id", "player_id", "player_name",
         F.col("goal").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in XG_FEATURES],
         "provider_xg")

@@ -105,12 +105,14 @@ def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_json_files(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> DataFrame:
-    """Load a folder of the provider's JSON files and report every loaded match with its event count.
+    """Load a folder of the provider's JSON files and report every loaded match: its events and the sum of their xG.
 
     Later calls rebuild the matches whose files are new, changed or gone since, whatever the files' times. ``xg_key`` is the files' name for a shot's xG.
     """
     wh_root = lasting_dir(spark, "touchline-json", root)
-    return ingest_report(follow_single_files(spark, read_mirror(spark, root, xg_key), wh_root))
+    wh = follow_single_files(spark, read_mirror(spark, root, xg_key), wh_root)
+    xg = wh.read("match_events").where("shot_xg is not null").groupBy("match_id").agg(F.sum("shot_xg").cast("double").alias("provider_xg"))
+    return ingest_report(wh).join(xg, "match_id", "left").na.fill(0.0, ["provider_xg"])
 
 
 def load_matches(spark: SparkSession, root: str) -> DataFrame:
