@@ -149,18 +149,24 @@ def test_added_reports_are_consistent(spark):
         assert p <= totals[team][0] and d <= totals[team][1]
 
 
-def test_chunked_ordering_matches_whole_period_windows(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
+def test_time_jumps_match_a_replay(spark):
     from tests.conftest import data_dir
     from touchline.sources.feeds import Feeds
 
-    ev = build_load(Feeds.read(spark, data_dir("sf0.01"))).match_events.cache()
-    # Tiny chunks put many chunk edges inside every period.
-    got = {(r["match_id"], r["idx"]): r["prev_ts"] for r in ck.with_prev_ts(ev, chunk=7).collect()}
-    whole = ev.withColumn("p", F.lag("ts").over(Window.partitionBy("match_id", "period").orderBy("idx")))
-    assert got == {(r["match_id"], r["idx"]): r["p"] for r in whole.collect()}
-    assert sorted(tuple(r) for r in ck.repair_timestamps(ev, chunk=3).collect()) == \
-        sorted(tuple(r) for r in ck.repair_timestamps(ev, chunk=100000).collect())
-    assert ck.time_goes_backwards(ev, chunk=5).count() == ck.time_goes_backwards(ev, chunk=100000).count()
+    ev = build_load(Feeds.read(spark, data_dir("sf0.1"))).match_events.select(
+        "match_id", "period", "idx", "type", "ts", "id", "related_events").checkpoint()
+    periods = {}
+    for r in sorted(ev.collect(), key=lambda r: r["idx"]):
+        periods.setdefault((r["match_id"], r["period"]), []).append(r)
+    want = []
+    for rows in periods.values():
+        back = [i > 0 and (rows[i - 1]["ts"] - r["ts"]).total_seconds() > 1 for i, r in enumerate(rows)]
+        for i, r in enumerate(rows):
+            if back[i]:
+                linked = [q["ts"] for q in rows[:i] if q["id"] in r["related_events"]]
+                upper = next((q["ts"] for q, jump in zip(rows[i + 1:], back[i + 1:]) if not jump), None)
+                want.append((r["match_id"], r["idx"], rows[i - 1]["ts"], linked[-1] if linked else rows[i - 1]["ts"], upper))
+    found = {(r["match_id"], r["idx"]): r["prev_ts"] for r in ck.time_goes_backwards(ev).collect()}
+    assert found == {(m, i): prev for m, i, prev, *_ in want} and want
+    repaired = {(r["match_id"], r["idx"], r["lower_ts"], r["upper_ts"]) for r in ck.repair_timestamps(ev).collect()}
+    assert repaired == {(m, i, lower, upper) for m, i, _, lower, upper in want}

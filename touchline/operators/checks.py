@@ -116,45 +116,20 @@ def _seconds(tolerance_s: float) -> Column:
     return F.make_dt_interval(secs=F.lit(tolerance_s))
 
 
-# Events of one match and period are ordered by idx in chunks of this many idx values, so no task
-# holds a whole (match, period) however large; a per-chunk table carries values across chunk edges.
-IDX_CHUNK = 4096
+def _in_period() -> Window:
+    """The events of one match and period (a few thousand at most) in order."""
+    return Window.partitionBy("match_id", "period").orderBy("idx")
 
 
-def _chunked(events: DataFrame, chunk: int) -> DataFrame:
-    return events.withColumn("chunk", F.floor(F.col("idx") / F.lit(chunk)))
-
-
-def _chunk_window() -> Window:
-    return Window.partitionBy("match_id", "period", "chunk").orderBy("idx")
-
-
-def with_prev_ts(events: DataFrame, chunk: int = IDX_CHUNK) -> DataFrame:
-    """Add prev_ts: the ts of the preceding event (by idx) of the same match and period.
-
-    Inside a chunk it is a lag; the first row of a chunk takes the last ts of the nearest earlier
-    non-empty chunk, from a table with one row per chunk.
-    """
-    ev = _chunked(events, chunk)
-    w = _chunk_window()
-    ev = ev.withColumn("_in", F.lag("ts").over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = (ev.groupBy("match_id", "period", "chunk").agg(F.max_by("ts", "idx").alias("_last"))
-            .withColumn("_carry", F.lag("_last").over(Window.partitionBy("match_id", "period").orderBy("chunk")))
-            .select("match_id", "period", "chunk", "_carry"))
-    return (ev.join(last, ["match_id", "period", "chunk"], "left")
-            .withColumn("prev_ts", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_in")))
-            .drop("_in", "_first", "_carry"))
-
-
-def with_backward_flag(events: DataFrame, tolerance_s: float = 1.0, chunk: int = IDX_CHUNK) -> DataFrame:
-    """Add prev_ts (the ts of the preceding event of the match and period), ``backward`` and ``chunk``."""
-    return (with_prev_ts(events, chunk)
+def with_backward_flag(events: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
+    """Add prev_ts (the ts of the preceding event of the match and period) and ``backward``."""
+    return (events.withColumn("prev_ts", F.lag("ts").over(_in_period()))
             .withColumn("backward", F.coalesce((F.col("prev_ts") - F.col("ts")) > _seconds(tolerance_s), F.lit(False))))
 
 
-def time_goes_backwards(events: DataFrame, tolerance_s: float = 1.0, chunk: int = IDX_CHUNK) -> DataFrame:
+def time_goes_backwards(events: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     """Check 7: the event after a step back in time of more than ``tolerance_s`` within a period."""
-    return (with_backward_flag(events.select("match_id", "period", "idx", "type", "ts"), tolerance_s, chunk)
+    return (with_backward_flag(events.select("match_id", "period", "idx", "type", "ts"), tolerance_s)
             .where("backward").select("match_id", "period", "idx", "type", "ts", "prev_ts"))
 
 
@@ -220,27 +195,18 @@ def season_quality_scorecard(matches: DataFrame, scorecard: DataFrame, catalog:
         "competition_id", "season_id", "competition_name", "season_name", "matches", "failing_matches", *CHECK_NAMES)
 
 
-def repair_timestamps(events: DataFrame, tolerance_s: float = 1.0, chunk: int = IDX_CHUNK) -> DataFrame:
+def repair_timestamps(events: DataFrame, tolerance_s: float = 1.0) -> DataFrame:
     """For each backward time jump: bounds for the true time, a corrected time and a reason.
 
     lower_ts is the ts of the latest linked earlier event of the same match and period (by idx),
     else prev_ts; upper_ts the ts of the next event of the period that is not itself a jump, NULL if
-    none. corrected_ts is lower_ts. The stored ts is kept as recorded.
+    none. corrected_ts is lower_ts. The stored ts is kept as recorded. Links are followed through the
+    links of the rare jumps only, which the adaptive planner sends to the events where they are few.
     """
-    flagged = with_backward_flag(events.select("match_id", "period", "idx", "type", "ts", "id", "related_events"),
-                                 tolerance_s, chunk)
+    flagged = with_backward_flag(events.select("match_id", "period", "idx", "type", "ts", "related_events"), tolerance_s)
     ok_ts = F.when(~F.col("backward"), F.col("ts"))
-    later = _chunk_window().rowsBetween(1, Window.unboundedFollowing)
-    flagged = flagged.withColumn("_in", F.first(ok_ts, ignorenulls=True).over(later))
-    # One row per chunk: the ts of its first unflagged event (NULL if none), then the first such ts
-    # among the later chunks of the same match and period.
-    chunks = (flagged.groupBy("match_id", "period", "chunk")
-              .agg(F.min_by("ts", F.when(~F.col("backward"), F.col("idx"))).alias("_ok"))
-              .withColumn("_next", F.first("_ok", ignorenulls=True).over(
-                  Window.partitionBy("match_id", "period").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)))
-              .select("match_id", "period", "chunk", "_next"))
-    jumps = (flagged.where("backward").join(chunks, ["match_id", "period", "chunk"], "left")
-             .withColumn("upper_ts", F.coalesce("_in", "_next")))
+    later = _in_period().rowsBetween(1, Window.unboundedFollowing)
+    jumps = flagged.withColumn("upper_ts", F.first(ok_ts, ignorenulls=True).over(later)).where("backward")
     links = jumps.select("match_id", "period", "idx", F.explode("related_events").alias("link_id"))
     targets = events.select("match_id", "period", F.col("id").alias("link_id"), F.col("idx").alias("link_idx"),
                             F.col("ts").alias("link_ts"))

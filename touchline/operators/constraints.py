@@ -39,15 +39,15 @@ def duplicate_keys(load: Load) -> DataFrame:
     Kinds: ``event id`` (lower-cased, across all matches), ``match idx`` and ``match player``.
     Malformed bodies and rows with a missing key part are ignored. key_value joins the parts with ':'.
     """
-    ev = load.current_events.where("ok")
-    ids = ev.select(F.lit("event id").alias("key_name"), F.lower(F.col("e.id")).alias("key_value"))
-    idx = ev.where(F.col("e.index").isNotNull()).select(
-        F.lit("match idx").alias("key_name"),
-        F.concat_ws(":", F.col("match_id").cast("string"), F.col("e.index").cast("string")).alias("key_value"))
+    key = lambda name, *parts: F.struct(F.lit(name).alias("key_name"), F.concat_ws(":", *[p.cast("string") for p in parts]).alias("key_value"))
+    e = F.col("e")
+    # Both keys of an event come from one pass over the parsed bodies.
+    both = F.array(F.when(e["id"].isNotNull(), key("event id", F.lower(e["id"]))), F.when(e["index"].isNotNull(), key("match idx", F.col("match_id"), e["index"])))
+    events = load.current_events.where("ok").select(F.inline(F.array_compact(both)))
     players = load.players.where(F.col("player_id").isNotNull()).select(
         F.lit("match player").alias("key_name"),
         F.concat_ws(":", F.col("match_id").cast("string"), F.col("player_id").cast("string")).alias("key_value"))
-    keys = ids.where(F.col("key_value").isNotNull()).unionByName(idx).unionByName(players)
+    keys = events.unionByName(players)
     return (keys.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
             .where("occurrences > 1"))
 

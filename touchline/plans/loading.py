@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import constraints, ingest
-from touchline.plans.ingest_job import follow_folder, follow_single_files, ingest_report, lasting_dir, pin_rows, run_ingest
+from touchline.plans.ingest_job import follow_folder, follow_single_files, ingest_report, lasting_dir, run_ingest
 from touchline.plans.warehouse import Warehouse
 from touchline.sources import catalog as cat
 from touchline.sources.feeds import Feeds
@@ -20,9 +20,9 @@ from touchline.sources.json_files import XG_KEY, read_mirror
 
 
 def feeds_and_load(spark: SparkSession, root: str) -> tuple[Feeds, ingest.Load]:
-    """The feeds and their load plan, with the parsed current event rows materialized once."""
+    """The feeds and their load plan. Nothing is kept: an audit of the current rows goes over them once."""
     feeds = Feeds.read(spark, root)
-    return feeds, ingest.build_load(feeds, pin=pin_rows(spark))
+    return feeds, ingest.build_load(feeds)
 
 
 def warehouse_for(spark: SparkSession, root: str) -> Warehouse:
