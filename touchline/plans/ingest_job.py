@@ -5,7 +5,7 @@ and writes the tables as a new committed snapshot. After the first run only *tou
 rebuilt: matches with a fetch newer than the previous cut-off, plus any tied to them by a shared
 event id (which can change their gate outcome). Every other match keeps its previous rows, so the
 result equals a full load over all rows while untouched matches are never re-parsed, and only the
-season partitions holding rebuilt matches are rewritten. A rerun with the same cut-off changes nothing.
+partitions holding rebuilt matches are rewritten. A rerun with the same cut-off changes nothing.
 
 Feeds stored as folders are followed by file instead: each commit records the files it has taken in, and
 the next run rebuilds the matches named in files that are new, whatever their fetch times.
@@ -31,7 +31,7 @@ from touchline.sources.feeds import Feeds
 
 GROWING_FEEDS = ["match_feed", "lineup_feed", "event_feed", "feed_files"]
 # Bumped whenever the stored table layout changes, so an older warehouse is never read back.
-WAREHOUSE_FORMAT = 3
+WAREHOUSE_FORMAT = 4
 
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
 Derived = Callable[[Load], DataFrame]
@@ -226,11 +226,11 @@ def follow_single_files(spark: SparkSession, feeds: Feeds, warehouse_root: str)
     if taken is not None:
         changed = spark.createDataFrame([(path,) for path, _ in files.items() ^ taken.items()], "source_file string").distinct()
         own = changed.select(F.regexp_extract("source_file", r"^(?:events|lineups)/([0-9]+)\.json$", 1).alias("id")).where("id <> ''")
-        season = F.regexp_replace("source_file", r"^matches/([0-9]+)/([0-9]+)\.json$", "c$1_s$2").alias("match_season")
+        season = F.regexp_replace("source_file", r"^matches/([0-9]+)/([0-9]+)\.json$", "c$1_s$2").alias("season")
         listed, known = feeds.match_feed.select("match_id", "source_file"), wh.read(PARTITIONS)
         # Matches that a changed list no longer names are found by their season, or as listed nowhere.
         parts = [own.select(F.col("id").cast("long").alias("match_id")), listed.join(changed, "source_file").select("match_id"),
-                 known.join(changed.select(season), "match_season").select("match_id"),
+                 known.withColumn("season", F.regexp_extract("match_part", "^(.*)_b", 1)).join(changed.select(season), "season").select("match_id"),
                  known.join(listed, "match_id", "left_anti").select("match_id")]
         touched = reduce(DataFrame.unionByName, parts).where("match_id is not null").distinct()
     apply_feeds(spark, wh, feeds, touched, latest_fetch_time(feeds), files=files)

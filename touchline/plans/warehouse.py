@@ -1,12 +1,12 @@
-"""Where the load job keeps its tables: Parquet partitions per season, committed by a record.
+"""Where the load job keeps its tables: Parquet partitions of a few dozen matches, committed by a record.
 
 Parquet files cannot be updated in place, and replacing one match's rows means rewriting the files
 that hold them. Every table row belongs to a match, and every match to the competition-season of its
-first listing, so each table is stored partitioned by that season. A run writes only the season
-partitions that hold a touched match into a new numbered snapshot directory, then writes a small
-commit record naming, for every table, the snapshot that holds each live partition. Untouched
-seasons are carried forward unchanged (the record points at their earlier snapshot), so a daily run over new fetches (which cluster in current
-seasons) rewrites a few partitions rather than the whole history.
+first listing, so each table is stored partitioned by that season and, within it, by a hash of the match.
+A run writes only the partitions that hold a touched match into a new numbered snapshot directory, then
+writes a small commit record naming, for every table, the snapshot that holds each live partition. All other
+partitions are carried forward unchanged (the record points at their earlier snapshot), so a run over one new
+match rewrites a part of one season rather than the whole history.
 
 Readers only see committed snapshots: a run that stops half-way, in the tables or in the record, leaves the
 previous state readable. Every attempt writes under a name of its own, which its record gives, so attempts
@@ -28,14 +28,17 @@ COMMITS = "_commits"
 PART = "season"
 # The per-match partition map is itself a table (one row per match), rewritten whole each run.
 PARTITIONS = "match_partitions"
+#: Parts that a season's matches are divided into; a change of one match rewrites one of them.
+MATCH_BUCKETS = 8
 
 
 def season_key(match_feed: DataFrame) -> DataFrame:
-    """match_id -> partition value: the competition-season of the match's earliest listing."""
+    """match_id -> partition value: the competition-season of the match's earliest listing and the match's bucket."""
     first = (match_feed.where(F.col("match_id").isNotNull()).groupBy("match_id")
              .agg(F.min_by(F.struct(F.col("competition.competition_id").alias("c"),
                                     F.col("season.season_id").alias("s")), "fetched_at").alias("k")))
-    return first.select("match_id", F.format_string("c%s_s%s", F.col("k.c"), F.col("k.s")).alias(PART))
+    bucket = F.pmod(F.xxhash64("match_id"), F.lit(MATCH_BUCKETS))
+    return first.select("match_id", F.format_string("c%s_s%s_b%s", F.col("k.c"), F.col("k.s"), bucket).alias(PART))
 
 
 class Warehouse:
@@ -68,7 +71,7 @@ class Warehouse:
         return f"{self.root}/{table}/snapshot={snapshot}"
 
     def read(self, table: str, partitions: list[str] | None = None) -> DataFrame | None:
-        """The committed version of ``table`` (optionally only some season partitions); None if never written."""
+        """The committed version of ``table`` (optionally only some partitions); None if never written."""
         commit = self.last_commit()
         if commit is None or table not in commit["tables"]:
             return None
@@ -81,8 +84,8 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, name: str, df: DataFrame, snap: str, keys: list[str]) -> dict:
-        # Cluster each match's rows together inside its season so readers prune row groups by match_id.
-        out = df.repartition(PART, *keys[:1]).sortWithinPartitions(*keys) if keys else df.repartition(PART)
+        # One file for each partition, with each match's rows together, so readers prune row groups by match_id.
+        out = df.repartition(PART).sortWithinPartitions(PART, *keys)
         out.write.partitionBy(PART).parquet(self.snapshot_path(name, snap))
         written = [d.split("=", 1)[1] for d in self._subdirs(self.snapshot_path(name, snap)) if d.startswith(f"{PART}=")]
         return {p: snap for p in written}
@@ -92,10 +95,10 @@ class Warehouse:
                files: dict[str, str] | None = None) -> int:
         """Write the next snapshot and record it. Returns the snapshot number.
 
-        ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its season partition. With
-        ``scope`` (match_id), ``tables`` hold only the scope's new rows: the seasons that held or now
+        ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its partition. With
+        ``scope`` (match_id), ``tables`` hold only the scope's new rows: the partitions that held or now
         hold a scope match are rewritten (their other matches' rows copied over), and every other
-        season partition is kept where it is, named again by the new record. Without it, ``tables`` are complete.
+        partition is kept where it is, named again by the new record. Without it, ``tables`` are complete.
         ``files`` are the feed files that the snapshot covers.
         """
         prev = self.last_commit()
@@ -106,7 +109,7 @@ class Warehouse:
             part_map = keys.select("match_id", PART)
             touched = None
         else:
-            old_map = self.read(PARTITIONS).withColumnRenamed("match_season", PART)
+            old_map = self.read(PARTITIONS).withColumnRenamed("match_part", PART)
             new_rows = keys.join(scope, "match_id", "left_semi").select("match_id", PART)
             part_map = old_map.join(scope, "match_id", "left_anti").unionByName(new_rows)
             touched = sorted({r[0] for r in old_map.join(scope, "match_id", "left_semi").select(PART)
@@ -122,8 +125,8 @@ class Warehouse:
             placed = rows.join(part_map, "match_id")
             parts = self._write(name, placed, snap, sort_by.get(name, []))
             record_tables[name] = {"schema": df.schema.json(), "parts": {**carried, **parts}}
-        # The map keeps its season inside the files too (partitionBy moves the column to the path).
-        stored = part_map.select("match_id", F.col(PART).alias("match_season"), PART)
+        # The map keeps the partition inside the files too (partitionBy moves the column to the path).
+        stored = part_map.select("match_id", F.col(PART).alias("match_part"), PART)
         record_tables[PARTITIONS] = {"schema": stored.drop(PART).schema.json(),
                                      "parts": self._write(PARTITIONS, stored, snap, ["match_id"])}
         if prev is not None:
