@@ -10,10 +10,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from touchline.plans import loading, pressing_report, validation, xg_report
+from touchline.plans import loading, performance_report, pressing_report, validation, xg_report
 from touchline.streaming import jobs as streaming_jobs
 
-MODULES = [loading, validation, pressing_report, xg_report, streaming_jobs]
+MODULES = [loading, validation, pressing_report, xg_report, performance_report, streaming_jobs]
 
 
 def find_job(name: str):
