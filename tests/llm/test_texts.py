@@ -1,6 +1,7 @@
 """Tokens, languages, toxicity, quality and source mixing on small corpora."""
 
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import SCHEMA, WORDS, key, odd_rows, sentence, table
 from touchline.llm import bpe, language, mixing, quality, toxicity
+from touchline.llm.ngrams import ngram_buckets, ngram_counts
 from touchline.llm.tables import bounded_sample, fold_of
 
 
@@ -99,10 +101,33 @@ def test_a_third_of_junk_does_not_widen_the_usual_range(spark):
     assert all(r["kept"] == (r["doc_id"] % 3 > 0) for r in found)
 
 
+def test_sources_with_different_habits_get_their_own_thresholds(spark):
+    # Made-up texts: prose with some junk of one symbol in two words, and tables that use as many as a matter of course.
+    marked = lambda i, every: " ".join(w + "|" * (every > 0 and k % every == 0) for k, w in enumerate(sentence(i, 120).split()))
+    prose = [(i, marked(i, 2 * (i % 10 == 0)), "en", "prose", 1) for i in range(300)]
+    tables = [(1000 + i, " ".join(w + "|" * (9 if i % 10 == 0 else (k % 3 > 0) + (i + k) % 7 // 6) for k, w in enumerate(sentence(i, 100 + i % 40).split())), "en", "tables", 1)
+              for i in range(300)]
+    found = quality.judge_quality(table(spark, prose + tables)).selectExpr("doc_id", "kept", "n_symbols / n_words as rate").collect()
+    assert all(r["kept"] == (r["doc_id"] % 10 > 0) for r in found)
+    dropped, usual = [r["rate"] for r in found if not r["kept"]], [r["rate"] for r in found if r["kept"]]
+    assert min(dropped) < max(usual)  # no single threshold would do
+
+
+def test_long_texts_are_counted_in_slices():
+    text = sentence(3, 400) + " é漢" * 50
+    for text in (text, "", "a"):
+        whole = np.bincount(ngram_buckets(text, (2, 3, 4), 15), minlength=1 << 15)
+        assert all((ngram_counts(text, (2, 3, 4), 15, step) == whole).all() for step in (1, 7, 1000, 1 << 20))
+    tracemalloc.start()
+    ngram_counts("language " * 1_200_000, (2, 3, 4), 15)
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+
+
 def test_outliers_on_both_sides_and_wide_shares_leave_a_range(spark):
     lengths = {0: 1.0, 1: 1.0, 2: 40.0, 3: 40.0}
-    rows = [("en", "a", 0.0, i / 1200, 0.0, lengths.get(i % 12, 5 + i % 5 / 100)) for i in range(600)]
-    scored = spark.createDataFrame(rows, "lang string, source string, symbols_per_word double, dup_line_share double, repeated_share double, word_length double")
+    rows = [("en", "a", 200, 20, 0.0, i / 1200, 0.0, lengths.get(i % 12, 5 + i % 5 / 100)) for i in range(600)]
+    scored = spark.createDataFrame(rows, "lang string, source string, n_words long, n_lines long, symbols_per_word double, dup_line_share double, repeated_share double, word_length double")
     fence = quality.adaptive_fences(scored).first()
     assert 1 < fence["word_length_low"] < 5 and 5.04 < fence["word_length_high"] < 40
     assert 0.5 < fence["dup_line_share_high"] < 0.95

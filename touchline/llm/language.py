@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.ngrams import ngram_buckets
+from touchline.llm.ngrams import ngram_buckets, ngram_counts
 from touchline.llm.tables import bounded_sample, fold_of, read
 
 SIZES, BITS, DIMENSIONS = (2, 3, 4), 15, 16
@@ -34,7 +34,10 @@ class LanguageModel:
     threshold: float = 0.0
 
     def logits(self, text: str) -> np.ndarray:
-        return self.table[ngram_buckets(text, SIZES, BITS)].mean(axis=0) + self.bias
+        """Counts n-grams before adding up, so that a long text takes no more memory than a short one's table."""
+        counts = ngram_counts(text, SIZES, BITS)
+        used = np.flatnonzero(counts)
+        return counts[used] @ self.table[used] / counts.sum() + self.bias
 
     def probabilities(self, logits: np.ndarray) -> np.ndarray:
         return softmax(logits / self.temperature)
@@ -95,7 +98,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its probability) and ``accepted`` (the score reaches the threshold).
 
     Only ``text`` is read, and read whole. Texts that are null or have no letter are ``und`` with score 0 and not
-    accepted. Repeated rows get equal results; columns of these three names are replaced.
+    accepted. Repeated rows get equal results; columns of these three names are replaced. An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
 

@@ -14,9 +14,11 @@ from touchline.llm.tables import SPACE, pinned, read
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Scores by which a document can be an outlier, with the least distance that counts: a symbol in ten words,
-#: four lines or three words in ten repeated, or two characters in the average word.
-SCORES = {"symbols_per_word": 0.1, "dup_line_share": 0.4, "repeated_share": 0.3, "word_length": 2.0}
+#: Scores by which a document can be an outlier: a count, its least step, and the total that it is a share of. The least
+#: repeat of words is two windows of three.
+SCORES = {
+    "symbols_per_word": ("n_symbols", 1, "n_words"), "dup_line_share": ("n_dup_lines", 1, "n_lines"),
+    "repeated_share": ("n_repeat_words", 6, "n_words"), "word_length": ("word_chars", 1, "n_words")}
 #: Groups with fewer documents use the sketches of their language, merged over its sources.
 MIN_GROUP = 200
 
@@ -56,37 +58,41 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 
 def with_scores(counts: DataFrame) -> DataFrame:
     """Add the scores that thresholds are set on; 0 for texts without words."""
-    per = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return counts.withColumns({
-        "symbols_per_word": per("n_symbols", "n_words"), "dup_line_share": per("n_dup_lines", "n_lines"),
-        "repeated_share": per("n_repeat_words", "n_words"), "word_length": per("word_chars", "n_words")})
+        score: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)) for score, (part, _, whole) in SCORES.items()})
 
 
 def adaptive_fences(scored: DataFrame, width: float = 23.0, min_group: int = MIN_GROUP) -> DataFrame:
     """``lang``, ``source`` and, for each score, the range ``<score>_low`` to ``<score>_high`` of usual texts.
 
-    The reach is ``width`` times the distance from the median to the nearer quartile, or the score's least distance.
-    Outliers widen it only if they are half of a group on one side, or a quarter on each. The range goes that far
-    beyond the 10th and 90th percentile; one that lies out of the median's own reach is among outliers, and the
-    median takes its place. Shares are measured as odds, which have no upper end, so that widely varying shares
-    leave a range too. A group under ``min_group`` documents uses its language's merged sketches.
+    The reach is ``width`` times the distance from the median to the nearer quartile, or times the least step of the
+    score in a text of the group's median size, so that one symbol more than usual is no outlier where texts hardly
+    differ. No range is set in units of a score: all come from the sketches. Outliers widen the reach only if they are
+    half of a group on one side, or a quarter on each. The range goes that far beyond the 10th and 90th percentile; one
+    that lies out of the median's own reach is among outliers, and the median takes its place. Shares are measured as
+    odds, which have no upper end, so that widely varying shares leave a range too. A group under ``min_group``
+    documents uses its language's merged sketches.
     """
+    totals = sorted({whole for _, _, whole in SCORES.values()})
+    sketched = [*SCORES, *totals]
     sketches = scored.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in SCORES)).alias("own")
-    languages = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SCORES)).withColumnRenamed("lang", "_lang")
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col(c).cast("double")).alias(c) for c in sketched))
+    languages = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"all_{c}") for c in sketched)).withColumnRenamed("lang", "_lang")
     joined = sketches.join(languages, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     quantile = lambda c, q: F.kll_sketch_get_quantile_double(F.when(F.col("n") >= min_group, F.col(c)).otherwise(F.col(f"all_{c}")), F.lit(q))
-    quantiles = joined.select("lang", "source", *(quantile(c, q / 100).alias(f"{c}_{q}") for c in SCORES for q in (10, 25, 50, 75, 90)))
+    quantiles = joined.select("lang", "source", *(quantile(c, 0.5).alias(c) for c in totals),
+                              *(quantile(c, q / 100).alias(f"{c}_{q}") for c in SCORES for q in (10, 25, 50, 75, 90)))
     fences = []
-    for c, least in SCORES.items():
+    for c, (_, step, whole) in SCORES.items():
         share = c.endswith("_share")
         scaled = lambda x: F.try_divide(x, 1 - x) if share else x
         unscaled = lambda x: x / (1 + x) if share else x
         p10, p25, median, p75, p90 = (F.col(f"{c}_{q}") for q in (10, 25, 50, 75, 90))
-        reach = F.least(scaled(median) - scaled(p25), scaled(p75) - scaled(median)) * width
+        spread = F.least(scaled(median) - scaled(p25), scaled(p75) - scaled(median))
+        reach = F.greatest(spread, F.try_divide(F.lit(float(step)), F.col(whole))) * width
         # No score is below 0.
-        below = lambda x: F.least(x - least, unscaled(F.greatest(scaled(x) - reach, F.lit(0.0))))
-        above = lambda x: F.greatest(x + least, unscaled(scaled(x) + reach))
+        below = lambda x: unscaled(F.greatest(scaled(x) - reach, F.lit(0.0)))
+        above = lambda x: unscaled(scaled(x) + reach)
         fences += [below(F.when(p10 >= below(median), p10).otherwise(median)).alias(f"{c}_low"),
                    above(F.when(p90 <= above(median), p90).otherwise(median)).alias(f"{c}_high")]
     return quantiles.select("lang", "source", *fences)
