@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from touchline.operators.ingest import build_load
+from touchline.sources.feeds import Feeds
+
 
 def data_dir(name: str) -> str:
     """A folder of feed tables under TEST_DATA_DIR (which holds sf0.001, sf0.01, sf0.1 and odd)."""
@@ -27,3 +30,12 @@ def spark():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
     s.stop()
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.1"])
+def loaded(request, spark):
+    """Loaded matches, lineups and events, and the events of regular and extra time as dictionaries in match order."""
+    load = build_load(Feeds.read(spark, data_dir(request.param)), pin=lambda df: df.checkpoint())
+    events = load.match_events.checkpoint()
+    rows = sorted((r.asDict() for r in events.drop("related_events").collect()), key=lambda r: (r["match_id"], r["idx"]))
+    return load.matches.checkpoint(), load.lineups.checkpoint(), events, [r for r in rows if r["period"] < 5]

@@ -6,20 +6,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.conftest import data_dir
 from tests.feeds_builder import at, event, event_rows, file_row, make_feeds, one_match
 from touchline.operators import changes, expected_points, playing_time, possession
 from touchline.operators.ingest import build_load
 from touchline.operators.shots import modelled_shots
-from touchline.sources.feeds import Feeds
-
-
-@pytest.fixture(scope="module", params=["odd", "sf0.1"])
-def loaded(request, spark):
-    load = build_load(Feeds.read(spark, data_dir(request.param)), pin=lambda df: df.checkpoint())
-    events = load.match_events.checkpoint()
-    rows = sorted((r.asDict() for r in events.drop("related_events").collect()), key=lambda r: (r["match_id"], r["idx"]))
-    return load.matches.checkpoint(), load.lineups.checkpoint(), events, [r for r in rows if r["period"] < 5]
 
 
 def eleven(*players):

@@ -309,13 +309,18 @@ def one_row_of_counts(parts: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def first_seasons(match_feed: DataFrame) -> DataFrame:
+    """The competition-season under which each match was first listed: match_id, competition_id, season_id."""
+    return (match_feed.where(F.col("match_id").isNotNull())
+            .groupBy("match_id")
+            .agg(F.min_by(F.struct(F.col("competition.competition_id").alias("competition_id"),
+                                   F.col("season.season_id").alias("season_id")), "fetched_at").alias("s"))
+            .select("match_id", "s.competition_id", "s.season_id"))
+
+
 def season_load_report(feeds: Feeds, matches: DataFrame, match_events: DataFrame) -> DataFrame:
     """From the written tables, per competition-season of each match's earliest listing: listed, loaded, rejected, unloadable, events."""
-    first = (feeds.match_feed.where(F.col("match_id").isNotNull())
-             .groupBy("match_id")
-             .agg(F.min_by(F.struct(F.col("competition.competition_id").alias("competition_id"),
-                                    F.col("season.season_id").alias("season_id")), "fetched_at").alias("s"))
-             .select("match_id", "s.competition_id", "s.season_id"))
+    first = first_seasons(feeds.match_feed)
     loaded = matches.select("match_id").withColumn("is_loaded", F.lit(True))
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files).select("match_id").withColumn("is_loadable", F.lit(True))
     events = match_events.groupBy("match_id").agg(F.count(F.lit(1)).alias("n_events"))

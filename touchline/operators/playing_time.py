@@ -10,6 +10,8 @@ from touchline.operators.shots import exact_sum
 from touchline.schemas import DISMISSAL_CARDS, SHOOTOUT_PERIOD, SUBSTITUTION
 
 STARTING_XI = "Starting XI"
+#: In microseconds.
+MINUTE = 60_000_000
 LINEUP_JSON = "array<struct<player:struct<id:bigint>>>"
 
 
@@ -41,27 +43,41 @@ def arrivals(events: DataFrame) -> DataFrame:
     return eleven.unionByName(substitutes).where("player_id is not null")
 
 
-def player_minutes(events: DataFrame) -> DataFrame:
-    """Minutes on the pitch of each player who came on, per match: match_id, player_id, team_id, started, minutes.
+def presences(events: DataFrame) -> DataFrame:
+    """When each player came on and went off: match_id, player_id, ``came`` and ``left`` (null for those who stayed on).
 
     A player comes on with the first event that names them in the starting eleven or as a replacement, and goes off
-    with their next substitution or dismissal, else when the last period ends. Clocks count as recorded; a time off
-    before the time on gives 0. Only line-up, substitution and card events are compared, a few dozen a match.
+    with their next substitution or dismissal. Only line-up, substitution and card events are compared, a few dozen a
+    match.
     """
     events = events.where(F.col("period") < SHOOTOUT_PERIOD)
     on = arrivals(events).groupBy("match_id", "player_id").agg(F.min("came").alias("came"))
     leaves = (F.col("type") == SUBSTITUTION) | F.col("card").isin(DISMISSAL_CARDS)
     off = events.where(leaves & F.col("player_id").isNotNull()).select("match_id", "player_id", F.struct("idx", "period", "ts").alias("left"))
     later = F.when(F.col("left.idx") > F.col("came.idx"), F.col("left"))
-    spans = (on.join(off, ["match_id", "player_id"], "left").groupBy("match_id", "player_id", "came").agg(F.min(later).alias("left")))
-    # The few periods of a match as one map each.
-    clock = period_starts(events).groupBy("match_id").agg(
+    return on.join(off, ["match_id", "player_id"], "left").groupBy("match_id", "player_id", "came").agg(F.min(later).alias("left"))
+
+
+def match_clock(events: DataFrame) -> DataFrame:
+    """``match_id``, ``starts`` (period to match time, in microseconds) and ``ends``."""
+    return period_starts(events).groupBy("match_id").agg(
         F.map_from_entries(F.collect_list(F.struct("period", "starts"))).alias("starts"), F.max("ends").alias("ends"))
-    time_of = lambda event: F.col("starts")[F.col(f"{event}.period")] + clock_micros(F.col(f"{event}.ts"))
-    played = F.coalesce(time_of("left"), F.col("ends")) - time_of("came")
-    return spans.join(clock, "match_id").select(
+
+
+def match_time(event: Column) -> Column:
+    """Match time in microseconds of an event (period, ts), beside the columns of ``match_clock``."""
+    return F.col("starts")[event["period"]] + clock_micros(event["ts"])
+
+
+def player_minutes(events: DataFrame) -> DataFrame:
+    """Minutes on the pitch of each player who came on, per match: match_id, player_id, team_id, started, minutes.
+
+    Who doesn't go off stays on until the last period ends. Clocks count as recorded; a time off before the time on gives 0.
+    """
+    played = F.coalesce(match_time(F.col("left")), F.col("ends")) - match_time(F.col("came"))
+    return presences(events).join(match_clock(events), "match_id").select(
         "match_id", "player_id", F.col("came.team_id").alias("team_id"), F.col("came.started").alias("started"),
-        (F.greatest(played, F.lit(0)) / 60_000_000).alias("minutes"))
+        (F.greatest(played, F.lit(0)) / MINUTE).alias("minutes"))
 
 
 def player_xg_per_90(minutes: DataFrame, modelled: DataFrame, lineups: DataFrame) -> DataFrame:

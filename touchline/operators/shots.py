@@ -24,7 +24,7 @@ EXCLUSION_REASONS = ["shootout", "no shot type", "penalty", "shooter not in line
 def _shot_inputs(shots: DataFrame) -> DataFrame:
     """Shot events with their raw model inputs (before the line-up join), keeping team_id."""
     return shots.select(
-        "id", "match_id", "team_id", "player_id", "period", "shot_type",
+        "id", "idx", "match_id", "team_id", "player_id", "period", "shot_type",
         F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
         F.col("shot_xg").cast("double").alias("provider_xg"),
         (F.col("shot_outcome") == GOAL).alias("goal"),
@@ -73,10 +73,10 @@ def _complete() -> F.Column:
 
 
 def modelled_shots(events: DataFrame, lineups: DataFrame) -> DataFrame:
-    """The model matrix plus match_id, team_id and player_id: label, the seven features as doubles, provider_xg."""
+    """The model matrix plus idx, match_id, team_id and player_id: label, the seven features as doubles, provider_xg."""
     shots = with_geometry(selected_shots_with_team(events, lineups)).where(_complete())
     return shots.select(
-        "id", "match_id", "team_id", "player_id", "player_name",
+        "id", "idx", "match_id", "team_id", "player_id", "player_name",
         F.col("goal").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in XG_FEATURES],
         "provider_xg")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import changes, expected_points, playing_time, possession
+from touchline.operators import changes, expected_points, game_state, inventory, playing_time, possession, ratings, scouting, transfer
 from touchline.operators.shots import modelled_shots
 from touchline.plans.ingest_job import shared_dir
 from touchline.plans.loading import loaded_tables
@@ -56,3 +56,39 @@ def name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Names shared by several ids, and ids with several names."""
     matches, lineups, _ = loaded_tables(spark, root)
     return changes.name_conflicts(matches, lineups)
+
+
+def player_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stints between changes of players, and rate players by the chances while they are on the pitch."""
+    matches, lineups, events = loaded_tables(spark, root)
+    path = f"{out_dir or shared_dir(spark, 'touchline-ratings')}/stints"
+    ratings.stints(matches, events, modelled_shots(events, lineups)).write.mode("overwrite").parquet(path)
+    return ratings.player_ratings(spark.read.parquet(path))
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The ten players most like each player."""
+    return scouting.similar_players(loaded_tables(spark, root)[2])
+
+
+def pass_network(spark: SparkSession, root: str) -> DataFrame:
+    """Players by their influence on their team's passing."""
+    return scouting.pass_network(*loaded_tables(spark, root))
+
+
+def play_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Pressing and chances of each team while ahead, level and behind."""
+    matches, lineups, events = loaded_tables(spark, root)
+    return game_state.play_by_score(matches, events, modelled_shots(events, lineups))
+
+
+def xg_across_competitions(spark: SparkSession, root: str) -> DataFrame:
+    """Each competition scored by an xG model of the others."""
+    matches, lineups, events = loaded_tables(spark, root)
+    return transfer.xg_across_competitions(modelled_shots(events, lineups), matches)
+
+
+def event_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the provider's events, and how many events have it."""
+    feeds = Feeds.read(spark, root)
+    return inventory.event_field_inventory(feeds.match_feed, feeds.event_feed, feeds.feed_files)
