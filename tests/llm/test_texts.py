@@ -120,6 +120,7 @@ def test_long_texts_are_counted_in_slices():
         assert all((ngram_counts(text, (2, 3, 4), 15, step) == whole).all() for step in (1, 7, 1000, 1 << 20))
     tracemalloc.start()
     ngram_counts("language " * 1_200_000, (2, 3, 4), 15)
+    toxicity.ToxicityModel(np.ones(1 << toxicity.BITS, np.float32), 0.0).score("language " * 1_200_000)
     assert tracemalloc.get_traced_memory()[1] < 200_000_000
     tracemalloc.stop()
 

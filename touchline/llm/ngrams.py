@@ -21,12 +21,19 @@ def ngram_buckets(text: str, sizes: Sequence[int], bits: int) -> np.ndarray:
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
-def ngram_counts(text: str, sizes: Sequence[int], bits: int, step: int = SLICE) -> np.ndarray:
-    """How many n-grams of the text fall into each of the 2**bits buckets, in memory bounded by ``step``."""
-    data, counts = _padded(text), np.zeros(1 << bits, np.int64)
+def bucket_slices(text: str, sizes: Sequence[int], bits: int, step: int = SLICE) -> Iterator[np.ndarray]:
+    """The buckets of ``ngram_buckets`` in parts, each from ``step`` bytes of the text, so that long texts need little memory."""
+    data = _padded(text)
     for start in range(0, len(data), step):
         for buckets in _buckets(data[start:start + step + max(sizes) - 1], sizes, bits, step):
-            counts += np.bincount(buckets.astype(np.int64), minlength=1 << bits)
+            yield buckets.astype(np.int64)
+
+
+def ngram_counts(text: str, sizes: Sequence[int], bits: int, step: int = SLICE) -> np.ndarray:
+    """How many n-grams of the text fall into each of the 2**bits buckets."""
+    counts = np.zeros(1 << bits, np.int64)
+    for buckets in bucket_slices(text, sizes, bits, step):
+        counts += np.bincount(buckets, minlength=1 << bits)
     return counts
 
 

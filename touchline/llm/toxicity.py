@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.ngrams import ngram_buckets
+from touchline.llm.ngrams import bucket_slices, ngram_buckets
 from touchline.llm.tables import bounded_sample, fold_of, read
 
 SIZES, BITS = (5, 6), 20
@@ -33,8 +33,8 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        buckets = ngram_buckets(text, SIZES, BITS)
-        present = np.unique(buckets[self.weights[buckets] != 0])
+        known = [np.unique(buckets[self.weights[buckets] != 0]) for buckets in bucket_slices(text, SIZES, BITS)]
+        present = np.unique(np.concatenate(known))
         return float(1 / (1 + np.exp(-np.clip(self.weights[present].sum() + self.bias, -30, 30))))
 
 
@@ -93,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = TO
     """``docs`` with ``toxicity`` (0 to 1) and ``toxic`` (1 from ``toxic_from`` on, else 0).
 
     Only ``text`` is read, and read whole; null counts as empty, which has the score of a text without any known
-    n-gram. Repeated rows get equal results; columns of these names are replaced.
+    n-gram. Repeated rows get equal results; columns of these names are replaced. An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of a fixed size
 
