@@ -34,7 +34,7 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         known = [np.unique(buckets[self.weights[buckets] != 0]) for buckets in bucket_slices(text, SIZES, BITS)]
-        present = np.unique(np.concatenate(known))
+        present = np.unique(np.concatenate(known)) if known else np.zeros(0, np.int64)
         return float(1 / (1 + np.exp(-np.clip(self.weights[present].sum() + self.bias, -30, 30))))
 
 
