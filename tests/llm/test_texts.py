@@ -1,6 +1,8 @@
 """Tokens, languages, toxicity, quality and source mixing on small corpora."""
 
 import os
+import random
+import string
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -35,6 +37,27 @@ def test_every_character_is_split_as_the_library_does():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_very_long_words_take_little_memory():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    own = bpe.vocabulary(bpe.read_vocabulary())
+    texts = ["".join(random.Random(n).choices(letters, k=n)) for n in (99, 100, 101, 5000) for letters in ("ab", string.ascii_letters, "漢字é")]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    word = sentence(7, 400_000).replace(" ", "")
+    tracemalloc.start()
+    ids = own.encode([word])[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert own.decode(ids) == word and word not in own.words
+    assert most < 30 * len(word)
+
+
+def test_portions_cover_all_items_in_order():
+    assert list(bpe.portions([], 5)) == [] and list(bpe.portions([0], 5)) == [(0, 1)]
+    assert list(bpe.portions([2, 3, 1, 9, 0, 0, 5], 5)) == [(0, 2), (2, 3), (3, 4), (4, 7)]
+    assert list(bpe.portions([0] * 5, 5, count=2)) == [(0, 2), (2, 4), (4, 5)]
+
+
 def test_language_is_learned_from_text_alone(spark):
     letters = {"xx": "abcde", "yy": "defgh", "zz": "ghijk"}
     rows = [(i, sentence(i, 30, letters[lang]), lang, None, 1) for i in range(300) for lang in [list(letters)[i % 3]]]

@@ -4,6 +4,7 @@ The distinct words of a batch are put in a trie. A word's BPE tokens are found f
 ends at a position is the last token of that prefix exactly if it and the last token of the prefix before it
 merge into those two tokens and no others. The state of a trie node is therefore one token, and a depth-first
 walk hands it down, so a prefix shared by many words is encoded once. Words already met stay in a bounded cache.
+Very long words, such as encoded images, share little and are walked alone, without nodes.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ import gc
 import json
 import os
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,9 @@ WORD = regex.compile(word_pattern(r"\p{L}", r"\p{N}", r"\t-\r \x85\xa0\u1680\u20
 #: The same for texts of ASCII and Latin letters only, which the standard library splits faster.
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_WORD, NOT_LATIN = re.compile(word_pattern(LATIN, "0-9", r"\t-\r ")), re.compile(rf"[^\x00-\x7f{LATIN}]")
-#: Entries of the word cache, words put in one trie and texts split at a time; they bound memory, not the result.
-CACHED_WORDS, TRIE_WORDS, TEXTS = 250_000, 25_000, 500
+#: Entries of the word cache, letters put in one trie, letters of a word that is walked alone, and texts and bytes
+#: of text split at a time; they bound memory, not the result.
+CACHED_WORDS, TRIE_LETTERS, LONG_WORD, TEXTS, TEXT_BYTES = 250_000, 200_000, 100, 500, 8 << 20
 WORD_ENDS = -1
 
 
@@ -50,6 +54,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def portions(sizes: Iterable[int], most: int, count: int | None = None) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to ``most`` at most, or of one larger item; at most ``count`` items."""
+    start = end = total = 0
+    for size in sizes:
+        if end > start and (total + size > most or end - start == count):
+            yield start, end
+            start, total = end, 0
+        end, total = end + 1, total + size
+    if end > start:
+        yield start, end
+
+
 class State:
     """The longest end of the bytes read that begins a token, and the tokens that end there, longest first."""
 
@@ -141,6 +157,23 @@ class Vocabulary:
                         at -= len(self.tokens[last[at]])
                     self.words[below] = pack(f"<{len(found)}I", *reversed(found))
 
+    def encode_alone(self, word: str) -> bytes:
+        """The token ids of one word by the same states; it takes a few bytes of memory for each of its own."""
+        last, state = array("i", [-1]), self.start
+        for byte in word.encode():
+            state = state.moves.get(byte) or self.move(state, byte)
+            for token, length, known in state.ends:
+                before = last[-length]
+                fits = known.get(before)
+                if fits or fits is None and self.may_follow(before, token):
+                    last.append(token)
+                    break
+        found, at = array("i"), len(last) - 1
+        while at:
+            found.append(last[at])
+            at -= len(self.tokens[last[at]])
+        return np.array(found[::-1], "<u4").tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers; special tokens' strings become those tokens."""
         split = []
@@ -151,15 +184,21 @@ class Vocabulary:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         new = sorted(set().union(*(words for parts in split for words in parts[::2])).difference(self.words))
+        long = [word for word in new if len(word) > LONG_WORD]
+        new = [word for word in new if len(word) <= LONG_WORD]
         gc.disable()  # a trie is many small dictionaries without cycles, which collections would only go over
         try:
-            for start in range(0, len(new), TRIE_WORDS):
-                self.encode_trie(new[start:start + TRIE_WORDS])
+            for start, end in portions(map(len, new), TRIE_LETTERS):
+                self.encode_trie(new[start:end])
         finally:
             gc.enable()
+        self.words.update((word, self.encode_alone(word)) for word in long)
         known = self.words.__getitem__
-        return [b"".join(b"".join(map(known, part)) if i % 2 == 0 else np.array([self.special[part]], "<u4").tobytes()
-                         for i, part in enumerate(parts)) for parts in split]
+        ids = [b"".join(b"".join(map(known, part)) if i % 2 == 0 else np.array([self.special[part]], "<u4").tobytes()
+                        for i, part in enumerate(parts)) for parts in split]
+        for word in long:
+            del self.words[word]
+        return ids
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that are no UTF-8 become replacement characters."""
@@ -193,8 +232,9 @@ def encode(docs: DataFrame, vocabulary_file: str | None = None, and_decode: bool
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary(spec.value)
         for batch in batches:
-            for start in range(0, len(batch), TEXTS):
-                part = batch.slice(start, TEXTS)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for start, end in portions(sizes, TEXT_BYTES, TEXTS):
+                part = batch.slice(start, end - start)
                 ids = own.encode(part["text"].to_pylist())
                 found = [pa.array(ids, pa.binary()), *[pa.array(map(own.decode, ids), pa.string())] * and_decode]
                 yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, *added])
