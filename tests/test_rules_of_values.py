@@ -6,6 +6,8 @@ from tests.feeds_builder import at, event, event_rows, file_row, make_feeds, mat
 from touchline.functions.events import CLOCK_PATTERN, UUID_PATTERN, is_json_object
 from touchline.operators import checks, pressing, shots
 from touchline.operators.ingest import build_load, season_load_report
+from touchline.schemas import CHECK_NAMES
+from touchline.sources import catalog
 
 
 @pytest.mark.parametrize("body, expected", [
@@ -86,11 +88,62 @@ def test_season_report_counts_each_listed_match_once(spark):
     assert [r.asDict() for r in found] == [{"competition_id": 10, "season_id": 100, "listed": 3, "loaded": 1, "rejected": 1, "unloadable": 1, "events": 3}]
 
 
-def test_scorecard_counts_the_failing_rows_of_a_match(spark):
-    load = load_of(spark, [(1, 1, 2, [shot(1, 101, xg=None), event(2, 2, "Pass", location=[121.5, 1.0]), event(3, 3, "Pass", related_events=[uid(77)])]),
-                           (2, 1, 2, passes(50, 2, 1))])
-    failing = checks.run_checks(load.matches, load.lineups, load.match_events)
-    card = {r["match_id"]: r.asDict() for r in checks.match_quality_scorecard(load.matches, failing).collect()}
-    assert set(card) == {1, 2}
-    assert sum(v for k, v in card[2].items() if k != "match_id" and isinstance(v, int)) == 0
-    assert (card[1]["location_out_of_bounds"], card[1]["broken_related_events"], card[1]["incomplete_shots"]) == (1, 1, 1)
+def test_scorecards_count_the_failing_rows_of_each_check(spark):
+    faulty = [
+        event(1, 1, "Foul Committed", player=101, foul_committed={"card": {"name": "Red Card"}}), event(2, 2, "Pass", player=101),
+        event(3, 3, "Pass", player=112), event(4, 4, "Substitution", player=102, substitution={"replacement": {"id": 112}}),
+        event(5, 5, "Pass", player=102),
+        event(6, 6, "Pass", player=103, **{"pass": {"recipient": {"id": 201}}}), event(7, 7, "Pass", player=103, **{"pass": {"recipient": {"id": 999}}}),
+        event(8, 8, "Shot", player=103, location=[121.5, 1.0], shot={"outcome": {"name": "Goal"}}),
+        event(9, 9, "Pass", related_events=[uid(77), uid(77), uid(8)]),
+        event(10, 10, "Pass", ts="00:00:10.000"), event(11, 11, "Pass", ts="00:00:00.500")]
+    load = load_of(spark, [(1, 1, 2, faulty), (2, 1, 2, passes(50, 2, 1)), (3, 1, 2, [])])
+    card = checks.match_quality_scorecard(load.matches, load.lineups, load.match_events)
+    none = (0,) * 9
+    assert {r[0]: tuple(r)[1:] for r in card.collect()} == {1: (1, 1, 2, 2, 1, 2, 1, 1, 8), 2: none, 3: none}
+
+    names = [(10, 101, "Land", "Cup", "male", False, False, "2025", at(0), None)]
+    seasons = checks.season_quality_scorecard(load.matches, card, make_feeds(spark, catalog=names * 2).catalog)
+    assert {tuple(r) for r in seasons.collect()} == {(10, 101, "Cup", "2025", 2, 1, 1, 1, 2, 2, 1, 2, 1, 1), (10, 100, None, None, 1, 0, *none[:8])}
+    resets = checks.clock_resets_by_competition(load.matches, checks.time_goes_backwards(load.match_events))
+    assert {tuple(r) for r in resets.collect()} == {(10, 101, 2, 1, 1, 1), (10, 100, 1, 0, 0, 0)}
+
+
+def test_scorecard_agrees_with_the_checks(spark, loaded):
+    matches, lineups, events, _ = loaded
+    expected = {r["match_id"]: dict.fromkeys(CHECK_NAMES, 0) for r in matches.collect()}
+    for name, failing in checks.run_checks(matches, lineups, events).items():
+        for match_id, count in failing.groupBy("match_id").count().collect():
+            expected[match_id][name] = count
+    found = [r.asDict() for r in checks.match_quality_scorecard(matches, lineups, events).collect()]
+    assert len(found) == len(expected)
+    assert {r["match_id"]: {name: r[name] for name in CHECK_NAMES} for r in found} == expected
+
+
+def test_pressing_by_half_and_by_season(spark):
+    second_half = [{**e, "period": 2} for e in passes(120, 4, 1) + [tackle(130, 2)]]
+    load = load_of(spark, [(1, 1, 2, passes(101, 6, 1) + [tackle(110, 2), tackle(111, 2)] + second_half),
+                           (2, 1, 2, passes(201, 5, 1) + [tackle(210, 2), tackle(211, 1)])])
+    halves = pressing.ppda_by_half(load.matches, load.match_events).collect()
+    assert {(r["team"], r["period"]): (r["opp_passes"], r["def_actions"], float(r["ppda"])) for r in halves} == {
+        ("T2", 1): (11, 3, 3.67), ("T2", 2): (4, 1, 4.0)}
+    seasons = pressing.ppda_by_team_season(load.matches, load.match_events).collect()
+    assert {(r["season_id"], r["team_id"]): (r["matches"], r["opp_passes"], r["def_actions"], r["ppda"] and float(r["ppda"])) for r in seasons} == {
+        (101, 1): (1, 0, 0, None), (101, 2): (1, 10, 3, 3.33), (100, 1): (1, 0, 1, 0.0), (100, 2): (1, 5, 1, 5.0)}
+
+
+def test_each_shot_is_excluded_for_its_first_reason(spark):
+    taken = [shot(1, 101, period=5), shot(2, 101), shot(3, 101, kind="Penalty"), shot(4, 999), shot(5, 101, xg=None), shot(6, 101), shot(7, 101)]
+    del taken[1]["shot"]["type"]
+    load = load_of(spark, [(1, 1, 2, taken)])
+    assert {r["reason"]: r["shots"] for r in shots.shot_exclusions(load.match_events, load.lineups).collect()} == {
+        "shootout": 1, "no shot type": 1, "penalty": 1, "shooter not in line-up": 1, "missing value": 1, "modelled": 2}
+
+
+def test_downloads_are_planned_for_the_files_that_a_season_lacks(spark):
+    season = (10, 100, "Land", "Cup", "male", False, False, "2024", at(0), None)
+    feeds = make_feeds(spark, matches=[match_row(m, at(m), comp=(10, s)) for m, s in ((1, 100), (2, 100), (2, 100), (3, 101))], catalog=[season],
+                       files=[file_row("events", 1, at(5)), file_row("lineups", 1, at(5)), file_row("events", 2, at(5))])
+    planned = lambda *names: [tuple(r) for r in catalog.plan_downloads(feeds.catalog, feeds.match_feed, feeds.feed_files, *names).collect()]
+    assert planned("Cup", "2024") == [("lineups/2.json", "lineups", 2)]
+    assert planned("Cup", "2023") == []

@@ -7,6 +7,8 @@ period) and never compare rows of different matches, except check 6 which follow
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,11 +96,15 @@ def bad_pass_recipient(events: DataFrame, lineups: DataFrame) -> DataFrame:
             .select("match_id", "idx", "minute", "team_id", "player_id", "pass_recipient_id", "recipient_team_id"))
 
 
+def is_off_pitch(length: int = PITCH_LENGTH, width: int = PITCH_WIDTH) -> Column:
+    """Any stored coordinate lies outside the pitch, whose bounds belong to it; NULL never fails alone."""
+    return (~F.col("x").between(0, length) | ~F.col("y").between(0, width)
+            | ~F.col("end_x").between(0, length) | ~F.col("end_y").between(0, width))
+
+
 def location_out_of_bounds(events: DataFrame, length: int = PITCH_LENGTH, width: int = PITCH_WIDTH) -> DataFrame:
-    """Check 5: any stored coordinate outside the pitch, bounds included as valid; NULL never fails alone."""
-    bad = (~F.col("x").between(0, length) | ~F.col("y").between(0, width)
-           | ~F.col("end_x").between(0, length) | ~F.col("end_y").between(0, width))
-    return events.where(bad).select("match_id", "idx", "minute", "type", "x", "y", "end_x", "end_y")
+    """Check 5: events with a coordinate off the pitch."""
+    return events.where(is_off_pitch(length, width)).select("match_id", "idx", "minute", "type", "x", "y", "end_x", "end_y")
 
 
 def broken_related_events(events: DataFrame) -> DataFrame:
@@ -133,10 +139,13 @@ def time_goes_backwards(events: DataFrame, tolerance_s: float = 1.0) -> DataFram
             .where("backward").select("match_id", "period", "idx", "type", "ts", "prev_ts"))
 
 
+def is_incomplete_shot() -> Column:
+    return (F.col("type") == SHOT) & (F.col("shot_xg").isNull() | F.col("x").isNull() | F.col("shot_outcome").isNull())
+
+
 def incomplete_shots(events: DataFrame) -> DataFrame:
     """Check 8: shots lacking xG, x or an outcome (y is not tested; penalties and shootouts included)."""
-    return (events.where((F.col("type") == SHOT)
-                         & (F.col("shot_xg").isNull() | F.col("x").isNull() | F.col("shot_outcome").isNull()))
+    return (events.where(is_incomplete_shot())
             .select("match_id", "idx", "minute", "player_id", "shot_xg", "x", "y", "shot_outcome"))
 
 
@@ -168,18 +177,57 @@ def qa_summary(checks: dict[str, DataFrame]) -> DataFrame:
     return parts.orderBy("check_name")
 
 
-def match_quality_scorecard(matches: DataFrame, checks: dict[str, DataFrame]) -> DataFrame:
-    """Per loaded match, the failing-row count of each check and the number of checks failing."""
-    tagged = None
-    for name in CHECK_NAMES:
-        t = checks[name].select("match_id", F.lit(name).alias("check"))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    counts = tagged.groupBy("match_id").agg(*[
-        F.count_if(F.col("check") == name).alias(name) for name in CHECK_NAMES])
-    out = matches.select("match_id").join(counts, "match_id", "left").select(
-        "match_id", *[F.coalesce(F.col(n), F.lit(0).cast("bigint")).alias(n) for n in CHECK_NAMES])
-    failing = sum((F.col(n) > 0).cast("int") for n in CHECK_NAMES)
-    return out.withColumn("failing_checks", failing.cast("int"))
+def _turning_points(events: DataFrame) -> DataFrame:
+    """Per match, when players were sent off, came on or went off: ``turns`` of kind, player_id and idx."""
+    sent_off = F.when(F.col("card").isin(DISMISSAL_CARDS), F.struct(F.lit("card").alias("kind"), "player_id", "idx"))
+    substituted = F.col("type") == SUBSTITUTION
+    came_on = F.when(substituted, F.struct(F.lit("on").alias("kind"), F.col("replacement_id").alias("player_id"), "idx"))
+    went_off = F.when(substituted, F.struct(F.lit("off").alias("kind"), "player_id", "idx"))
+    return (events.where(F.col("card").isin(DISMISSAL_CARDS) | substituted)
+            .select("match_id", F.explode(F.array_compact(F.array(sent_off, came_on, went_off))).alias("turn"))
+            .groupBy("match_id").agg(F.collect_list("turn").alias("turns")))
+
+
+def match_quality_scorecard(matches: DataFrame, lineups: DataFrame, events: DataFrame) -> DataFrame:
+    """Per loaded match, the failing-row count of each check and the number of checks failing.
+
+    The counts equal the rows that the eight checks return, but all checks except the one of links share one pass
+    over the events. It is dealt out by match once, and what a check looks up (line-ups, dismissals and substitutions,
+    a few dozen entries a match) comes along as one row per match.
+    """
+    squads = lineups.groupBy("match_id").agg(F.collect_list(F.struct("player_id", "team_id")).alias("squad"))
+    dealt = events.select("match_id", "period", "idx", "type", "ts", "team_id", "player_id", "x", "y", "end_x", "end_y",
+                          "shot_xg", "shot_outcome", "pass_recipient_id").repartition("match_id")
+    rows = (with_backward_flag(dealt).join(_turning_points(events), "match_id", "left").join(squads, "match_id", "left"))
+
+    def turns(kind: str, is_wrong: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter("turns", lambda t: (t["kind"] == kind) & (t["player_id"] == F.col("player_id")) & is_wrong(t["idx"])))
+
+    idx, one = F.col("idx"), F.lit(1)
+    listed = F.filter("squad", lambda p: p["player_id"] == F.col("pass_recipient_id"))
+    elsewhere = F.array_size(F.filter(listed, lambda p: ~p["team_id"].eqNullSafe(F.col("team_id"))))
+    unlisted = F.coalesce(F.array_size(listed), F.lit(0)) == 0
+    failing = {
+        "events_after_red_card": F.when(~F.col("type").isin(AFTER_CARD_EXEMPT), turns("card", lambda at: idx > at)),
+        "events_outside_sub_window": F.when(F.col("type") != SUB_WINDOW_EXEMPT,
+                                            turns("on", lambda at: idx < at) + turns("off", lambda at: idx > at)),
+        "bad_pass_recipient": F.when((F.col("type") == PASS) & F.col("pass_recipient_id").isNotNull(),
+                                     F.when(unlisted, F.col("team_id").isNotNull().cast("int")).otherwise(elsewhere)),
+        "location_out_of_bounds": F.when(is_off_pitch(), one),
+        "time_goes_backwards": F.when(F.col("backward"), one),
+        "incomplete_shots": F.when(is_incomplete_shot(), one),
+    }
+    goals = F.count_if((F.col("period") < SHOOTOUT_PERIOD) & is_goal_event()).alias("goals")
+    per_team = rows.groupBy("match_id", "team_id").agg(goals, *[F.sum(c).alias(n) for n, c in failing.items()])
+    links = broken_related_events(events).groupBy("match_id").agg(F.count(one).alias("broken_related_events"))
+    scored = lambda side: F.coalesce(F.sum(F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col("goals"))), F.lit(0))
+    differs = (F.max("home_score") != scored("home")) | (F.max("away_score") != scored("away"))
+    counts = (matches.select("match_id", "home_team_id", "away_team_id", "home_score", "away_score")
+              .join(per_team, "match_id", "left").groupBy("match_id")
+              .agg(differs.cast("long").alias("goal_mismatch"), *[F.sum(n).alias(n) for n in failing])
+              .join(links, "match_id", "left"))
+    out = counts.select("match_id", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in CHECK_NAMES])
+    return out.withColumn("failing_checks", sum((F.col(n) > 0).cast("int") for n in CHECK_NAMES).cast("int"))
 
 
 def season_quality_scorecard(matches: DataFrame, scorecard: DataFrame, catalog: DataFrame) -> DataFrame:

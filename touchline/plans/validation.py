@@ -13,11 +13,6 @@ from touchline.plans.loading import loaded_tables
 from touchline.sources.feeds import Feeds
 
 
-def _checks(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    matches, lineups, events = loaded_tables(spark, root)
-    return matches, ck.run_checks(matches, lineups, events)
-
-
 def goal_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Check 1: official score differs from the goals in the events."""
     matches, _, events = loaded_tables(spark, root)
@@ -63,7 +58,7 @@ def incomplete_shots(spark: SparkSession, root: str) -> DataFrame:
 def qa_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run all eight checks: write each one's failing rows as its own table, expose the checks and the
     summary to SQL by name, and return the summary (eight rows of check_name, failures)."""
-    _, checks = _checks(spark, root)
+    checks = ck.run_checks(*loaded_tables(spark, root))
     out_dir = out_dir or shared_dir(spark, "touchline-checks")
     for name, df in checks.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
@@ -77,15 +72,14 @@ def qa_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 
 def match_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded match: failing rows of each check and the number of failing checks."""
-    matches, checks = _checks(spark, root)
-    return ck.match_quality_scorecard(matches, checks)
+    return ck.match_quality_scorecard(*loaded_tables(spark, root))
 
 
 def season_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per competition-season: matches, failing matches and failing rows per check."""
-    matches, checks = _checks(spark, root)
+    matches, lineups, events = loaded_tables(spark, root)
     catalog = Feeds.read(spark, root).catalog
-    return ck.season_quality_scorecard(matches, ck.match_quality_scorecard(matches, checks), catalog)
+    return ck.season_quality_scorecard(matches, ck.match_quality_scorecard(matches, lineups, events), catalog)
 
 
 def repair_timestamps(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ def side_counts_table(load: Load) -> DataFrame:
 
 def scorecard_table(load: Load) -> DataFrame:
     """Per loaded match: failing rows of each check and the number of failing checks."""
-    return ck.match_quality_scorecard(load.matches, ck.run_checks(load.matches, load.lineups, load.match_events))
+    return ck.match_quality_scorecard(load.matches, load.lineups, load.match_events)
 
 
 def goal_tally_table(load: Load) -> DataFrame:
