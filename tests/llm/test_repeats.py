@@ -1,8 +1,10 @@
 """Repeated strings, repeated passages and near copies against versions that compare everything."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from tests.llm.corpus import WORDS, key, odd_rows, sentence, table
@@ -93,3 +95,14 @@ def test_a_large_index_entry_is_compared_in_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
     linked = {x for r in simhash.near_links(docs).collect() for x in r}
     assert linked == set(prints[:-1])
+
+
+def test_a_buckets_strings_are_found_in_little_memory():
+    rng = np.random.default_rng(1)
+    half = rng.integers(97, 123, 2 << 20, np.uint8).tobytes().decode()  # made-up text that repeats once
+    bucket = pa.table({"text": [half, half]})
+    tracemalloc.start()
+    found = sum(len(data) // 9 for _, data in substrings.ask_anchors(bucket, 200, 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > len(half) // 200 and peak < 80 << 20

@@ -28,7 +28,8 @@ LENGTH = 200
 ANCHOR_BYTES = 32
 #: Bytes beside a core, so that a core serves SIDE + 1 windows.
 SIDE = 15
-SEGMENT = 1 << 20
+#: Windows handled at once: their arrays take about 150 bytes a window, beside the text itself.
+SEGMENT = 1 << 18
 #: Stands between texts; no UTF-8 text holds it.
 GAP = 255
 #: First byte of the answers that the last round gets, to tell them apart.
