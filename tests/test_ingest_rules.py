@@ -165,3 +165,13 @@ def test_raw_field_and_sql_views(spark):
     assert "qa_summary" in names
     assert spark.sql("SELECT count(*) FROM qa_summary").collect()[0][0] == 8
     assert spark.sql("SELECT count(*) FROM match_events").collect()[0][0] > 0
+
+
+def test_a_load_keeps_the_bodies_of_suspect_rows_only(spark):
+    cut_off = '{"id": "made up for the test'
+    feeds = one_match(spark, 1, [event(1, 1, "Pass"), event(2, 2, "Pass"), event(2, 3, "Pass"), event(4, 4, "Pass"), event(5, 4, "Pass"), cut_off])
+    kept = []
+    load = build_load(feeds, pin=lambda df: kept.append(df) or df)
+    assert [sorted(r["element"] for r in df.collect()) for df in kept if "body" in df.columns] == [[1, 2, 3, 4, 5]]
+    assert sorted((r["element"], r["reason"]) for r in load.quarantine.collect()) == [
+        (1, "duplicate id"), (2, "duplicate id"), (3, "duplicate index"), (4, "duplicate index"), (5, "malformed")]

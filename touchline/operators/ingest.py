@@ -83,8 +83,13 @@ def current_event_rows(event_feed: DataFrame, latest_events: DataFrame) -> DataF
     Rows equal in (match_id, fetched_at, element) are copies of one element, so a plain distinct
     over those columns and the body is exact; it runs as a hash aggregate with no sort of the bodies.
     """
+    return fetched_event_rows(event_feed, latest_events).distinct()
+
+
+def fetched_event_rows(event_feed: DataFrame, latest_events: DataFrame) -> DataFrame:
+    """Event-feed rows of each match's latest events fetch, with the copies that the feed may hold."""
     return (event_feed.join(latest_events, ["match_id", "fetched_at"], "left_semi")
-            .select("match_id", "fetched_at", "element", "body").distinct())
+            .select("match_id", "fetched_at", "element", "body"))
 
 
 def with_parsed_body(rows: DataFrame) -> DataFrame:
@@ -124,11 +129,55 @@ def _missing_required(e: Column) -> Column:
     return out
 
 
+def _own_faults(e: Column) -> list[Column]:
+    """The reasons that a parsed event gives by itself, each NULL unless it holds."""
+    return [
+        F.when(_missing_required(e), F.lit("missing field")),
+        F.when(~e["id"].rlike(UUID_PATTERN), F.lit("bad id")),
+        F.when(~e["timestamp"].rlike(CLOCK_PATTERN), F.lit("bad timestamp")),
+    ]
+
+
+def id_key(lid: Column) -> Column:
+    """A lower-cased event id as 64 bits, to find ids that may be equal without moving their text."""
+    return F.xxhash64(lid)
+
+
+def event_keys(rows: DataFrame) -> DataFrame:
+    """What tells whether a current row may be bad, without its body: match_id, element, faulty, id_key, index.
+
+    ``faulty`` rows are bad by themselves; the others are if another row has their id or, in their match, their index.
+    """
+    e, lid = F.col("e"), F.lower(F.col("e.id"))
+    return with_parsed_body(rows).select(
+        "match_id", "element", (~F.col("ok") | F.coalesce(*_own_faults(e)).isNotNull()).alias("faulty"),
+        F.when(F.col("ok") & lid.isNotNull(), id_key(lid)).alias("id_key"),
+        F.when(F.col("ok"), e["index"]).alias("index"))
+
+
+def suspect_rows(keys: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """match_id and element of every row that is bad, and perhaps of a few others whose keys share a hash.
+
+    Every row of a repeated id or index is among them, so whether a suspect is bad shows among the suspects alone.
+    """
+    both = F.array_compact(F.array("id_key", F.when(F.col("index").isNotNull(), F.xxhash64("match_id", "index"))))
+    keyed = keys.select("match_id", "element", F.explode(both).alias("key"))
+    everywhere = keyed
+    if known_ids is not None:
+        everywhere = keyed.unionByName(known_ids.select("match_id", F.lit(-1).alias("element"), id_key(F.col("lid")).alias("key")))
+    # Copies of a row have its match and element, so they alone do not make a key repeated.
+    repeated = (everywhere.groupBy("key")
+                .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("match_id", "element") for f in (F.min, F.max)])
+                .where("min_match_id <> max_match_id or min_element <> max_element").select("key"))
+    return (keyed.join(repeated, "key", "left_semi").select("match_id", "element")
+            .unionByName(keys.where("faulty").select("match_id", "element")).distinct())
+
+
 def quarantine_bad_events(parsed: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
     """Current event rows that cannot be loaded, one row per row and reason.
 
     ``parsed`` is the output of :func:`with_parsed_body` over the current rows of all loadable
-    matches. Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
+    matches, or over those of them that :func:`suspect_rows` names. Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
     duplicate id (lower-cased id on another current row of any match) and duplicate index (index on
     another current row of the same match). Every row of a repeated group is listed.
 
@@ -138,7 +187,7 @@ def quarantine_bad_events(parsed: DataFrame, known_ids: DataFrame | None = None)
     good = parsed.where("ok")
     ids = good.select(F.lower(F.col("e.id")).alias("lid")).where(F.col("lid").isNotNull())
     if known_ids is not None:
-        ids = ids.unionByName(known_ids.select("lid"))
+        ids = ids.unionByName(known_ids.join(ids, "lid", "left_semi").select("lid"))
     dup_ids = (ids.groupBy("lid").count().where("count > 1").select("lid", F.lit(True).alias("dup_id")))
     dup_idx = (good.select("match_id", F.col("e.index").alias("index")).where(F.col("index").isNotNull())
                .groupBy("match_id", "index").count().where("count > 1")
@@ -150,9 +199,7 @@ def quarantine_bad_events(parsed: DataFrame, known_ids: DataFrame | None = None)
                .join(dup_ids, "lid", "left")
                .join(dup_idx, ["match_id", "index"], "left"))
     reasons = F.when(~F.col("ok"), F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(
-        F.when(_missing_required(e), F.lit("missing field")),
-        F.when(~e["id"].rlike(UUID_PATTERN), F.lit("bad id")),
-        F.when(~e["timestamp"].rlike(CLOCK_PATTERN), F.lit("bad timestamp")),
+        *_own_faults(e),
         F.when(F.col("dup_id"), F.lit("duplicate id")),
         F.when(F.col("dup_index"), F.lit("duplicate index")),
     )))
@@ -215,12 +262,12 @@ def to_match_date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
-def normalize_events(parsed: DataFrame) -> DataFrame:
-    """Typed ``match_events`` rows from parsed current rows; ``raw`` keeps the body unchanged."""
+def normalize_events(parsed: DataFrame, *others: str) -> DataFrame:
+    """Typed ``match_events`` rows from parsed current rows; ``raw`` keeps the body unchanged, ``others`` stay as they are."""
     cols = typed_event_columns(F.col("e"))
     cols["match_id"] = F.col("match_id")
     cols["raw"] = F.col("body")
-    return parsed.select(*[cols[c].alias(c) for c in MATCH_EVENTS_COLUMNS])
+    return parsed.select(*[cols[c].alias(c) for c in MATCH_EVENTS_COLUMNS], *others)
 
 
 @dataclass(frozen=True)
@@ -234,7 +281,9 @@ class Load:
     quarantine: DataFrame        # match_id, element, fetched_at, reason, body
     rejected: DataFrame          # match_id, reason, bad_rows
     loaded_ids: DataFrame        # match_id
-    current_ids: DataFrame       # match_id, lid: lower-cased ids of well-formed current rows
+    id_keys: DataFrame           # match_id, id_key: of the ids of well-formed current rows
+    rejected_ids: DataFrame      # match_id, lid: lower-cased ids of rejected matches' current rows, NULL where there is none
+    loaded_rows: DataFrame       # match_id, fetched_at, element, body of loaded matches, with the feed's copies
     matches: DataFrame
     lineups: DataFrame
     match_events: DataFrame
@@ -244,34 +293,38 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
                scope: DataFrame | None = None, known_ids: DataFrame | None = None) -> Load:
     """Plan a load of the feeds (nothing runs until an output is used).
 
-    ``pin`` materializes the parsed current event rows (for example ``df.checkpoint()``), so a job
-    that writes several outputs parses every body once; without it the plan stays fully lazy.
+    Event bodies are large, so no step but the output moves or keeps them: bad rows are found by short keys, and only
+    the bodies of suspect rows are fetched. ``pin`` materializes the keys and the small tables that later steps depend
+    on; one that keeps them as files lets the planner see their size and broadcast them to the event rows. Without
+    it, the plan stays fully lazy.
     ``scope`` (match_id) restricts the plan to those matches, so only their bodies are parsed;
     ``known_ids`` then supplies the current ids of the other matches for the duplicate-id test.
     """
+    pin = pin or (lambda df: df)
     loadable = loadable_matches(feeds.match_feed, feeds.feed_files)
     if scope is not None:
         loadable = loadable.join(scope.select("match_id"), "match_id", "left_semi")
-    latest_events = latest_fetch(
-        file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi"))
+    latest_events = pin(latest_fetch(
+        file_fetches(feeds.feed_files, "events").join(loadable.select("match_id"), "match_id", "left_semi")))
+    rows = fetched_event_rows(feeds.event_feed, latest_events)
     current = with_parsed_body(current_event_rows(feeds.event_feed, latest_events))
-    if pin is not None:
-        current = pin(current)
-    entries = current_lineup_entries(feeds.lineup_feed, loadable)
+    entries = current_lineup_entries(feeds.lineup_feed, latest_events)
     players = lineup_players(entries)
-    quarantine = quarantine_bad_events(current, known_ids)
-    current_ids = (current.where("ok").select("match_id", F.lower(F.col("e.id")).alias("lid"))
-                   .where(F.col("lid").isNotNull()))
-    rejected = rejected_matches(loadable, feeds.lineup_feed, quarantine, players)
-    loaded_ids = loadable.select("match_id").join(rejected.select("match_id"), "match_id", "left_anti")
-    if pin is not None:
-        # One row per match: small, and every table below depends on it.
-        loaded_ids = pin(loaded_ids)
+    keys = pin(event_keys(rows))
+    suspects = pin(suspect_rows(keys, known_ids))
+    bodies = pin(rows.join(suspects, ["match_id", "element"], "left_semi").distinct())
+    quarantine = quarantine_bad_events(with_parsed_body(bodies), known_ids)
+    rejected = rejected_matches(latest_events, feeds.lineup_feed, quarantine, players)
+    # One row per match: small, and every table below depends on it.
+    loaded_ids = pin(latest_events.select("match_id").join(rejected.select("match_id"), "match_id", "left_anti"))
+    # No filter on the parsed body here: it would be moved before the join, so that every match's bodies are parsed.
+    refused = with_parsed_body(rows.join(loaded_ids, "match_id", "left_anti"))
+    rejected_ids = refused.select("match_id", "element", F.when(F.col("ok"), F.lower(F.col("e.id"))).alias("lid")).distinct().drop("element")
     matches = upsert_matches(feeds.match_feed, loaded_ids)
     lineups = (players.join(loaded_ids, "match_id", "left_semi").select(*LINEUPS_COLUMNS))
     match_events = normalize_events(current.join(loaded_ids, "match_id", "left_semi"))
-    return Load(loadable, current, entries, players, quarantine, rejected, loaded_ids, current_ids, matches,
-                lineups, match_events)
+    return Load(loadable, current, entries, players, quarantine, rejected, loaded_ids, keys.select("match_id", "id_key"),
+                rejected_ids, rows.join(loaded_ids, "match_id", "left_semi"), matches, lineups, match_events)
 
 
 def loaded_report(matches: DataFrame, match_events: DataFrame) -> DataFrame:

@@ -18,28 +18,31 @@ import hashlib
 import os
 import uuid
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import Load, build_load, loaded_report
-from touchline.plans.warehouse import PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
+from touchline.operators.ingest import Load, build_load, id_key, loaded_report, normalize_events, with_parsed_body
+from touchline.plans.warehouse import PART, PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
 
 GROWING_FEEDS = ["match_feed", "lineup_feed", "event_feed", "feed_files"]
 # Bumped whenever the stored table layout changes, so an older warehouse is never read back.
-WAREHOUSE_FORMAT = 4
+WAREHOUSE_FORMAT = 5
 
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
 Derived = Callable[[Load], DataFrame]
+# Materializes a DataFrame.
+Pin = Callable[[DataFrame], DataFrame]
 
 # Large tables are clustered by match when written, so readers prune row groups by match_id;
 # the per-match reports are small and written as they come.
 TABLE_KEYS = {
-    "current_ids": ["match_id"],
+    "rejected_ids": ["match_id"],
     "lineups": ["match_id", "player_id"],
     "match_events": ["match_id", "idx"],
 }
@@ -108,63 +111,89 @@ def touched_matches(feeds: Feeds, since: dt.datetime) -> DataFrame:
     return ids[0].unionByName(ids[1]).unionByName(ids[2]).distinct()
 
 
-def load_tables(load: Load, derived: dict[str, Derived] | None = None,
-                pin: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Every table the load keeps, each keyed by match_id.
+@contextmanager
+def kept_rows(spark: SparkSession):
+    """A function that keeps a DataFrame as files in the shared folder until the block ends.
 
-    With derived tables, the typed tables are pinned first (``pin``) so each derived table reads
-    them instead of deriving them again from the event bodies.
+    Unlike a checkpoint's, the size of files is known to the planner, so small tables are broadcast to large ones.
     """
-    if derived and pin is not None:
-        load = replace(load, matches=pin(load.matches), lineups=pin(load.lineups),
-                       match_events=pin(load.match_events))
-    tables = {
+    folder = shared_dir(spark, "touchline-load")
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def load_tables(load: Load) -> dict[str, DataFrame]:
+    """Every table the load keeps, each keyed by match_id; of ``match_events`` the rows that :func:`typed_events` takes."""
+    return {
         "matches": load.matches,
         "lineups": load.lineups,
-        "match_events": load.match_events,
+        "match_events": load.loaded_rows,
         "quarantine": load.quarantine,
         "rejected_matches": load.rejected,
-        "current_ids": load.current_ids,
+        "rejected_ids": load.rejected_ids,
     }
-    for name, fn in (derived or {}).items():
-        tables[name] = fn(load)
-    return tables
 
 
-def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame,
-                  derived: dict[str, Derived] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The matches to rebuild and their new rows in every kept table.
+def typed_events(rows: DataFrame) -> DataFrame:
+    """Rows of ``match_events`` from the feed's rows of whole partitions: copies go and bodies are parsed where they are written."""
+    return normalize_events(with_parsed_body(rows.distinct()), PART)
+
+
+def known_event_ids(wh: Warehouse) -> DataFrame | None:
+    """match_id, lid: lower-cased ids of the current rows that the last commit covers, of loaded and rejected matches."""
+    loaded, rejected = wh.read("match_events"), wh.read("rejected_ids")
+    return None if rejected is None else loaded.select("match_id", F.col("id").alias("lid")).unionByName(rejected.where("lid is not null"))
+
+
+def scoped_update(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame, pin: Pin) -> tuple[DataFrame, Load]:
+    """The matches to rebuild and their load.
 
     Only the touched matches' event bodies are parsed. The duplicate-id test still spans all matches
-    through the committed ``current_ids`` table; an untouched match that shares an id with a
+    through the committed tables; an untouched match that shares an id with a
     touched match (before or after its update) can change its gate outcome, so it joins the scope,
     and this repeats until no further match is drawn in. Every other match keeps its rows.
     """
-    old_ids = wh.read("current_ids")
-    pin = pin_rows(spark)
+    old_ids = known_event_ids(wh)
+    old_keys = old_ids.select("match_id", id_key(F.col("lid")).alias("id_key"))
     scope = pin(touched.select("match_id").distinct())
     while True:
-        known = old_ids.join(scope, "match_id", "left_anti")
-        load = build_load(feeds.narrowed(scope), pin=pin_rows(spark), scope=scope, known_ids=known)
-        scope_ids = load.current_ids.select("lid").unionByName(
-            old_ids.join(scope, "match_id", "left_semi").select("lid"))
-        extra = known.join(scope_ids, "lid", "left_semi").select("match_id").distinct()
+        load = build_load(feeds.narrowed(scope), pin=pin, scope=scope, known_ids=old_ids.join(scope, "match_id", "left_anti"))
+        scope_keys = load.id_keys.unionByName(old_keys.join(scope, "match_id", "left_semi")).select("id_key")
+        extra = old_keys.join(scope, "match_id", "left_anti").join(scope_keys, "id_key", "left_semi").select("match_id").distinct()
         if extra.isEmpty():
-            break
+            return scope, load
         scope = pin(scope.unionByName(extra).distinct())
-    return scope, load_tables(load, derived, pin_rows(spark))
 
 
 def apply_feeds(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataFrame | None,
                 cutoff: dt.datetime | None = None, derived: dict[str, Derived] | None = None,
                 files: dict[str, str] | None = None) -> int:
-    """Commit the load of ``feeds``: complete on the first run, else rebuilding only ``touched`` matches."""
-    keys = season_key(feeds.match_feed)
-    if wh.last_commit() is None or touched is None or wh.read("current_ids") is None:
-        tables = load_tables(build_load(feeds, pin=pin_rows(spark)), derived, pin_rows(spark))
-        return wh.commit(tables, keys, cutoff, TABLE_KEYS, files=files)
-    scope, tables = scoped_update(spark, wh, feeds, touched, derived)
-    return wh.commit(tables, keys, cutoff, TABLE_KEYS, scope=scope, files=files)
+    """Commit the load of ``feeds``: complete on the first run, else rebuilding only ``touched`` matches.
+
+    Derived tables are made of the tables as written.
+    """
+    with kept_rows(spark) as pin:
+        scope = None
+        if wh.last_commit() is None or touched is None or known_event_ids(wh) is None:
+            load = build_load(feeds, pin=pin)
+        else:
+            scope, load = scoped_update(spark, wh, feeds, touched, pin)
+
+        def derive(written: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+            loaded = replace(load, **{name: written(name) for name in ("matches", "lineups", "match_events")})
+            return {name: table(loaded) for name, table in (derived or {}).items()}
+
+        return wh.commit(load_tables(load), season_key(feeds.match_feed), cutoff, TABLE_KEYS, scope=scope, files=files,
+                         finish={"match_events": typed_events}, derive=derive)
 
 
 def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: dt.datetime | None = None) -> int:
@@ -215,6 +244,13 @@ def follow_single_files(spark: SparkSession, feeds: Feeds, warehouse_root: str)
 
     The matches of every file that is new, changed or gone since the last commit are rebuilt, whatever its time.
     """
+    with kept_rows(spark) as keep:
+        # Files are opened and parsed once; the load goes over their rows several times.
+        feeds = replace(feeds, feed_files=keep(feeds.feed_files))
+        return _follow_single_files(spark, feeds, warehouse_root, keep)
+
+
+def _follow_single_files(spark: SparkSession, feeds: Feeds, warehouse_root: str, keep: Pin) -> Warehouse:
     wh = Warehouse(spark, warehouse_root)
     listing = feeds.feed_files.where("kind in ('matches', 'events', 'lineups')").selectExpr(
         "path", "concat(size_bytes, ':', unix_micros(fetched_at)) as stamp")
@@ -222,6 +258,7 @@ def follow_single_files(spark: SparkSession, feeds: Feeds, warehouse_root: str)
     taken = (wh.last_commit() or {}).get("files")
     if taken == files:
         return wh
+    feeds = replace(feeds, **{name: keep(getattr(feeds, name)) for name in ("match_feed", "lineup_feed", "event_feed")})
     touched = None
     if taken is not None:
         changed = spark.createDataFrame([(path,) for path, _ in files.items() ^ taken.items()], "source_file string").distinct()

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ PARTITIONS = "match_partitions"
 #: Parts that a season's matches are divided into; a change of one match rewrites one of them.
 MATCH_BUCKETS = 8
 
+#: From the rows of whole partitions, with their partition, to the rows to write.
+Finish = Callable[[DataFrame], DataFrame]
+
 
 def season_key(match_feed: DataFrame) -> DataFrame:
     """match_id -> partition value: the competition-season of the match's earliest listing and the match's bucket."""
@@ -75,24 +79,33 @@ class Warehouse:
         commit = self.last_commit()
         if commit is None or table not in commit["tables"]:
             return None
-        entry = commit["tables"][table]
-        schema = T.StructType.fromJson(json.loads(entry["schema"]))
-        parts = entry["parts"] if partitions is None else {p: v for p, v in entry["parts"].items() if p in partitions}
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        paths = [f"{self.snapshot_path(table, v)}/{PART}={p}" for p, v in sorted(parts.items())]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._rows(commit["tables"][table], table, partitions).drop(PART)
 
-    def _write(self, name: str, df: DataFrame, snap: str, keys: list[str]) -> dict:
+    def _write(self, name: str, df: DataFrame, snap: str, keys: list[str], finish: Finish | None = None) -> dict:
         # One file for each partition, with each match's rows together, so readers prune row groups by match_id.
-        out = df.repartition(PART).sortWithinPartitions(PART, *keys)
-        out.write.partitionBy(PART).parquet(self.snapshot_path(name, snap))
+        out = df.repartition(PART)
+        out = (finish(out) if finish else out).sortWithinPartitions(PART, *keys)
+        out.write.mode("append").option("compression", "zstd").partitionBy(PART).parquet(self.snapshot_path(name, snap))
         written = [d.split("=", 1)[1] for d in self._subdirs(self.snapshot_path(name, snap)) if d.startswith(f"{PART}=")]
-        return {p: snap for p in written}
+        return {"schema": out.drop(PART).schema.json(), "parts": {p: snap for p in written}}
+
+    def _rows(self, entry: dict, table: str, partitions: list[str] | None = None) -> DataFrame:
+        """Rows of the table that a record's ``entry`` describes (optionally only some partitions), with their partition."""
+        schema = T.StructType.fromJson(json.loads(entry["schema"])).add(PART, "string")
+        parts = entry["parts"] if partitions is None else {p: v for p, v in entry["parts"].items() if p in partitions}
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        found = None
+        for snap in sorted(set(parts.values())):
+            top = self.snapshot_path(table, snap)
+            rows = self.spark.read.schema(schema).option("basePath", top).parquet(*[f"{top}/{PART}={p}" for p, v in sorted(parts.items()) if v == snap])
+            found = rows if found is None else found.unionByName(rows)
+        return found
 
     def commit(self, tables: dict[str, DataFrame], keys: DataFrame, cutoff: dt.datetime | None,
                sort_by: dict[str, list[str]], scope: DataFrame | None = None,
-               files: dict[str, str] | None = None) -> int:
+               files: dict[str, str] | None = None, finish: dict[str, Finish] | None = None,
+               derive: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]] | None = None) -> int:
         """Write the next snapshot and record it. Returns the snapshot number.
 
         ``tables`` hold rows keyed by match_id; ``keys`` maps match_id to its partition. With
@@ -100,35 +113,50 @@ class Warehouse:
         hold a scope match are rewritten (their other matches' rows copied over), and every other
         partition is kept where it is, named again by the new record. Without it, ``tables`` are complete.
         ``files`` are the feed files that the snapshot covers.
+
+        ``finish`` makes a table's rows of those given, when all of a match are in one place. ``derive`` gives further
+        tables from those written before; it gets a function that reads the new rows of a table by its name.
         """
         prev = self.last_commit()
         number = (prev["snapshot"] + 1) if prev else 1
         snap = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         record_tables = {}
-        if scope is None or prev is None:
-            part_map = keys.select("match_id", PART)
-            touched = None
-        else:
+        touched = None
+        part_map = keys.select("match_id", PART)
+        if scope is not None and prev is not None:
             old_map = self.read(PARTITIONS).withColumnRenamed("match_part", PART)
             new_rows = keys.join(scope, "match_id", "left_semi").select("match_id", PART)
             part_map = old_map.join(scope, "match_id", "left_anti").unionByName(new_rows)
             touched = sorted({r[0] for r in old_map.join(scope, "match_id", "left_semi").select(PART)
                               .unionByName(new_rows.select(PART)).distinct().collect()})
-        part_map = part_map.checkpoint(eager=True)
-        for name, df in tables.items():
-            rows = df
-            carried = {}
+        # The map keeps the partition inside the files too (partitionBy moves the column to the path).
+        record_tables[PARTITIONS] = self._write(
+            PARTITIONS, part_map.select("match_id", F.col(PART).alias("match_part"), PART), snap, ["match_id"])
+        # Read back as files, whose size tells the planner that it can be broadcast.
+        part_map = self._rows(record_tables[PARTITIONS], PARTITIONS).select("match_id", PART)
+
+        def write(name: str, df: DataFrame) -> None:
+            carried, order, made_of = {}, sort_by.get(name, []), (finish or {}).get(name)
+            rows = df.join(part_map, "match_id")
             if touched is not None and name in prev["tables"]:
-                old = self.read(name, touched)
-                rows = old.join(scope, "match_id", "left_anti").unionByName(df)
+                old = self._rows(prev["tables"][name], name, touched).drop(PART).join(scope, "match_id", "left_anti").join(part_map, "match_id")
                 carried = {p: v for p, v in prev["tables"][name]["parts"].items() if p not in touched}
-            placed = rows.join(part_map, "match_id")
-            parts = self._write(name, placed, snap, sort_by.get(name, []))
-            record_tables[name] = {"schema": df.schema.json(), "parts": {**carried, **parts}}
-        # The map keeps the partition inside the files too (partitionBy moves the column to the path).
-        stored = part_map.select("match_id", F.col(PART).alias("match_part"), PART)
-        record_tables[PARTITIONS] = {"schema": stored.drop(PART).schema.json(),
-                                     "parts": self._write(PARTITIONS, stored, snap, ["match_id"])}
+                if made_of:  # old rows are finished: they get a file of their own in each partition
+                    self._write(name, old, snap, order)
+                else:
+                    rows = old.unionByName(rows)
+            entry = self._write(name, rows, snap, order, made_of)
+            record_tables[name] = {"schema": entry["schema"], "parts": {**carried, **entry["parts"]}}
+
+        def new_rows_of(name: str) -> DataFrame:
+            entry = record_tables[name]
+            new = self._rows({**entry, "parts": {p: v for p, v in entry["parts"].items() if v == snap}}, name).drop(PART)
+            return new if touched is None else new.join(scope, "match_id", "left_semi")
+
+        for name, df in tables.items():
+            write(name, df)
+        for name, df in (derive(new_rows_of) if derive else {}).items():
+            write(name, df)
         if prev is not None:
             for name, entry in prev["tables"].items():
                 record_tables.setdefault(name, entry)

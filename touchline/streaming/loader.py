@@ -18,6 +18,8 @@ query resumes at the first uncommitted batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,8 +84,8 @@ class StreamingLoader:
         self.catalog = catalog
         self.derived = derived or {}
 
-    def landed(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """What has landed so far for one feed (of the given buckets), with its declared schema."""
+    def landed(self, name: str, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
+        """What has landed so far for one feed (of the given buckets or with one batch), with its declared schema."""
         path = f"{self.wh.root}/{LANDING}/{name}"
         schema = FEED_SCHEMAS[name]
         if not is_folder(self.spark, path):
@@ -91,6 +93,8 @@ class StreamingLoader:
         rows = self.spark.read.schema(T.StructType([*schema.fields, *LANDING_KEYS.fields])).parquet(path)
         if buckets is not None:
             rows = rows.where(F.col("bucket").isin(buckets))
+        if batch_id is not None:
+            rows = rows.where(F.col("batch") == batch_id)
         return rows.select(*schema.fieldNames())
 
     def feeds(self, match_ids: DataFrame | None = None) -> Feeds:
@@ -101,14 +105,14 @@ class StreamingLoader:
         return Feeds(catalog=self.catalog, narrow=self.feeds, **{name: self.landed(name, buckets) for name in STREAMED})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch = batch.persist()
         for name in STREAMED:
             (batch.where(F.col("src") == name).select(*FEED_SCHEMAS[name].fieldNames(), match_bucket())
-             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.wh.root}/{LANDING}/{name}/batch={batch_id:010d}"))
-        touched = batch.where(F.col("match_id").isNotNull()).select("match_id").distinct()
-        apply_feeds(spark, self.wh, self.feeds(), touched, None, self.derived)
-        batch.unpersist()
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+             .partitionBy("bucket").parquet(f"{self.wh.root}/{LANDING}/{name}/batch={batch_id:010d}"))
+        # The landed files are read from here on: the batch itself would be read from its source again.
+        landed = [self.landed(name, batch_id=batch_id).select("match_id") for name in STREAMED]
+        touched = reduce(DataFrame.unionByName, landed).where("match_id is not null").distinct()
+        apply_feeds(self.spark, self.wh, self.feeds(), touched, None, self.derived)
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
         """Run the stream until it has processed everything available (or keep running)."""
