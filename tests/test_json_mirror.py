@@ -140,3 +140,18 @@ def test_files_with_old_times_are_taken_in_later(spark, tmp_path):
     listing.write_text("[]")
     os.utime(listing, (stamp - 1000, stamp - 1000))
     assert report() == []
+
+
+def test_files_are_listed_by_folder_and_not_one_by_one(spark, tmp_path):
+    for folder in ("events", "lineups", "matches/1"):
+        (tmp_path / folder).mkdir(parents=True)
+        for i in range(40):
+            (tmp_path / folder / f"{i}.json").write_text("[]")
+    (tmp_path / "competitions.json").write_text("[]")
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        json_files.read_mirror(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Spark starts a job to list more than 32 paths.
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")

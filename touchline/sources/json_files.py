@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,11 @@ def _relative(root: str) -> F.Column:
     return F.regexp_extract(_meta_path(), r"((competitions|matches|events|lineups)(/[^/]+)*\.json)$", 1)
 
 
+def _json_files(reader: DataFrameReader) -> DataFrameReader:
+    """For reading all JSON files below a folder. A pattern in the path would make each file a path to be listed by itself."""
+    return reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+
+
 def _body_schema(feed_schema: T.StructType, drop: set[str]) -> T.StructType:
     return T.StructType([f for f in feed_schema.fields if f.name not in drop])
 
@@ -47,8 +52,8 @@ def read_competitions(spark: SparkSession, root: str) -> DataFrame:
 def read_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every match element of every ``matches/*/*.json`` file, as match_feed rows."""
     schema = _body_schema(MATCH_FEED, {"source_file", "fetched_at"})
-    raw = (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
-           .json(f"{root}/matches/*/*.json"))
+    raw = (_json_files(spark.read).schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+           .json(f"{root}/matches"))
     return raw.select(*[
         _relative(root).alias("source_file") if f.name == "source_file"
         else _meta_time().alias("fetched_at") if f.name == "fetched_at"
@@ -59,8 +64,8 @@ def read_matches(spark: SparkSession, root: str) -> DataFrame:
 def read_lineups(spark: SparkSession, root: str) -> DataFrame:
     """Every team entry of every ``lineups/*.json`` file, as lineup_feed rows (match id from the name)."""
     schema = _body_schema(LINEUP_FEED, {"match_id", "source_file", "fetched_at"})
-    raw = (spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST")
-           .json(f"{root}/lineups/*.json"))
+    raw = (_json_files(spark.read).schema(schema).option("multiLine", True).option("mode", "FAILFAST")
+           .json(f"{root}/lineups"))
     return raw.select(
         F.regexp_extract(_meta_path(), r"/([0-9]+)\.json$", 1).cast("bigint").alias("match_id"),
         _relative(root).alias("source_file"), _meta_time().alias("fetched_at"),
@@ -75,7 +80,7 @@ def read_events(spark: SparkSession, root: str, xg_key: str = XG_KEY) -> DataFra
     An empty array yields no rows. ``xg_key`` is the name that the files give a shot's xG; in the rows
     it is ``provider_xg``.
     """
-    files = spark.read.text(f"{root}/events/*.json", wholetext=True).select(
+    files = _json_files(spark.read).text(f"{root}/events", wholetext=True).select(
         F.regexp_extract(_meta_path(), r"/([0-9]+)\.json$", 1).cast("bigint").alias("match_id"),
         _relative(root).alias("source_file"), _meta_time().alias("fetched_at"),
         "value", F.from_json("value", "array<string>").alias("elements"))
@@ -91,7 +96,7 @@ def read_file_listing(spark: SparkSession, root: str) -> DataFrame:
 
     Only file metadata is read; the binary-file source skips the content column when it is not selected.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    files = (_json_files(spark.read.format("binaryFile"))
              .load(root).select("path", "length", "modificationTime"))
     rel = F.regexp_extract("path", r"((competitions|matches|events|lineups)(/[^/]+)*\.json)$", 1)
     kind = F.regexp_extract(rel, r"^([a-z]+)", 1)
