@@ -172,6 +172,18 @@ def test_a_load_keeps_the_bodies_of_suspect_rows_only(spark):
     feeds = one_match(spark, 1, [event(1, 1, "Pass"), event(2, 2, "Pass"), event(2, 3, "Pass"), event(4, 4, "Pass"), event(5, 4, "Pass"), cut_off])
     kept = []
     load = build_load(feeds, pin=lambda df: kept.append(df) or df)
-    assert [sorted(r["element"] for r in df.collect()) for df in kept if "body" in df.columns] == [[1, 2, 3, 4, 5]]
+    assert [sorted(r["element"] for r in df.collect()) for df in kept if "body" in df.columns] == []
     assert sorted((r["element"], r["reason"]) for r in load.quarantine.collect()) == [
         (1, "duplicate id"), (2, "duplicate id"), (3, "duplicate index"), (4, "duplicate index"), (5, "malformed")]
+
+
+def test_matches_that_share_all_their_ids_are_refused_without_keeping_bodies(spark):
+    events, kept = [event(n, n, "Pass") for n in range(1, 4)], []
+    feeds = make_feeds(spark, matches=[match_row(m, at(0)) for m in (1, 2)], lineups=standard_lineups(1, at(5)) + standard_lineups(2, at(5)),
+                       events=[row for m in (1, 2) for row in event_rows(m, at(10), events) * 2],
+                       files=[file_row(kind, m, at(10)) for m in (1, 2) for kind in ("events", "lineups")])
+    load = build_load(feeds, pin=lambda df: kept.append(df) or df)
+    assert not [df.columns for df in kept if "body" in df.columns]
+    assert sorted((r["match_id"], r["element"], r["reason"], json.loads(r["body"])["id"]) for r in load.quarantine.collect()) == [
+        (m, n - 1, "duplicate id", uid(n)) for m in (1, 2) for n in range(1, 4)]
+    assert sorted(tuple(r) for r in load.rejected.collect()) == [(1, "bad event rows", 3), (2, "bad event rows", 3)]

@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.events import (
@@ -34,7 +35,8 @@ from touchline.functions.events import (
 from touchline.schemas import LINEUPS_COLUMNS, MATCH_EVENTS_COLUMNS, MATCHES_COLUMNS
 from touchline.sources.feeds import Feeds
 
-QUARANTINE_REASONS = ["malformed", "missing field", "bad id", "bad timestamp", "duplicate id", "duplicate index"]
+DUPLICATE_ID, DUPLICATE_INDEX = "duplicate id", "duplicate index"
+QUARANTINE_REASONS = ["malformed", "missing field", "bad id", "bad timestamp", DUPLICATE_ID, DUPLICATE_INDEX]
 REJECT_NO_LINEUP = "no line-up"
 REJECT_BAD_EVENTS = "bad event rows"
 REJECT_REPEATED_PLAYER = "repeated player"
@@ -139,82 +141,86 @@ def _own_faults(e: Column) -> list[Column]:
 
 
 def id_key(lid: Column) -> Column:
-    """A lower-cased event id as 64 bits, to find ids that may be equal without moving their text."""
-    return F.xxhash64(lid)
+    """A lower-cased event id in few bytes that no other id has: 16 for a canonical one, more for any other text."""
+    return (F.when(lid.rlike(UUID_PATTERN), F.unhex(F.replace(lid, F.lit("-"))))
+            .otherwise(F.concat(F.lit("not canonical id: "), lid).cast("binary")))
 
 
 def event_keys(rows: DataFrame) -> DataFrame:
-    """What tells whether a current row may be bad, without its body: match_id, element, faulty, id_key, index.
+    """What tells whether a current row is bad, without its body: match_id, element, faulty, lid, index.
 
     ``faulty`` rows are bad by themselves; the others are if another row has their id or, in their match, their index.
     """
-    e, lid = F.col("e"), F.lower(F.col("e.id"))
+    e = F.col("e")
     return with_parsed_body(rows).select(
         "match_id", "element", (~F.col("ok") | F.coalesce(*_own_faults(e)).isNotNull()).alias("faulty"),
-        F.when(F.col("ok") & lid.isNotNull(), id_key(lid)).alias("id_key"),
-        F.when(F.col("ok"), e["index"]).alias("index"))
+        F.when(F.col("ok"), F.lower(e["id"])).alias("lid"), F.when(F.col("ok"), e["index"]).alias("index"))
 
 
-def suspect_rows(keys: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
-    """match_id and element of every row that is bad, and perhaps of a few others whose keys share a hash.
+def repeated_ids(keys: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
+    """id_key of every id that several rows have.
 
-    Every row of a repeated id or index is among them, so whether a suspect is bad shows among the suspects alone.
+    ``known_ids`` (match_id, lid) lists the lower-cased ids of current rows of matches outside ``keys`` (kept from an
+    earlier run), so the test still spans every match.
     """
-    both = F.array_compact(F.array("id_key", F.when(F.col("index").isNotNull(), F.xxhash64("match_id", "index"))))
-    keyed = keys.select("match_id", "element", F.explode(both).alias("key"))
-    everywhere = keyed
+    ids = keys.select("match_id", "element", "lid")
     if known_ids is not None:
-        everywhere = keyed.unionByName(known_ids.select("match_id", F.lit(-1).alias("element"), id_key(F.col("lid")).alias("key")))
-    # Copies of a row have its match and element, so they alone do not make a key repeated.
-    repeated = (everywhere.groupBy("key")
-                .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("match_id", "element") for f in (F.min, F.max)])
-                .where("min_match_id <> max_match_id or min_element <> max_element").select("key"))
-    return (keyed.join(repeated, "key", "left_semi").select("match_id", "element")
-            .unionByName(keys.where("faulty").select("match_id", "element")).distinct())
+        ids = ids.unionByName(known_ids.select("match_id", F.lit(-1).alias("element"), "lid"))
+    # Copies of a row have its match and element, so they alone do not make an id repeated.
+    return (ids.where("lid is not null").groupBy(id_key(F.col("lid")).alias("id_key"))
+            .agg(*[f(c).alias(f"{f.__name__}_{c}") for c in ("match_id", "element") for f in (F.min, F.max)])
+            .where("min_match_id <> max_match_id or min_element <> max_element").select("id_key"))
+
+
+def bad_rows(keys: DataFrame, repeated: DataFrame) -> DataFrame:
+    """match_id and element of every bad row, once or more: with the reason if other rows give it, with NULL if its body does."""
+    ids = keys.where("lid is not null").select("match_id", "element", id_key(F.col("lid")).alias("id_key"))
+    same_index = Window.partitionBy("match_id", "index")
+    indexes = (keys.where("index is not null").select("match_id", "element", "index")
+               .withColumn("repeated", F.min("element").over(same_index) != F.max("element").over(same_index)).where("repeated"))
+    found = [(ids.join(repeated, "id_key", "left_semi"), F.lit(DUPLICATE_ID)), (indexes, F.lit(DUPLICATE_INDEX)),
+             (keys.where("faulty"), F.lit(None).cast("string"))]
+    return reduce(DataFrame.unionByName, [df.select("match_id", "element", reason.alias("reason")) for df, reason in found])
 
 
-def quarantine_bad_events(parsed: DataFrame, known_ids: DataFrame | None = None) -> DataFrame:
-    """Current event rows that cannot be loaded, one row per row and reason.
+def rows_to_quarantine(rows: DataFrame, bad: DataFrame) -> DataFrame:
+    """What :func:`quarantine_bad_events` takes: the feed's rows of matches with bad rows, and the reasons that other rows give.
+
+    The two only meet where a match's rows are in one place, so that no join has to move the bodies.
+    """
+    reasons = bad.where("reason is not null").select(
+        "match_id", F.lit(None).cast("timestamp").alias("fetched_at"), "element", F.lit(None).cast("string").alias("body"), "reason")
+    return (rows.join(bad.select("match_id").distinct(), "match_id", "left_semi").where("element is not null")
+            .withColumn("reason", F.lit(None).cast("string")).unionByName(reasons))
+
 
-    ``parsed`` is the output of :func:`with_parsed_body` over the current rows of all loadable
-    matches, or over those of them that :func:`suspect_rows` names. Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
+def quarantine_bad_events(rows: DataFrame, *others: str) -> DataFrame:
+    """Current event rows that cannot be loaded, one row per row and reason; ``others`` are columns that tell matches apart and stay.
+
+    Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
     duplicate id (lower-cased id on another current row of any match) and duplicate index (index on
     another current row of the same match). Every row of a repeated group is listed.
-
-    ``known_ids`` (match_id, lid) lists the lower-cased ids of current rows of matches outside
-    ``parsed`` (kept from an earlier run), so the duplicate-id test still spans every match.
     """
-    good = parsed.where("ok")
-    ids = good.select(F.lower(F.col("e.id")).alias("lid")).where(F.col("lid").isNotNull())
-    if known_ids is not None:
-        ids = ids.unionByName(known_ids.join(ids, "lid", "left_semi").select("lid"))
-    dup_ids = (ids.groupBy("lid").count().where("count > 1").select("lid", F.lit(True).alias("dup_id")))
-    dup_idx = (good.select("match_id", F.col("e.index").alias("index")).where(F.col("index").isNotNull())
-               .groupBy("match_id", "index").count().where("count > 1")
-               .select("match_id", "index", F.lit(True).alias("dup_index")))
-    e = F.col("e")
-    flagged = (parsed
-               .withColumn("lid", F.lower(e["id"]))
-               .withColumn("index", e["index"])
-               .join(dup_ids, "lid", "left")
-               .join(dup_idx, ["match_id", "index"], "left"))
+    element = Window.partitionBy(*others, "match_id", "element")
+    marked = rows.distinct()
+    for name, reason in (("dup_id", DUPLICATE_ID), ("dup_index", DUPLICATE_INDEX)):
+        marked = marked.withColumn(name, F.max(F.col("reason") == reason).over(element))
     reasons = F.when(~F.col("ok"), F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(
-        *_own_faults(e),
-        F.when(F.col("dup_id"), F.lit("duplicate id")),
-        F.when(F.col("dup_index"), F.lit("duplicate index")),
+        *_own_faults(F.col("e")),
+        F.when(F.col("dup_id"), F.lit(DUPLICATE_ID)),
+        F.when(F.col("dup_index"), F.lit(DUPLICATE_INDEX)),
     )))
-    return flagged.select(
-        "match_id", "element", "fetched_at", F.explode(reasons).alias("reason"), "body",
-    )
+    return with_parsed_body(marked.where("reason is null").drop("reason")).select(
+        "match_id", "element", "fetched_at", F.explode(reasons).alias("reason"), "body", *others)
 
 
-def rejected_matches(loadable: DataFrame, lineup_feed: DataFrame, quarantine: DataFrame,
+def rejected_matches(loadable: DataFrame, lineup_feed: DataFrame, bad: DataFrame,
                      players: DataFrame) -> DataFrame:
-    """Every loadable match refused by the load gate, once per reason: match_id, reason, bad_rows."""
+    """Every loadable match refused by the load gate, once per reason: match_id, reason, bad_rows. ``bad`` is as from :func:`bad_rows`."""
     ids = loadable.select("match_id")
     no_lineup = (ids.join(lineup_feed.select("match_id"), "match_id", "left_anti")
                  .select("match_id", F.lit(REJECT_NO_LINEUP).alias("reason"), F.lit(0).cast("bigint").alias("bad_rows")))
-    bad_events = (quarantine.groupBy("match_id").agg(F.count_distinct("element").alias("bad_rows"))
+    bad_events = (bad.groupBy("match_id").agg(F.count_distinct("element").alias("bad_rows"))
                   .select("match_id", F.lit(REJECT_BAD_EVENTS).alias("reason"), "bad_rows"))
     repeated = (players.where(F.col("player_id").isNotNull())
                 .groupBy("match_id", "player_id").count().where("count > 1")
@@ -279,10 +285,11 @@ class Load:
     lineup_entries: DataFrame    # current line-up team entries of loadable matches
     players: DataFrame           # current line-up players of loadable matches
     quarantine: DataFrame        # match_id, element, fetched_at, reason, body
+    to_quarantine: DataFrame     # what quarantine is made of, see rows_to_quarantine
     rejected: DataFrame          # match_id, reason, bad_rows
     loaded_ids: DataFrame        # match_id
     id_keys: DataFrame           # match_id, id_key: of the ids of well-formed current rows
-    rejected_ids: DataFrame      # match_id, lid: lower-cased ids of rejected matches' current rows, NULL where there is none
+    rejected_ids: DataFrame      # match_id, element, lid: lower-cased ids of rejected matches' current rows, with the feed's copies
     loaded_rows: DataFrame       # match_id, fetched_at, element, body of loaded matches, with the feed's copies
     matches: DataFrame
     lineups: DataFrame
@@ -293,8 +300,8 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
                scope: DataFrame | None = None, known_ids: DataFrame | None = None) -> Load:
     """Plan a load of the feeds (nothing runs until an output is used).
 
-    Event bodies are large, so no step but the output moves or keeps them: bad rows are found by short keys, and only
-    the bodies of suspect rows are fetched. ``pin`` materializes the keys and the small tables that later steps depend
+    Event bodies are large, so no step but the output moves or keeps them: bad rows are found by short keys, however
+    many there are. ``pin`` materializes the keys and the small tables that later steps depend
     on; one that keeps them as files lets the planner see their size and broadcast them to the event rows. Without
     it, the plan stays fully lazy.
     ``scope`` (match_id) restricts the plan to those matches, so only their bodies are parsed;
@@ -311,20 +318,18 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
     entries = current_lineup_entries(feeds.lineup_feed, latest_events)
     players = lineup_players(entries)
     keys = pin(event_keys(rows))
-    suspects = pin(suspect_rows(keys, known_ids))
-    bodies = pin(rows.join(suspects, ["match_id", "element"], "left_semi").distinct())
-    quarantine = quarantine_bad_events(with_parsed_body(bodies), known_ids)
-    rejected = rejected_matches(latest_events, feeds.lineup_feed, quarantine, players)
+    placed = keys.where("element is not null")
+    bad = pin(bad_rows(placed, pin(repeated_ids(placed, known_ids))))
+    to_quarantine = rows_to_quarantine(rows, bad)
+    rejected = rejected_matches(latest_events, feeds.lineup_feed, bad, players)
     # One row per match: small, and every table below depends on it.
     loaded_ids = pin(latest_events.select("match_id").join(rejected.select("match_id"), "match_id", "left_anti"))
-    # No filter on the parsed body here: it would be moved before the join, so that every match's bodies are parsed.
-    refused = with_parsed_body(rows.join(loaded_ids, "match_id", "left_anti"))
-    rejected_ids = refused.select("match_id", "element", F.when(F.col("ok"), F.lower(F.col("e.id"))).alias("lid")).distinct().drop("element")
+    rejected_ids = keys.join(loaded_ids, "match_id", "left_anti").select("match_id", "element", "lid")
     matches = upsert_matches(feeds.match_feed, loaded_ids)
     lineups = (players.join(loaded_ids, "match_id", "left_semi").select(*LINEUPS_COLUMNS))
     match_events = normalize_events(current.join(loaded_ids, "match_id", "left_semi"))
-    return Load(loadable, current, entries, players, quarantine, rejected, loaded_ids, keys.select("match_id", "id_key"),
-                rejected_ids, rows.join(loaded_ids, "match_id", "left_semi"), matches, lineups, match_events)
+    return Load(loadable, current, entries, players, quarantine_bad_events(to_quarantine), to_quarantine, rejected, loaded_ids,
+                keys.where("lid is not null").select("match_id", id_key(F.col("lid")).alias("id_key")), rejected_ids, rows.join(loaded_ids, "match_id", "left_semi"), matches, lineups, match_events)
 
 
 def loaded_report(matches: DataFrame, match_events: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import Load, build_load, id_key, loaded_report, normalize_events, with_parsed_body
+from touchline.operators.ingest import Load, build_load, id_key, loaded_report, normalize_events, quarantine_bad_events, with_parsed_body
 from touchline.plans.warehouse import PART, PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
@@ -132,12 +132,12 @@ def kept_rows(spark: SparkSession):
 
 
 def load_tables(load: Load) -> dict[str, DataFrame]:
-    """Every table the load keeps, each keyed by match_id; of ``match_events`` the rows that :func:`typed_events` takes."""
+    """Every table the load keeps, each keyed by match_id; of those in ``FINISH`` the rows that it takes."""
     return {
         "matches": load.matches,
         "lineups": load.lineups,
         "match_events": load.loaded_rows,
-        "quarantine": load.quarantine,
+        "quarantine": load.to_quarantine,
         "rejected_matches": load.rejected,
         "rejected_ids": load.rejected_ids,
     }
@@ -148,6 +148,14 @@ def typed_events(rows: DataFrame) -> DataFrame:
     return normalize_events(with_parsed_body(rows.distinct()), PART)
 
 
+# Tables made where they are written, when all rows of a match are in one place, so that bodies move once.
+FINISH = {
+    "match_events": typed_events,
+    "quarantine": lambda rows: quarantine_bad_events(rows, PART),
+    "rejected_ids": lambda rows: rows.distinct().drop("element"),
+}
+
+
 def known_event_ids(wh: Warehouse) -> DataFrame | None:
     """match_id, lid: lower-cased ids of the current rows that the last commit covers, of loaded and rejected matches."""
     loaded, rejected = wh.read("match_events"), wh.read("rejected_ids")
@@ -193,7 +201,7 @@ def apply_feeds(spark: SparkSession, wh: Warehouse, feeds: Feeds, touched: DataF
             return {name: table(loaded) for name, table in (derived or {}).items()}
 
         return wh.commit(load_tables(load), season_key(feeds.match_feed), cutoff, TABLE_KEYS, scope=scope, files=files,
-                         finish={"match_events": typed_events}, derive=derive)
+                         finish=FINISH, derive=derive)
 
 
 def run_ingest(spark: SparkSession, feeds: Feeds, warehouse_root: str, cutoff: dt.datetime | None = None) -> int:
