@@ -1,5 +1,5 @@
-"""Plan shape: no Cartesian products or nested-loop joins, no Python UDFs, pruned scans, and every
-window over event rows partitioned by match."""
+"""Plan shape: no Cartesian products or nested-loop joins, no Python UDFs, pruned scans, every
+window over event rows partitioned by match, and event bodies kept out of hash tables."""
 
 import re
 
@@ -11,6 +11,8 @@ from touchline.operators import pressing as pr
 from touchline.operators import shots as sh
 from touchline.operators.constraints import duplicate_keys, invalid_values
 from touchline.operators.ingest import build_load
+from touchline.plans.ingest_job import FINISH, TABLE_KEYS
+from touchline.plans.warehouse import PART
 from touchline.sources.feeds import Feeds
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -66,3 +68,17 @@ def test_scan_reads_only_needed_columns(load, spark):
     assert scans
     for line in scans:
         assert "kick_off" not in line and "referee" not in line
+
+
+@pytest.mark.parametrize("table, sorts", [("match_events", 1), ("quarantine", 2)])
+def test_copies_go_where_bodies_are_written_without_hashing_them(spark, table, sorts):
+    rows = [(1, 0, '{"index": 1}'), (1, 0, '{"index": 1}'), (1, 0, '{"index": 2}'), (2, 0, None), (2, 0, None), (2, None, '{"index": 1}')]
+    given = (spark.createDataFrame([(*row, None, None, "c1_s1_b1") for row in rows],
+                                   f"match_id long, element long, body string, fetched_at timestamp, reason string, {PART} string")
+             .repartition(PART))
+    written = FINISH[table](given).sortWithinPartitions(PART, *TABLE_KEYS.get(table, []))
+    plan = executed_plan(written).split("Initial Plan")[0]
+    assert len(re.findall(r"\bSort \[", plan)) == sorts and "Aggregate" not in plan, plan
+    body = "raw" if table == "match_events" else "body"
+    assert sorted((r["match_id"], r[body] or "") for r in written.collect()) == [
+        (1, '{"index": 1}'), (1, '{"index": 2}'), (2, ""), (2, '{"index": 1}')]

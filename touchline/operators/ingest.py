@@ -94,6 +94,16 @@ def fetched_event_rows(event_feed: DataFrame, latest_events: DataFrame) -> DataF
             .select("match_id", "fetched_at", "element", "body"))
 
 
+def without_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows, ordered by ``keys`` where they are in one place.
+
+    Unlike a hash aggregate, which holds all rows with their bodies and then needs a sort as well, this sorts them once.
+    """
+    copies = Window.partitionBy(*keys).orderBy(*[c for c in rows.columns if c not in keys])
+    return (rows.withColumn("is_first", F.row_number().over(copies) == F.rank().over(copies))
+            .where("is_first").drop("is_first"))
+
+
 def with_parsed_body(rows: DataFrame) -> DataFrame:
     """Add ``ok`` (body is one JSON object) and ``e`` (the body parsed with the event schema)."""
     return rows.withColumn("ok", is_json_object(F.col("body"))).withColumn("e", parse_body(F.col("body")))
@@ -201,8 +211,9 @@ def quarantine_bad_events(rows: DataFrame, *others: str) -> DataFrame:
     duplicate id (lower-cased id on another current row of any match) and duplicate index (index on
     another current row of the same match). Every row of a repeated group is listed.
     """
-    element = Window.partitionBy(*others, "match_id", "element")
-    marked = rows.distinct()
+    keys = [*others, "match_id", "element"]
+    element = Window.partitionBy(*keys)
+    marked = without_copies(rows, *keys)
     for name, reason in (("dup_id", DUPLICATE_ID), ("dup_index", DUPLICATE_INDEX)):
         marked = marked.withColumn(name, F.max(F.col("reason") == reason).over(element))
     reasons = F.when(~F.col("ok"), F.array(F.lit("malformed"))).otherwise(F.array_compact(F.array(

@@ -25,7 +25,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.ingest import Load, build_load, id_key, loaded_report, normalize_events, quarantine_bad_events, with_parsed_body
+from touchline.operators.ingest import (
+    Load, build_load, id_key, loaded_report, normalize_events, quarantine_bad_events, with_parsed_body, without_copies,
+)
 from touchline.plans.warehouse import PART, PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.schemas import FEED_SCHEMAS
 from touchline.sources.feeds import Feeds
@@ -40,11 +42,12 @@ Derived = Callable[[Load], DataFrame]
 Pin = Callable[[DataFrame], DataFrame]
 
 # Large tables are clustered by match when written, so readers prune row groups by match_id;
-# the per-match reports are small and written as they come.
+# the per-match reports are small and written as they come. Events come in the order of their match and element already:
+# an order by index would sort their bodies again.
 TABLE_KEYS = {
     "rejected_ids": ["match_id"],
     "lineups": ["match_id", "player_id"],
-    "match_events": ["match_id", "idx"],
+    "match_events": ["match_id"],
 }
 
 
@@ -145,7 +148,7 @@ def load_tables(load: Load) -> dict[str, DataFrame]:
 
 def typed_events(rows: DataFrame) -> DataFrame:
     """Rows of ``match_events`` from the feed's rows of whole partitions: copies go and bodies are parsed where they are written."""
-    return normalize_events(with_parsed_body(rows.distinct()), PART)
+    return normalize_events(with_parsed_body(without_copies(rows, PART, "match_id", "element")), PART)
 
 
 # Tables made where they are written, when all rows of a match are in one place, so that bodies move once.
