@@ -70,7 +70,7 @@ def test_scan_reads_only_needed_columns(load, spark):
         assert "kick_off" not in line and "referee" not in line
 
 
-@pytest.mark.parametrize("table, sorts", [("match_events", 1), ("quarantine", 2)])
+@pytest.mark.parametrize("table, sorts", [("match_events", 1), ("quarantine", 1)])
 def test_copies_go_where_bodies_are_written_without_hashing_them(spark, table, sorts):
     rows = [(1, 0, '{"index": 1}'), (1, 0, '{"index": 1}'), (1, 0, '{"index": 2}'), (2, 0, None), (2, 0, None), (2, None, '{"index": 1}')]
     given = (spark.createDataFrame([(*row, None, None, "c1_s1_b1") for row in rows],

@@ -185,16 +185,16 @@ def repeated_ids(keys: DataFrame, known_ids: DataFrame | None = None) -> DataFra
 def bad_rows(keys: DataFrame, repeated: DataFrame) -> DataFrame:
     """match_id and element of every bad row, once or more: with the reason if other rows give it, with NULL if its body does."""
     ids = keys.where("lid is not null").select("match_id", "element", id_key(F.col("lid")).alias("id_key"))
-    same_index = Window.partitionBy("match_id", "index")
-    indexes = (keys.where("index is not null").select("match_id", "element", "index")
-               .withColumn("repeated", F.min("element").over(same_index) != F.max("element").over(same_index)).where("repeated"))
-    found = [(ids.join(repeated, "id_key", "left_semi"), F.lit(DUPLICATE_ID)), (indexes, F.lit(DUPLICATE_INDEX)),
+    indexes = keys.where("index is not null").select("match_id", "element", "index")
+    repeated_indexes = (indexes.groupBy("match_id", "index").agg(F.min("element").alias("first"), F.max("element").alias("last"))
+                        .where("first <> last"))
+    found = [(ids.join(repeated, "id_key", "left_semi"), F.lit(DUPLICATE_ID)), (indexes.join(repeated_indexes, ["match_id", "index"], "left_semi"), F.lit(DUPLICATE_INDEX)),
              (keys.where("faulty"), F.lit(None).cast("string"))]
     return reduce(DataFrame.unionByName, [df.select("match_id", "element", reason.alias("reason")) for df, reason in found])
 
 
 def rows_to_quarantine(rows: DataFrame, bad: DataFrame) -> DataFrame:
-    """What :func:`quarantine_bad_events` takes: the feed's rows of matches with bad rows, and the reasons that other rows give.
+    """What :func:`bad_events` takes: the feed's rows of matches with bad rows, and the reasons that other rows give.
 
     The two only meet where a match's rows are in one place, so that no join has to move the bodies.
     """
@@ -204,12 +204,13 @@ def rows_to_quarantine(rows: DataFrame, bad: DataFrame) -> DataFrame:
             .withColumn("reason", F.lit(None).cast("string")).unionByName(reasons))
 
 
-def quarantine_bad_events(rows: DataFrame, *others: str) -> DataFrame:
-    """Current event rows that cannot be loaded, one row per row and reason; ``others`` are columns that tell matches apart and stay.
+def bad_events(rows: DataFrame, *others: str) -> DataFrame:
+    """Current event rows that cannot be loaded, each with its ``reasons``; ``others`` are columns that tell matches apart and stay.
 
     Reasons: malformed (no other reason then), missing field, bad id, bad timestamp,
     duplicate id (lower-cased id on another current row of any match) and duplicate index (index on
     another current row of the same match). Every row of a repeated group is listed.
+    A body stays one row here, in the order in which copies were removed, so that writing it needs no other sort.
     """
     keys = [*others, "match_id", "element"]
     element = Window.partitionBy(*keys)
@@ -221,8 +222,17 @@ def quarantine_bad_events(rows: DataFrame, *others: str) -> DataFrame:
         F.when(F.col("dup_id"), F.lit(DUPLICATE_ID)),
         F.when(F.col("dup_index"), F.lit(DUPLICATE_INDEX)),
     )))
-    return with_parsed_body(marked.where("reason is null").drop("reason")).select(
-        "match_id", "element", "fetched_at", F.explode(reasons).alias("reason"), "body", *others)
+    # As a function over the parsed body, the test of its own faults parses it once, and only if no other row makes it bad.
+    is_faulty = F.exists(F.array(parse_body(F.col("body"))), lambda e: F.coalesce(*_own_faults(e)).isNotNull())
+    is_bad = (F.coalesce("dup_id", F.lit(False)) | F.coalesce("dup_index", F.lit(False))
+              | ~is_json_object(F.col("body")) | is_faulty)
+    return with_parsed_body(marked.where("reason is null").where(is_bad).drop("reason")).select(
+        "match_id", "element", "fetched_at", reasons.alias("reasons"), "body", *others)
+
+
+def quarantine_bad_events(bad: DataFrame) -> DataFrame:
+    """The quarantine, one row per row of :func:`bad_events` and reason."""
+    return bad.select("match_id", "element", "fetched_at", F.explode("reasons").alias("reason"), "body")
 
 
 def rejected_matches(loadable: DataFrame, lineup_feed: DataFrame, bad: DataFrame,
@@ -339,7 +349,7 @@ def build_load(feeds: Feeds, pin: Callable[[DataFrame], DataFrame] | None = None
     matches = upsert_matches(feeds.match_feed, loaded_ids)
     lineups = (players.join(loaded_ids, "match_id", "left_semi").select(*LINEUPS_COLUMNS))
     match_events = normalize_events(current.join(loaded_ids, "match_id", "left_semi"))
-    return Load(loadable, current, entries, players, quarantine_bad_events(to_quarantine), to_quarantine, rejected, loaded_ids,
+    return Load(loadable, current, entries, players, quarantine_bad_events(bad_events(to_quarantine)), to_quarantine, rejected, loaded_ids,
                 keys.where("lid is not null").select("match_id", id_key(F.col("lid")).alias("id_key")), rejected_ids, rows.join(loaded_ids, "match_id", "left_semi"), matches, lineups, match_events)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.ingest import (
-    Load, build_load, id_key, loaded_report, normalize_events, quarantine_bad_events, with_parsed_body, without_copies,
+    Load, bad_events, build_load, id_key, loaded_report, normalize_events, with_parsed_body, without_copies,
 )
 from touchline.plans.warehouse import PART, PARTITIONS, Warehouse, cutoff_of, latest_fetch_time, season_key
 from touchline.schemas import FEED_SCHEMAS
@@ -34,7 +34,7 @@ from touchline.sources.feeds import Feeds
 
 GROWING_FEEDS = ["match_feed", "lineup_feed", "event_feed", "feed_files"]
 # Bumped whenever the stored table layout changes, so an older warehouse is never read back.
-WAREHOUSE_FORMAT = 5
+WAREHOUSE_FORMAT = 6
 
 # A derived table kept per match: name -> function(load) giving rows keyed by match_id.
 Derived = Callable[[Load], DataFrame]
@@ -154,7 +154,7 @@ def typed_events(rows: DataFrame) -> DataFrame:
 # Tables made where they are written, when all rows of a match are in one place, so that bodies move once.
 FINISH = {
     "match_events": typed_events,
-    "quarantine": lambda rows: quarantine_bad_events(rows, PART),
+    "quarantine": lambda rows: bad_events(rows, PART),
     "rejected_ids": lambda rows: rows.distinct().drop("element"),
 }
 

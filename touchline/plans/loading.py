@@ -77,7 +77,7 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     """Current event rows that cannot be loaded, with the reason (as written beside the tables)."""
-    return warehouse_for(spark, root).read("quarantine")
+    return ingest.quarantine_bad_events(warehouse_for(spark, root).read("quarantine"))
 
 
 def rejected_matches(spark: SparkSession, root: str) -> DataFrame:
